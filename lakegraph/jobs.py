@@ -8,12 +8,16 @@ the predicates the job needs; ``NS`` is the default namespace.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakegraph.functions.terms import DEFAULT_NS
+from lakegraph.plans import activity_reports as ar
+from lakegraph.plans import catalog_reports as cr
 from lakegraph.plans import graph as graph_plan
 from lakegraph.plans import graph_reports as gr
-from lakegraph.plans import metadata
+from lakegraph.plans import audit, identifiers, inference, lineage, metadata, privileges, vocabulary
 from lakegraph.sources.tables import Tables
+from lakegraph.sinks.ntriples import ntriples_lines, write_ntriples
 from lakegraph.sources.users import flatten_users, read_directory
 
 NS = DEFAULT_NS
@@ -138,3 +142,170 @@ def dangling_links(spark: SparkSession, root: str) -> DataFrame:
 
 def lineage_edges(spark: SparkSession, root: str) -> DataFrame:
     return gr.lineage_edges(_graph(spark, root), NS)
+
+
+# ------------------------------------------------------------------ source reports
+
+
+def schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return cr.schema_inventory(Tables(spark, root))
+
+
+def column_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    return cr.column_type_profile(Tables(spark, root))
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return cr.user_profiles(Tables(spark, root))
+
+
+def dataflows_latest(spark: SparkSession, root: str) -> DataFrame:
+    return cr.dataflows_latest(Tables(spark, root))
+
+
+def clusters_latest(spark: SparkSession, root: str) -> DataFrame:
+    return cr.clusters_latest(Tables(spark, root))
+
+
+def warehouses_latest(spark: SparkSession, root: str) -> DataFrame:
+    return cr.warehouses_latest(Tables(spark, root))
+
+
+def dataflow_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return cr.dataflow_change_history(Tables(spark, root))
+
+
+def warehouse_renames(spark: SparkSession, root: str) -> DataFrame:
+    return cr.warehouse_renames(Tables(spark, root))
+
+
+def owners_without_user(spark: SparkSession, root: str) -> DataFrame:
+    return cr.owners_without_user(Tables(spark, root))
+
+
+def workspace_summary(spark: SparkSession, root: str) -> DataFrame:
+    return cr.workspace_summary(Tables(spark, root))
+
+
+def query_outcomes_by_compute(spark: SparkSession, root: str) -> DataFrame:
+    return ar.query_outcomes_by_compute(Tables(spark, root))
+
+
+def query_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return ar.query_duration_quantiles(Tables(spark, root))
+
+
+def lineage_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return ar.lineage_daily_activity(Tables(spark, root))
+
+
+def stale_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ar.stale_tables(Tables(spark, root))
+
+
+def table_workspace_spread(spark: SparkSession, root: str) -> DataFrame:
+    return ar.table_workspace_spread(Tables(spark, root))
+
+
+def distinct_readers_approx(spark: SparkSession, root: str) -> DataFrame:
+    return ar.distinct_readers_approx(Tables(spark, root))
+
+
+def heavy_hitter_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ar.heavy_hitter_tables(Tables(spark, root))
+
+
+def iri_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return identifiers.iri_collisions(Tables(spark, root), NS)
+
+
+# ------------------------------------------------------------------ vocabulary and inference
+
+
+def vocabulary_triples(spark: SparkSession, root: str) -> DataFrame:
+    """The vocabulary as triples, published beside the graph."""
+    return vocabulary.vocabulary_triples(spark, NS)
+
+
+def infer_superproperties(spark: SparkSession, root: str) -> DataFrame:
+    return inference.superproperties(_graph(spark, root), NS)
+
+
+def infer_domain_range(spark: SparkSession, root: str) -> DataFrame:
+    return inference.domain_range_types(_graph(spark, root), NS)
+
+
+def infer_supertypes(spark: SparkSession, root: str) -> DataFrame:
+    return inference.supertypes(_graph(spark, root), NS)
+
+
+def infer_all(spark: SparkSession, root: str, table: str = "knowledge_graph_entailed") -> DataFrame:
+    """Entailed graph as a set, stored as its own table (new version, view switched at the end)."""
+    return graph_plan.store_graph(
+        inference.entail(_graph(spark, root), NS), table, "Knowledge graph with its RDFS entailments"
+    )
+
+
+def classify_privileges(spark: SparkSession, root: str) -> DataFrame:
+    return privileges.classify_privileges(Tables(spark, root), NS)
+
+
+def principal_privileges(spark: SparkSession, root: str) -> DataFrame:
+    return privileges.principal_privileges(Tables(spark, root), NS)
+
+
+def graph_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit.graph_audit(_graph(spark, root, include_columns=True), NS)
+
+
+def containment_paths(spark: SparkSession, root: str) -> DataFrame:
+    return audit.containment_paths(_graph(spark, root, include_columns=True), NS)
+
+
+def export_ntriples(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the distinct graph as N-Triples text files and return the written lines.
+
+    Without ``path`` the files go to a new folder under the session's warehouse.
+    """
+    import uuid
+
+    if path is None:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{base}/knowledge_graph_ntriples/{uuid.uuid4().hex}"
+    write_ntriples(ntriples_lines(_graph(spark, root).triples(), NS), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+# ------------------------------------------------------------------ lineage analysis
+
+CORE_CALENDAR = ("core", "reference", "calendar_days")
+
+
+def lineage_downstream(spark: SparkSession, root: str) -> DataFrame:
+    e = lineage.edges(_graph(spark, root), NS)
+    return lineage.downstream(e, lineage.table_seed(spark, NS, *CORE_CALENDAR))
+
+
+def lineage_upstream(spark: SparkSession, root: str) -> DataFrame:
+    e = lineage.edges(_graph(spark, root), NS)
+    return lineage.upstream(e, lineage.most_written_table(e))
+
+
+def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.closure(lineage.edges(_graph(spark, root), NS))
+
+
+def lineage_components(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.components(lineage.edges(_graph(spark, root), NS))
+
+
+def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.cycles(lineage.edges(_graph(spark, root), NS))
+
+
+def table_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.pagerank(lineage.edges(_graph(spark, root), NS))
+
+
+def lineage_layers(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.layers(lineage.edges(_graph(spark, root), NS))

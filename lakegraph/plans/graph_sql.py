@@ -164,6 +164,8 @@ def over_graph(body: str, with_columns: bool = False) -> str:
     """Wrap a report over the graph ``g`` into one self-contained statement."""
     graph = GRAPH_WITH_COLUMNS_SQL if with_columns else GRAPH_SQL
     body = body.strip()
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE g AS ({graph}),\n{body[14:]}"
     if body[:4].upper() == "WITH":
         return f"WITH g AS ({graph}),\n{body[4:]}"
     return f"WITH g AS ({graph})\n{body}"
