@@ -17,6 +17,7 @@ from lakegraph.plans import graph as graph_plan
 from lakegraph.plans import graph_reports as gr
 from lakegraph.plans import audit, identifiers, inference, lineage, metadata, privileges, vocabulary
 from lakegraph.sources.tables import Tables
+from lakegraph.streaming import jobs as streaming
 from lakegraph.sinks.ntriples import ntriples_lines, write_ntriples
 from lakegraph.sources.users import flatten_users, read_directory
 
@@ -309,3 +310,30 @@ def table_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def lineage_layers(spark: SparkSession, root: str) -> DataFrame:
     return lineage.layers(lineage.edges(_graph(spark, root), NS))
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def lineage_stream_triples(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.lineage_stream_triples(spark, root, NS)
+
+
+def query_history_stream_triples(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.query_history_stream_triples(spark, root, NS)
+
+
+def lineage_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.lineage_hourly_counts(spark, root)
+
+
+def lineage_edge_state(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.lineage_edge_state(spark, root)
+
+
+def query_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.query_stream_dedup(spark, root)
+
+
+def dataflows_current_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.dataflows_current_upsert(spark, root)

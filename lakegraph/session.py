@@ -25,20 +25,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there so that a lost executor never forces
-    a recomputation from the first iteration. Raises when none is configured.
+    Iterative and streaming jobs cut their lineage and keep their progress
+    there, so a lost executor never forces a recomputation from the start.
+    When the session names none, a folder under the session's warehouse (the
+    cluster's shared table storage) is used.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if d:
         return d
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        sc.setCheckpointDir(d)
-        return sc.getCheckpointDir() or d
-    raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    checkpoint_dir(spark)
-    return spark.sparkContext.getCheckpointDir()
+    if not d:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        d = f"{base}/_checkpoints/{sc.applicationId}"
+    sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d
