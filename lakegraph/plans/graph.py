@@ -9,14 +9,17 @@ with the same code.
 
 ``refresh_graph`` is the full refresh: it writes the flattened users table,
 publishes each mapping's triples as a view under its mapping name, and stores
-the bag union sorted by (s, p, o) as a new table version. The name the
-readers use is a view that is switched to the new version only after it is
-completely written, so a stop mid-run leaves the previous graph in place and a
-rerun never doubles rows.
+the bag union as one part table per source group, each sorted by (s, p, o).
+The name readers use is a view over the parts that is switched only after
+every part is completely written, so a stop mid-run leaves the previous graph
+in place and a rerun never doubles rows. ``merge_graph`` rewrites only the
+parts whose sources changed (by content fingerprint) and switches the view
+the same way.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -98,6 +101,65 @@ def store_graph(graph: DataFrame, table: str, comment: str = GRAPH_COMMENT) -> D
     return spark.table(table)
 
 
+# Source tables each fusion group of mappings reads; a group is rebuilt when one changes.
+GROUP_SOURCES = {
+    "metastores": ("metastores",),
+    "catalogs": ("catalog_info",),
+    "schemata": ("schema_info",),
+    "tables": ("table_info",),
+    "columns": ("table_info",),
+    "volumes": ("volume_info",),
+    "query_history": ("query_history",),
+    "warehouses": ("warehouses",),
+    "clusters": ("clusters",),
+    "users": ("user_directory",),
+    "pipelines": ("pipeline_changes",),
+    "lineage": ("table_lineage",),
+    "workspaces": ("workspaces",),
+}
+
+PARTS_PROPERTY = "lakegraph.parts"
+
+
+def source_fingerprint(df: DataFrame) -> str:
+    """Order-independent content fingerprint: row count and sum of 64-bit row hashes."""
+    row = df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).agg(
+        F.count("*").alias("n"), F.sum("h").alias("h")
+    ).first()
+    return f"{row['n']}:{row['h']}"
+
+
+def _groups(include_columns: bool) -> dict[str, list[str]]:
+    out: dict[str, list[str]] = {}
+    for name in metadata.mapping_names(include_columns):
+        out.setdefault(metadata.MAPPING_SPECS[name].group, []).append(name)
+    return out
+
+
+def _write_part(tables: Tables, table: str, group: str, names: list[str], ns: str) -> str:
+    part = _version_name(f"{table}__{group}", "v")
+    triples = metadata.graph_triples(tables, ns, names=names)
+    sorted_triples(triples.select("s", "p", "o")).write.format("parquet").saveAsTable(part)
+    return part
+
+
+def _publish(spark: SparkSession, table: str, parts: dict[str, dict], comment: str) -> DataFrame:
+    body = "\nUNION ALL\n".join(f"SELECT s, p, o FROM {v['table']}" for v in parts.values())
+    props = json.dumps(parts, sort_keys=True).replace("'", "")
+    safe = comment.replace("'", "")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table} COMMENT '{safe}' "
+        f"TBLPROPERTIES ('{PARTS_PROPERTY}' = '{props}') AS {body}"
+    )
+    return spark.table(table)
+
+
+def stored_parts(spark: SparkSession, table: str) -> dict[str, dict]:
+    """Part tables and source fingerprints recorded on a stored graph."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").filter(F.col("key") == PARTS_PROPERTY).collect()
+    return json.loads(rows[0]["value"]) if rows else {}
+
+
 def refresh_graph(
     tables: Tables,
     table: str = "knowledge_graph",
@@ -105,12 +167,50 @@ def refresh_graph(
     include_columns: bool = False,
     comment: str = GRAPH_COMMENT,
 ) -> DataFrame:
-    """Full refresh: users table, per-mapping views, then the stored union."""
+    """Full refresh: users table, per-mapping views, then the stored graph.
+
+    The graph is stored as one sorted part table per source group; the table
+    name readers use is a view over the parts, switched in one catalog update
+    after every part is written. The parts record their sources' fingerprints
+    so ``merge_graph`` can later rewrite only what changed.
+    """
     users = write_users_table(tables, table)
     t = tables.with_overrides(users=users)
     publish_mapping_views(t, ns, include_columns)
-    graph = metadata.graph_triples(t, ns, include_columns)
-    return store_graph(graph, table, comment)
+    parts = {}
+    for group, names in _groups(include_columns).items():
+        fp = "|".join(source_fingerprint(tables(src)) for src in GROUP_SOURCES[group])
+        parts[group] = {"table": _write_part(t, table, group, names, ns), "fingerprint": fp}
+    return _publish(tables.spark, table, parts, comment)
+
+
+def merge_graph(
+    tables: Tables,
+    table: str = "knowledge_graph",
+    ns: str = DEFAULT_NS,
+    include_columns: bool = False,
+    comment: str = GRAPH_COMMENT,
+) -> DataFrame:
+    """Update a stored graph from new source versions, rewriting only changed groups.
+
+    Unchanged groups keep their part tables as they are; changed groups get
+    new part tables; the view then switches to the new set at once, so a stop
+    mid-merge leaves the old graph or the new one, never a mix.
+    """
+    spark = tables.spark
+    old = stored_parts(spark, table) if spark.catalog.tableExists(table) else {}
+    parts = {}
+    t = tables
+    for group, names in _groups(include_columns).items():
+        fp = "|".join(source_fingerprint(tables(src)) for src in GROUP_SOURCES[group])
+        prev = old.get(group)
+        if prev and prev["fingerprint"] == fp and spark.catalog.tableExists(prev["table"]):
+            parts[group] = prev
+            continue
+        if group == "users":
+            t = t.with_overrides(users=write_users_table(tables, table))
+        parts[group] = {"table": _write_part(t, table, group, names, ns), "fingerprint": fp}
+    return _publish(spark, table, parts, comment)
 
 
 def stored_graph(spark: SparkSession, table: str) -> FrameGraph:
