@@ -15,7 +15,7 @@ from lakegraph.plans import activity_reports as ar
 from lakegraph.plans import catalog_reports as cr
 from lakegraph.plans import graph as graph_plan
 from lakegraph.plans import graph_reports as gr
-from lakegraph.plans import audit, identifiers, inference, lineage, metadata, privileges, vocabulary
+from lakegraph.plans import audit, identifiers, inference, learning, lineage, metadata, privileges, vocabulary
 from lakegraph.sources.tables import Tables
 from lakegraph.streaming import jobs as streaming
 from lakegraph.sinks.ntriples import ntriples_lines, write_ntriples
@@ -337,3 +337,16 @@ def query_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def dataflows_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     return streaming.dataflows_current_upsert(spark, root)
+
+
+# ------------------------------------------------------------------ learning
+
+
+def query_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability of held-out statements from a model trained on the rest."""
+    return learning.query_failure_classifier(Tables(spark, root))
+
+
+def entity_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """A vector per linked graph entity from factorizing the link graph."""
+    return learning.entity_embeddings(_graph(spark, root), NS)
