@@ -38,11 +38,16 @@ def read_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` when a name is given)."""
     folder = folder.rstrip("/")
-    if schema is None:
+    if schema is None and not name:
+        schema = spark.read.option("recursiveFileLookup", "true").parquet(folder).schema
+    elif schema is None:
         schema = spark.read.parquet(f"{folder}/{name}.parquet" if name else folder).schema
     r = spark.readStream.schema(schema)
     if name:
         r = r.option("pathGlobFilter", f"{name}.parquet")
+    else:
+        # A landing folder may hold one sub-folder of part files per delivery.
+        r = r.option("recursiveFileLookup", "true")
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
     return r.parquet(folder)
