@@ -132,19 +132,108 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", F.col("label").alias("component"))
 
 
-def strongly_connected(edges: DataFrame, closure: DataFrame | None = None) -> DataFrame:
+def _nodes_of(e: DataFrame) -> DataFrame:
+    return e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
+
+
+def _trim(e: DataFrame) -> DataFrame:
+    """Drop edges touching nodes without an incoming or an outgoing edge, until none is left."""
+    n = e.count()
+    while n:
+        srcs = e.select(F.col("src").alias("node")).distinct()
+        dsts = e.select(F.col("dst").alias("node")).distinct()
+        keep = srcs.join(dsts, "node")
+        t = (
+            e.join(keep.withColumnRenamed("node", "src"), "src", "left_semi")
+            .join(keep.withColumnRenamed("node", "dst"), "dst", "left_semi")
+            .select("src", "dst")
+        )
+        t = _cut(t)
+        m = t.count()
+        if m == n:
+            return t
+        e, n = t, m
+    return e
+
+
+def _min_colors(e: DataFrame) -> DataFrame:
+    """color(v) = smallest node that reaches v (v itself included), by forward propagation."""
+    colors = _cut(_nodes_of(e).withColumn("color", F.col("node")))
+    changed = colors
+    while True:
+        msgs = (
+            changed.join(e, changed["node"] == e["src"])
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("color").alias("cand"))
+        )
+        upd = _cut(
+            colors.join(msgs, "node").filter(F.col("cand") < F.col("color")).select("node", F.col("cand").alias("color"))
+        )
+        if upd.isEmpty():
+            return colors
+        colors = _cut(
+            colors.join(upd.withColumnRenamed("color", "new"), "node", "left").select(
+                "node", F.coalesce("new", "color").alias("color")
+            )
+        )
+        changed = upd
+
+
+def strongly_connected(edges: DataFrame) -> DataFrame:
     """Nodes on a directed cycle with their strongly connected group: (node, scc, size).
 
-    Two nodes share a group when each reaches the other; a node is on a cycle
-    when it reaches itself. Derived from the transitive closure.
+    Forward-backward decomposition without the quadratic closure: trim nodes
+    that cannot lie on a cycle; colour every node with the smallest node that
+    reaches it; each colour's root (the node equal to its colour) collects
+    its group by a backward search restricted to edges inside the colour. The
+    root is the group's smallest member, so it names the group. Found groups
+    are removed and the rest is decomposed again. A self-loop makes a node a
+    group of its own when it belongs to no larger one.
     """
-    c = closure if closure is not None else transitive_closure(edges)
-    c = c.select("src", "dst")
-    back = c.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = c.join(back, ["src", "dst"])  # src reaches dst and dst reaches src
-    return mutual.groupBy(F.col("src").alias("node")).agg(
-        F.min("dst").alias("scc"), F.count("*").alias("size")
+    e0 = _edges(edges)
+    loops = _cut(e0.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct())
+    e = _trim(e0.filter(F.col("src") != F.col("dst")))
+    found_parts: list[DataFrame] = []
+    while not e.isEmpty():
+        colors = _min_colors(e)
+        ce = _cut(
+            e.join(colors.select(F.col("node").alias("src"), F.col("color").alias("cs")), "src")
+            .join(colors.select(F.col("node").alias("dst"), F.col("color").alias("cd")), "dst")
+            .filter(F.col("cs") == F.col("cd"))
+            .select("src", "dst", F.col("cs").alias("scc"))
+        )
+        found = _cut(colors.filter(F.col("node") == F.col("color")).select("node", F.col("color").alias("scc")))
+        frontier = found
+        while True:
+            nxt = (
+                frontier.join(ce, (frontier["node"] == ce["dst"]) & (frontier["scc"] == ce["scc"]))
+                .select(ce["src"].alias("node"), ce["scc"])
+                .distinct()
+                .join(found.select("node"), "node", "left_anti")
+            )
+            nxt = _cut(nxt)
+            if nxt.isEmpty():
+                break
+            found = _cut(found.unionByName(nxt))
+            frontier = nxt
+        found_parts.append(found)
+        gone = found.select("node")
+        e = _trim(
+            e.join(gone.withColumnRenamed("node", "src"), "src", "left_anti")
+            .join(gone.withColumnRenamed("node", "dst"), "dst", "left_anti")
+        )
+    if found_parts:
+        groups = found_parts[0]
+        for f in found_parts[1:]:
+            groups = groups.unionByName(f)
+    else:
+        groups = loops.limit(0).withColumn("scc", F.col("node"))
+    sized = groups.join(groups.groupBy("scc").agg(F.count("*").alias("size")), "scc")
+    big = sized.filter(F.col("size") >= 2).select("node", "scc", "size")
+    lone_loops = loops.join(big.select("node"), "node", "left_anti").select(
+        "node", F.col("node").alias("scc"), F.lit(1).cast("bigint").alias("size")
     )
+    return big.unionByName(lone_loops)
 
 
 def pagerank(

@@ -121,6 +121,12 @@ def map_triples(
     ms = [r for r in (m.restrict(predicates) for m in ms) if r is not None]
     if not ms:
         return source.sparkSession.createDataFrame([], TRIPLE_SCHEMA)
+    if all(m.where is not None for m in ms):
+        # Rows no mapping accepts give nothing; filtering first lets the scan skip them.
+        keep = ms[0].where
+        for m in ms[1:]:
+            keep = keep | m.where
+        source = source.filter(keep)
     return source.select(F.inline(triple_array(ms))).select("s", "p", "o")
 
 
