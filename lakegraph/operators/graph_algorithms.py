@@ -206,8 +206,9 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
         frontier = found
         while True:
             nxt = (
-                frontier.join(ce, (frontier["node"] == ce["dst"]) & (frontier["scc"] == ce["scc"]))
-                .select(ce["src"].alias("node"), ce["scc"])
+                frontier.select(F.col("node").alias("dst"), "scc")
+                .join(ce, ["dst", "scc"])
+                .select(F.col("src").alias("node"), "scc")
                 .distinct()
                 .join(found.select("node"), "node", "left_anti")
             )
