@@ -33,6 +33,61 @@ def _edges(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _nodes_of(e: DataFrame) -> DataFrame:
+    return e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
+
+
+def dense_index(nodes: DataFrame, col: str = "node", ordered: bool = True) -> DataFrame:
+    """(node, idx): contiguous integer ids; with ``ordered`` the ids follow the byte order of the names.
+
+    A range-partitioned sort (when ordered) numbers nodes by partition and
+    position; partition offsets come from one count per partition, so no row
+    passes through the driver. The numbering is checkpointed so it stays fixed.
+    """
+    n = nodes.select(F.col(col).alias("node")).distinct()
+    if ordered:
+        n = n.orderBy("node")
+    numbered = _cut(n.select("node", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid")))
+    counts = sorted((r["pid"], r["n"]) for r in numbered.groupBy("pid").agg(F.count("*").alias("n")).collect())
+    offsets, total = [], 0
+    for pid, k in counts:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += k
+    offset = F.create_map(*offsets)[F.col("pid")] if offsets else F.lit(0)
+    pos = F.col("mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return _cut(numbered.select("node", (offset + pos).cast("long").alias("idx")))
+
+
+def encode_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges over order-preserving integer ids, and the id table to decode them.
+
+    Long ids instead of long IRI strings cut the bytes every iterative round
+    shuffles and hashes by an order of magnitude.
+    """
+    e = _edges(edges)
+    ids = dense_index(_nodes_of(e))
+    src = ids.select(F.col("node").alias("src"), F.col("idx").alias("s"))
+    dst = ids.select(F.col("node").alias("dst"), F.col("idx").alias("d"))
+    coded = e.join(src, "src").join(dst, "dst").select(F.col("s").alias("src"), F.col("d").alias("dst"))
+    return _cut(coded), ids
+
+
+def decode(df: DataFrame, ids: DataFrame, *cols: str) -> DataFrame:
+    """Replace integer id columns by node names."""
+    for c in cols:
+        df = df.join(ids.select(F.col("idx").alias(c), F.col("node").alias(f"__{c}")), c).drop(c).withColumnRenamed(
+            f"__{c}", c
+        )
+    return df
+
+
 def reach(
     edges: DataFrame,
     seeds: DataFrame,
@@ -75,26 +130,32 @@ def transitive_closure(edges: DataFrame, max_hops: int | None = None) -> DataFra
     Semi-naive evaluation: only pairs first found in the last round are
     extended, and a pair is kept the first (shortest) time it is found.
     """
-    e = _cut(_edges(edges))
-    known = _cut(e.withColumn("hops", F.lit(1)))
-    frontier = known
+    e, ids = encode_edges(edges)
+    first = _cut(e.withColumn("hops", F.lit(1)))
+    # Each round's new pairs are kept as their own checkpointed part, so no
+    # round rewrites the pairs found before it.
+    parts = [first]
+    frontier = first
     hop = 1
     while max_hops is None or hop < max_hops:
         hop += 1
+        known = _union(parts).select("src", "dst")
         ext = (
             frontier.select("src", F.col("dst").alias("mid"))
             .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
             .select("src", "dst")
             .distinct()
-            .join(known.select("src", "dst"), ["src", "dst"], "left_anti")
+            .join(known, ["src", "dst"], "left_anti")
             .withColumn("hops", F.lit(hop))
         )
         ext = _cut(ext)
         if ext.isEmpty():
             break
-        known = _cut(known.unionByName(ext))
+        parts.append(ext)
         frontier = ext
-    return known.select("src", "dst", F.col("hops").cast("int").alias("hops"))
+    known = _union(parts)
+    out = known.select("src", "dst", F.col("hops").cast("int").alias("hops"))
+    return decode(out, ids, "src", "dst").select("src", "dst", "hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -104,7 +165,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the smallest label among itself and its neighbours; only nodes whose label
     changed send messages in the next round.
     """
-    e = _edges(edges)
+    e, ids = encode_edges(edges)
     und = _cut(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = _cut(und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     changed = labels
@@ -129,11 +190,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
         changed = upd
-    return labels.select("node", F.col("label").alias("component"))
-
-
-def _nodes_of(e: DataFrame) -> DataFrame:
-    return e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
+    out = labels.select("node", F.col("label").alias("component"))
+    return decode(out, ids, "node", "component").select("node", "component")
 
 
 def _trim(e: DataFrame) -> DataFrame:
@@ -190,7 +248,7 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
     are removed and the rest is decomposed again. A self-loop makes a node a
     group of its own when it belongs to no larger one.
     """
-    e0 = _edges(edges)
+    e0, ids = encode_edges(edges)
     loops = _cut(e0.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct())
     e = _trim(e0.filter(F.col("src") != F.col("dst")))
     found_parts: list[DataFrame] = []
@@ -234,52 +292,60 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
     lone_loops = loops.join(big.select("node"), "node", "left_anti").select(
         "node", F.col("node").alias("scc"), F.lit(1).cast("bigint").alias("size")
     )
-    return big.unionByName(lone_loops)
+    return decode(big.unionByName(lone_loops), ids, "node", "scc").select("node", "scc", "size")
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 200,
+    tol: float = 1e-10,
+    max_iter: int = 300,
 ) -> DataFrame:
     """PageRank of every node (column ``rank``); dangling mass is spread uniformly.
 
-    rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/outdeg(u) + D/N), D the
-    total rank of nodes without out-edges. Self-loops are dropped and edges
-    counted once. Iterates until the L1 change is below ``tol``.
+    Nodes are all names in the edges; self-loops are dropped and edges counted
+    once. rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/outdeg(u) + D/N),
+    D the total rank of nodes without out-edges. Iterates until the L1 change
+    is below ``tol``; each round is one join, one aggregate and one action
+    returning two numbers (the change and the next dangling mass).
     """
-    e = _edges(edges).filter(F.col("src") != F.col("dst"))
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = _cut(nodes)
+    coded, ids = encode_edges(edges)
+    nodes = ids.select(F.col("idx").alias("node"))
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
+        return ids.select("node").withColumn("rank", F.lit(0.0))
+    e = coded.filter(F.col("src") != F.col("dst"))
     outdeg = e.groupBy("src").agg(F.count("*").alias("deg"))
     w = _cut(e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    has_out = _cut(outdeg.select(F.col("src").alias("node")))
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
+    flags = _cut(
+        nodes.join(outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left").select(
+            "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
+        )
+    )
+    ranks = _cut(flags.withColumn("rank", F.lit(1.0 / n)))
+    dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.join(has_out, "node", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
-            ranks.join(w, ranks["node"] == w["src"])
+            ranks.select(F.col("node").alias("src"), "rank")
+            .join(w, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
-        new = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
-        )
-        new = _cut(new)
-        delta = (
-            new.join(ranks.withColumnRenamed("rank", "old"), "node")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
-            .first()[0]
+        new = _cut(
+            ranks.select("node", "has_out", F.col("rank").alias("old"))
+            .join(contrib, "node", "left")
+            .select("node", "has_out", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
         )
-        ranks = new
-        if delta is not None and delta < tol:
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
+        ).first()
+        ranks = new.select("node", "has_out", "rank")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
-    return ranks
+    return decode(ranks.select("node", "rank"), ids, "node").select("node", "rank")
 
 
 def seed_frame(spark, seeds: Iterable[str]) -> DataFrame:
