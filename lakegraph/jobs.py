@@ -72,6 +72,15 @@ def graph_build(spark: SparkSession, root: str, table: str = "knowledge_graph",
     return graph_plan.refresh_graph(Tables(spark, root), table, NS, include_columns)
 
 
+def mapping_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every mapping as a view named kg_<mapping> and read the graph back through them."""
+    names = graph_plan.publish_mapping_views(Tables(spark, root), NS)
+    out = spark.table(names[0])
+    for n in names[1:]:
+        out = out.unionByName(spark.table(n))
+    return out
+
+
 def graph_distinct(spark: SparkSession, root: str) -> DataFrame:
     return graph_plan.graph_distinct(_graph(spark, root))
 
@@ -84,6 +93,11 @@ def catalog_readers(spark: SparkSession, root: str) -> DataFrame:
     return gr.catalog_readers(_graph(spark, root), NS)
 
 
+def match_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Bindings of ?q queryReadTable ?t . ?t tableInSchema ?s . ?s inCatalog ?c."""
+    return gr.query_table_containers(_graph(spark, root), NS)
+
+
 def tables_per_catalog(spark: SparkSession, root: str) -> DataFrame:
     return gr.tables_per_catalog(_graph(spark, root), NS)
 

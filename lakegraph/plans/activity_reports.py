@@ -3,7 +3,7 @@
 Query history holds several versions per statement (RUNNING, then final);
 ``final_statements`` keeps the row with the greatest update time. Lineage can
 be delivered twice; distinct counts on ``record_id`` make duplicates harmless.
-Approximate reports use Spark's sketches (HyperLogLog++ and the
+Approximate reports use Spark's sketches (HyperLogLog and the
 Greenwald-Khanna quantile summary), which merge map-side and keep state per
 group bounded, so they stay cheap over the whole history.
 """
@@ -130,14 +130,20 @@ def table_workspace_spread(t: Tables) -> DataFrame:
     )
 
 
-def distinct_readers_approx(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reading actors per source table."""
+def distinct_readers_approx(t: Tables, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct reading actors per source table.
+
+    The sketch (2^lg_k registers, about 0.8% standard error at lg_k = 14)
+    keeps exact coupons while a table has few readers, so small counts are
+    not hit by register collisions; sketches merge map-side, so a table read
+    by a third of all rows costs one sketch per task in the shuffle.
+    """
     tl = t("table_lineage").filter(
         F.col("source_table_full_name").isNotNull() & F.col("entity_id").isNotNull()
     )
     actor = F.concat_ws("\u0001", "entity_type", "entity_id")
     return tl.groupBy(F.col("source_table_full_name").alias("table_full_name")).agg(
-        F.approx_count_distinct(actor, rsd).cast("double").alias("readers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(actor, lg_k)).cast("double").alias("readers_estimate")
     )
 
 

@@ -38,6 +38,16 @@ def catalog_readers(g: Graph, ns: str) -> DataFrame:
     )
 
 
+def query_table_containers(g: Graph, ns: str) -> DataFrame:
+    """Bindings of a basic graph pattern: query ?q reads table ?t in schema ?s of catalog ?c."""
+    return match(
+        g,
+        ("?q", ns + "queryReadTable", "?t"),
+        ("?t", ns + "tableInSchema", "?s"),
+        ("?s", ns + "inCatalog", "?c"),
+    ).select("q", "t", "s", "c")
+
+
 def tables_per_catalog(g: Graph, ns: str) -> DataFrame:
     """Per catalog name: distinct tables found by table -> schema -> catalog -> name."""
     b = match(
@@ -183,9 +193,12 @@ def dangling_links(g: Graph, ns: str) -> DataFrame:
     """Distinct link triples whose object never occurs as a subject."""
     links = link_predicates(ns)
     t = g.triples()
+    lk = t.filter(F.col("p").isin(links))
+    # Find the dangling targets on distinct values first (no hot key survives a
+    # distinct), then keep the link triples pointing at them.
     subjects = t.select(F.col("s").alias("o")).distinct()
-    lk = t.filter(F.col("p").isin(links)).distinct()
-    return lk.join(subjects, "o", "left_anti").select("s", "p", "o")
+    targets = lk.select("o").distinct().join(subjects, "o", "left_anti")
+    return lk.join(targets, "o", "left_semi").select("s", "p", "o").distinct()
 
 
 def lineage_edges(g: Graph, ns: str) -> DataFrame:

@@ -278,3 +278,12 @@ FROM g r JOIN g w ON r.s = w.s
 WHERE (r.p = '{NS}notebookReadTable' AND w.p = '{NS}notebookWriteTable')
    OR (r.p = '{NS}queryReadTable' AND w.p = '{NS}queryWriteTable')
    OR (r.p = '{NS}pipelineReadTable' AND w.p = '{NS}pipelineWriteTable')""")
+
+QUERY_TABLE_CONTAINERS_SQL = over_graph(f"""
+SELECT DISTINCT qt.s AS q, qt.o AS t, ts.o AS s, sc.o AS c
+FROM g qt
+JOIN g ts ON ts.s = qt.o AND ts.p = '{NS}tableInSchema'
+JOIN g sc ON sc.s = ts.o AND sc.p = '{NS}inCatalog'
+WHERE qt.p = '{NS}queryReadTable'""")
+
+MAPPING_VIEWS_SQL = GRAPH_SQL

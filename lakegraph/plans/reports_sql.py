@@ -8,6 +8,12 @@ from __future__ import annotations
 
 from lakegraph.plans.graph_sql import NS
 
+USERS_INGEST_SQL = """
+SELECT id, active, display_name, list_transform(groups, lambda g: g.value) AS groups,
+       list_transform(emails, lambda e: e.value) AS emails
+FROM user_directory
+"""
+
 SCHEMA_INVENTORY_SQL = """
 WITH s AS (SELECT DISTINCT catalog_name, schema_name FROM schema_info),
 t AS (SELECT table_catalog AS catalog_name, table_schema AS schema_name,

@@ -45,6 +45,10 @@ CASES = {
     "iri_entities": G.IRI_ENTITIES_SQL,
     "dangling_links": G.DANGLING_LINKS_SQL,
     "lineage_edges": G.LINEAGE_EDGES_SQL,
+    "match_graph": G.QUERY_TABLE_CONTAINERS_SQL,
+    "mapping_views": G.MAPPING_VIEWS_SQL,
+    "graph_triples": G.GRAPH_SQL,
+    "users_ingest": R.USERS_INGEST_SQL,
     "schema_inventory": R.SCHEMA_INVENTORY_SQL,
     "column_type_profile": R.COLUMN_TYPE_PROFILE_SQL,
     "user_profiles": R.USER_PROFILES_SQL,
