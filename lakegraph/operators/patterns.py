@@ -19,6 +19,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakegraph.operators.joins import anti_join
+
 Pattern = tuple[str, str, str]
 
 
@@ -119,7 +121,7 @@ def absent(bindings: DataFrame, g: Graph | DataFrame, *patterns: Pattern) -> Dat
     shared = sorted(set(bindings.columns) & set(neg.columns))
     if not shared:
         raise ValueError("absent patterns share no variable with the bindings")
-    return bindings.join(neg.select(*shared).distinct(), shared, "left_anti")
+    return anti_join(bindings, neg, shared)
 
 
 def select_vars(df: DataFrame, names: Sequence[str]) -> DataFrame:

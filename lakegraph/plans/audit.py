@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from lakegraph.functions.terms import CONTAINMENT_PREDICATES, RDF_TYPE, link_predicates
 from lakegraph.operators import graph_algorithms as ga
+from lakegraph.operators.joins import anti_join
 from lakegraph.operators.patterns import Graph
 from lakegraph.plans import vocabulary as V
 
@@ -26,20 +27,16 @@ def graph_audit(g: Graph, ns: str) -> DataFrame:
     )
     counts = t.groupBy("p").agg(F.count("*").alias("n"))
     undeclared = (
-        counts.filter(F.col("p") != RDF_TYPE)
-        .join(declared, "p", "left_anti")
+        anti_join(counts.filter(F.col("p") != RDF_TYPE), declared, ["p"])
         .select(F.lit("undeclared").alias("check"), F.col("p").alias("term"), "n")
     )
-    unused = declared.join(counts, "p", "left_anti").select(
+    unused = anti_join(declared, counts, ["p"]).select(
         F.lit("unused").alias("check"), F.col("p").alias("term"), F.lit(0).cast("bigint").alias("n")
     )
     links = link_predicates(ns)
     subjects = t.select(F.col("s").alias("o")).distinct()
     dangling = (
-        t.filter(F.col("p").isin(links))
-        .select("p", "o")
-        .distinct()
-        .join(subjects, "o", "left_anti")
+        anti_join(t.filter(F.col("p").isin(links)).select("p", "o").distinct(), subjects, ["o"])
         .groupBy("p")
         .agg(F.count("*").alias("n"))
         .select(F.lit("dangling").alias("check"), F.col("p").alias("term"), "n")

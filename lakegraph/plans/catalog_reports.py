@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakegraph.operators.joins import anti_join
 from lakegraph.operators.history import current_versions, latest_by_key, validity_intervals
 from lakegraph.sources.tables import Tables
 
@@ -152,7 +153,7 @@ def owners_without_user(t: Tables) -> DataFrame:
         .select(F.lower(F.trim("e")).alias("email"))
         .distinct()
     )
-    return c.groupBy("email").agg(F.count("*").alias("objects")).join(directory, "email", "left_anti")
+    return anti_join(c.groupBy("email").agg(F.count("*").alias("objects")), directory, ["email"])
 
 
 def workspace_summary(t: Tables) -> DataFrame:

@@ -17,6 +17,7 @@ from lakegraph.functions.terms import (
     WRITE_PREDICATES,
     link_predicates,
 )
+from lakegraph.operators.joins import anti_join
 from lakegraph.operators.patterns import Graph, match, pattern_frame
 
 
@@ -128,7 +129,7 @@ def unread_tables(g: Graph, ns: str) -> DataFrame:
     reads = [ns + p for p in READ_PREDICATES]
     tables = pattern_frame(g, ("?t", RDF_TYPE, ns + "Table"))
     read = g.triples(reads).filter(F.col("p").isin(reads)).select(F.col("o").alias("t")).distinct()
-    return tables.join(read, "t", "left_anti").select(F.col("t").alias("table_iri"))
+    return anti_join(tables, read, ["t"]).select(F.col("t").alias("table_iri"))
 
 
 def table_owner_users(g: Graph, ns: str) -> DataFrame:
@@ -193,12 +194,11 @@ def dangling_links(g: Graph, ns: str) -> DataFrame:
     """Distinct link triples whose object never occurs as a subject."""
     links = link_predicates(ns)
     t = g.triples()
-    lk = t.filter(F.col("p").isin(links))
-    # Find the dangling targets on distinct values first (no hot key survives a
-    # distinct), then keep the link triples pointing at them.
+    # Distinct link triples first (the shuffle carries each triple once), then
+    # an anti-join on the object; adaptive execution splits a hot object.
     subjects = t.select(F.col("s").alias("o")).distinct()
-    targets = lk.select("o").distinct().join(subjects, "o", "left_anti")
-    return lk.join(targets, "o", "left_semi").select("s", "p", "o").distinct()
+    lk = t.filter(F.col("p").isin(links)).distinct()
+    return anti_join(lk, subjects, ["o"]).select("s", "p", "o")
 
 
 def lineage_edges(g: Graph, ns: str) -> DataFrame:
