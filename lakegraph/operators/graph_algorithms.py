@@ -300,6 +300,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank of every node (column ``rank``); dangling mass is spread uniformly.
 
@@ -316,32 +317,54 @@ def pagerank(
         return ids.select("node").withColumn("rank", F.lit(0.0))
     e = coded.filter(F.col("src") != F.col("dst"))
     outdeg = e.groupBy("src").agg(F.count("*").alias("deg"))
-    w = _cut(e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    flags = _cut(
-        nodes.join(outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left").select(
-            "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
+    flags = nodes.join(outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left").select(
+        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
+    )
+    # One message table: an edge row per u->v carrying 1/outdeg(u), plus a self
+    # row per node carrying its flag, so each round reads the ranks only once
+    # and the plan grows by one join per round.
+    msgs = _cut(
+        e.join(outdeg, "src")
+        .select("src", "dst", (1.0 / F.col("deg")).alias("w"), F.lit(False).alias("self"), F.lit(False).alias("has_out"))
+        .unionByName(
+            flags.select(
+                F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"),
+                F.lit(True).alias("self"), "has_out",
+            )
         )
     )
     ranks = _cut(flags.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    ranks = ranks.select("node", "rank")
+    cached = None
+    for i in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (
-            ranks.select(F.col("node").alias("src"), "rank")
-            .join(w, "src")
+        agg = (
+            ranks.join(msgs, ranks["node"] == msgs["src"])
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+            .agg(
+                F.sum(F.when(~F.col("self"), F.col("rank") * F.col("w"))).alias("c"),
+                F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
+                F.max(F.when(F.col("self"), F.col("has_out"))).alias("has_out"),
+            )
         )
-        new = _cut(
-            ranks.select("node", "has_out", F.col("rank").alias("old"))
-            .join(contrib, "node", "left")
-            .select("node", "has_out", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
+        new = agg.select(
+            "node", "has_out", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
+        # Cut the lineage into the checkpoint folder every few rounds; in
+        # between, keep the round cached so the next one reads it from memory.
+        if (i + 1) % checkpoint_every == 0:
+            new = _cut(new)
+        else:
+            new = new.persist()
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
-        ranks = new.select("node", "has_out", "rank")
+        if cached is not None:
+            cached.unpersist()
+        cached = new if new.is_cached else None
+        ranks = new.select("node", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
