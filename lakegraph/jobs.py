@@ -322,6 +322,13 @@ def table_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return lineage.pagerank(lineage.edges(_graph(spark, root), NS))
 
 
+def lineage_link_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Table flows that statement texts state but lineage lacks, with a calibrated score."""
+    t = Tables(spark, root)
+    e = lineage.edges(_graph(spark, root), NS)
+    return lineage.suggested_edges(lineage.statement_flows(t, NS), e)
+
+
 def lineage_layers(spark: SparkSession, root: str) -> DataFrame:
     return lineage.layers(lineage.edges(_graph(spark, root), NS))
 
