@@ -157,7 +157,11 @@ def _publish(spark: SparkSession, table: str, parts: dict[str, dict], comment: s
 def stored_parts(spark: SparkSession, table: str) -> dict[str, dict]:
     """Part tables and source fingerprints recorded on a stored graph."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {table}").filter(F.col("key") == PARTS_PROPERTY).collect()
-    return json.loads(rows[0]["value"]) if rows else {}
+    try:
+        return json.loads(rows[0]["value"]) if rows else {}
+    except json.JSONDecodeError:
+        # Unreadable (for example redacted) state: the merge rebuilds every part.
+        return {}
 
 
 def refresh_graph(

@@ -1,12 +1,12 @@
 """A keyed table maintained by merges, with atomic switches between versions.
 
-Each merge writes the merged rows as a new table version and then points the
-table's name (a view) at it with one catalog update, so readers see the old
-state or the new one, never a partial write. Merge rules are idempotent
-(newest row wins, or the incoming aggregate replaces the stored one), so a
-micro-batch replayed after a failure leaves the same result. Versions this
-process created and then superseded are dropped; versions from earlier runs
-are left to the table owner's retention policy.
+Each merge writes the merged rows of the touched key buckets as new folders
+and then points the table's name (a view) at the current folder of every
+bucket with one catalog update, so readers see the old state or the new one,
+never a partial write. Merge rules are idempotent (newest row wins, or the
+incoming aggregate replaces the stored one), so a micro-batch replayed after
+a failure leaves the same result. Superseded folders are left to the table
+owner's retention policy.
 """
 
 from __future__ import annotations
@@ -49,28 +49,77 @@ def newest_by_key(keys: Sequence[str], sequence: str) -> MergeRule:
 
 
 class KeyedTable:
-    """A named table of rows merged batch by batch."""
+    """A named table of rows merged batch by batch, stored in hash buckets of the key.
 
-    def __init__(self, spark: SparkSession, name: str, rule: MergeRule):
+    Rows live in ``buckets`` hash buckets of the key columns. A merge reads and
+    rewrites only the buckets its incoming rows touch (one write job, one
+    folder per touched bucket), then switches the view ``name`` to the new set
+    of bucket folders in one catalog update. The cost of a micro-batch thus
+    grows with the buckets it touches, not with the whole table.
+    """
+
+    BUCKET = "__bucket"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        rule: MergeRule,
+        keys: Sequence[str],
+        buckets: int = 64,
+        location: str | None = None,
+    ):
         self.spark = spark
         self.name = name
         self.rule = rule
-        self._mine: list[str] = []
+        self.keys = list(keys)
+        self.buckets = buckets
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        self.location = (location or f"{base}/{name}").rstrip("/")
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def state(self) -> dict[str, str]:
+        """Bucket number -> folder holding that bucket's current rows, from the view's input files."""
+        if not self.exists():
+            return {}
+        out: dict[str, str] = {}
+        marker = f"/{self.BUCKET}="
+        for f in self.spark.table(self.name).inputFiles():
+            i = f.rfind(marker)
+            if i >= 0:
+                j = f.find("/", i + len(marker))
+                out[f[i + len(marker): j]] = f[:j]
+        return out
+
     def read(self) -> DataFrame | None:
         return self.spark.table(self.name) if self.exists() else None
 
     def merge(self, incoming: DataFrame) -> None:
-        merged = self.rule(self.read(), incoming)
-        version = f"{self.name}__v_{uuid.uuid4().hex[:12]}"
-        merged.write.format("parquet").saveAsTable(version)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM {version}")
-        for old in self._mine:
-            self.spark.sql(f"DROP TABLE IF EXISTS {old}")
-        self._mine = [version]
+        cols = incoming.columns
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        inc = incoming.withColumn(self.BUCKET, bucket)
+        touched = sorted(r[0] for r in inc.select(self.BUCKET).distinct().collect())
+        if not touched:
+            return
+        state = self.state()
+        stored_parts = [
+            self.spark.read.schema(incoming.schema).parquet(state[str(b)]).withColumn(self.BUCKET, F.lit(b))
+            for b in touched
+            if str(b) in state
+        ]
+        stored = None
+        for part in stored_parts:
+            stored = part if stored is None else stored.unionByName(part)
+        merged = self.rule(stored, inc)
+        version = f"{self.location}/v_{uuid.uuid4().hex[:12]}"
+        merged.select(*cols, self.BUCKET).write.partitionBy(self.BUCKET).parquet(version)
+        for b in touched:
+            state[str(b)] = f"{version}/{self.BUCKET}={b}"
+        select = ", ".join(f"`{c}`" for c in cols)
+        body = " UNION ALL ".join(f"SELECT {select} FROM parquet.`{path}`" for _, path in sorted(state.items()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {body}")
 
     def foreach_batch(self, prepare: Callable[[DataFrame], DataFrame] | None = None):
         """A foreachBatch function merging each micro-batch (optionally prepared first)."""

@@ -147,7 +147,8 @@ def query_history_stream_triples(spark: SparkSession, folder: str, ns: str = DEF
 def lineage_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly distinct events per written table, merged into a keyed table as windows change."""
     loc = stream_location(spark, "lineage_hourly_counts", folder)
-    table = KeyedTable(spark, _name("lineage_hourly_counts", folder), replace_by_key(["window_start", "target_table_full_name"]))
+    keys = ["window_start", "target_table_full_name"]
+    table = KeyedTable(spark, _name("lineage_hourly_counts", folder), replace_by_key(keys), keys)
     run_available(merge_stream(hourly_write_counts(read_stream(spark, folder, "table_lineage")), table, f"{loc}/checkpoint"))
     return spark.table(table.name)
 
@@ -156,7 +157,7 @@ def lineage_edge_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per actor and table pair: first/last flow time and events, merged as lineage arrives."""
     loc = stream_location(spark, "lineage_edge_state", folder)
     keys = ["entity_type", "entity_id", "source_table_full_name", "target_table_full_name"]
-    table = KeyedTable(spark, _name("lineage_edge_state", folder), replace_by_key(keys))
+    table = KeyedTable(spark, _name("lineage_edge_state", folder), replace_by_key(keys), keys)
     run_available(merge_stream(edge_state(read_stream(spark, folder, "table_lineage")), table, f"{loc}/checkpoint"))
     return spark.table(table.name)
 
@@ -170,9 +171,8 @@ QUERY_COLUMNS = [
 def query_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the newest row per statement as history rows stream in (upsert by update_time)."""
     loc = stream_location(spark, "query_stream_dedup", folder)
-    table = KeyedTable(
-        spark, _name("query_stream_dedup", folder), newest_by_key(["workspace_id", "statement_id"], "update_time")
-    )
+    keys = ["workspace_id", "statement_id"]
+    table = KeyedTable(spark, _name("query_stream_dedup", folder), newest_by_key(keys, "update_time"), keys)
     src = read_stream(spark, folder, "query_history").select(*QUERY_COLUMNS)
     run_available(merge_stream(src, table, f"{loc}/checkpoint", mode="append"))
     return spark.table(table.name)
@@ -184,9 +184,8 @@ PIPELINE_COLUMNS = ["workspace_id", "pipeline_id", "name", "created_by", "run_as
 def pipeline_state(spark: SparkSession, folder: str) -> KeyedTable:
     """Newest change per pipeline (deleted ones kept as tombstones), merged in arrival order."""
     loc = stream_location(spark, "dataflows_current_upsert", folder)
-    table = KeyedTable(
-        spark, _name("dataflows_current_upsert", folder), newest_by_key(["workspace_id", "pipeline_id"], "change_time")
-    )
+    keys = ["workspace_id", "pipeline_id"]
+    table = KeyedTable(spark, _name("dataflows_current_upsert", folder), newest_by_key(keys, "change_time"), keys)
     src = read_stream(spark, folder, "pipeline_changes").select(*PIPELINE_COLUMNS, "delete_time")
     run_available(merge_stream(src, table, f"{loc}/checkpoint", mode="append"))
     return table

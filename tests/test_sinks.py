@@ -54,7 +54,7 @@ def test_merge_rewrites_only_changed_sources(spark, data_dir):
 
 
 def test_keyed_table_merge_is_idempotent(spark):
-    kt = KeyedTable(spark, "kt_test_newest", newest_by_key(["k"], "t"))
+    kt = KeyedTable(spark, "kt_test_newest", newest_by_key(["k"], "t"), ["k"], buckets=4)
     batch = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "k string, t int, v string")
     kt.merge(batch)
     once = sorted(tuple(r) for r in spark.table("kt_test_newest").collect())

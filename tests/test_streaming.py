@@ -45,7 +45,8 @@ def test_hourly_counts_merge_across_batches(spark, data_dir, scratch_dir):
     src = spark.read.parquet(data_dir + "/sf0.001/table_lineage.parquet")
     landing = scratch_dir + "/landing"
     split_into_files(spark, src.collect(), src.schema, landing, "lineage", 4)
-    table = sj.KeyedTable(spark, "hourly_test", sj.replace_by_key(["window_start", "target_table_full_name"]))
+    keys = ["window_start", "target_table_full_name"]
+    table = sj.KeyedTable(spark, "hourly_test", sj.replace_by_key(keys), keys, buckets=8)
     counts = sj.hourly_write_counts(sj.read_stream(spark, landing, schema=src.schema, files_per_trigger=1))
     sj.run_available(sj.merge_stream(counts, table, scratch_dir + "/ck"))
     want = (
