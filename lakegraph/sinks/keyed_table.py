@@ -66,7 +66,7 @@ class KeyedTable:
         name: str,
         rule: MergeRule,
         keys: Sequence[str],
-        buckets: int = 64,
+        buckets: int = 32,
         location: str | None = None,
     ):
         self.spark = spark
@@ -114,7 +114,9 @@ class KeyedTable:
             stored = part if stored is None else stored.unionByName(part)
         merged = self.rule(stored, inc)
         version = f"{self.location}/v_{uuid.uuid4().hex[:12]}"
-        merged.select(*cols, self.BUCKET).write.partitionBy(self.BUCKET).parquet(version)
+        # One task per touched bucket writes that bucket's folder.
+        out = merged.select(*cols, self.BUCKET).repartition(len(touched), self.BUCKET)
+        out.write.partitionBy(self.BUCKET).parquet(version)
         for b in touched:
             state[str(b)] = f"{version}/{self.BUCKET}={b}"
         select = ", ".join(f"`{c}`" for c in cols)
