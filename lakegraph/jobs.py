@@ -82,6 +82,7 @@ def mapping_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """The graph as a set: every distinct triple of the full refresh once."""
     return graph_plan.graph_distinct(_graph(spark, root))
 
 
@@ -99,6 +100,7 @@ def match_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tables_per_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog name, the distinct tables reached by table -> schema -> catalog links."""
     return gr.tables_per_catalog(_graph(spark, root), NS)
 
 
@@ -108,54 +110,67 @@ def match_pattern(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_table_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the distinct tables and queries of the saved-query statements they ran."""
     return gr.user_table_reads(_graph(spark, root), NS)
 
 
 def compute_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per warehouse or cluster, the distinct queries that ran on it and their distinct users."""
     return gr.compute_usage(_graph(spark, root), NS)
 
 
 def table_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Per table, distinct reading and writing actors and the number of read triples."""
     return gr.table_popularity(_graph(spark, root), NS)
 
 
 def top_read_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tables read by the most distinct actors (ties by IRI)."""
     return gr.top_read_tables(_graph(spark, root), NS)
 
 
 def multi_writer_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables written by two or more actors, with how many kinds of actor write them."""
     return gr.multi_writer_tables(_graph(spark, root), NS)
 
 
 def unread_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that no notebook, query or pipeline reads."""
     return gr.unread_tables(_graph(spark, root), NS)
 
 
 def table_owner_users(spark: SparkSession, root: str) -> DataFrame:
+    """Every table's owner e-mail with the directory users holding that e-mail, if any."""
     return gr.table_owner_users(_graph(spark, root), NS)
 
 
 def predicate_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per predicate: triples, distinct subjects and distinct objects (planner statistics)."""
     return gr.predicate_statistics(_graph(spark, root))
 
 
 def class_instance_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per asserted class: distinct instances and type assertions."""
     return gr.class_instance_counts(_graph(spark, root))
 
 
 def entity_degree(spark: SparkSession, root: str) -> DataFrame:
+    """Out- and in-degree of every node, to find hubs and isolated entities."""
     return gr.entity_degree(_graph(spark, root), NS)
 
 
 def iri_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Every entity IRI the mappings make (columns included) with its kind."""
     return gr.iri_entities(_graph(spark, root, include_columns=True), NS)
 
 
 def dangling_links(spark: SparkSession, root: str) -> DataFrame:
+    """Link triples whose target is never described as a subject."""
     return gr.dangling_links(_graph(spark, root), NS)
 
 
 def lineage_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Table-to-table flow edges: an actor read the first table and wrote the second."""
     return gr.lineage_edges(_graph(spark, root), NS)
 
 
@@ -163,74 +178,92 @@ def lineage_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per schema: tables, views, volumes and columns it holds."""
     return cr.schema_inventory(Tables(spark, root))
 
 
 def column_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog and normalised data type: columns and tables using it."""
     return cr.column_type_profile(Tables(spark, root))
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per directory user with normalised e-mails and group names."""
     return cr.user_profiles(Tables(spark, root))
 
 
 def dataflows_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Newest version of each pipeline from its change history."""
     return cr.dataflows_latest(Tables(spark, root))
 
 
 def clusters_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current cluster inventory: newest version of each cluster not deleted."""
     return cr.clusters_latest(Tables(spark, root))
 
 
 def warehouses_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current warehouse inventory: newest version of each warehouse not deleted."""
     return cr.warehouses_latest(Tables(spark, root))
 
 
 def dataflow_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity interval of every pipeline version."""
     return cr.dataflow_change_history(Tables(spark, root))
 
 
 def warehouse_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouses that carried more than one name, with first and last name."""
     return cr.warehouse_renames(Tables(spark, root))
 
 
 def owners_without_user(spark: SparkSession, root: str) -> DataFrame:
+    """Owner and creator e-mails that match no directory user."""
     return cr.owners_without_user(Tables(spark, root))
 
 
 def workspace_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per workspace: statements, users, compute, pipelines and lineage events."""
     return cr.workspace_summary(Tables(spark, root))
 
 
 def query_outcomes_by_compute(spark: SparkSession, root: str) -> DataFrame:
+    """Per compute resource: how final statements ended and the time they used."""
     return ar.query_outcomes_by_compute(Tables(spark, root))
 
 
 def query_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 duration of finished statements per warehouse."""
     return ar.query_duration_quantiles(Tables(spark, root))
 
 
 def lineage_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and actor kind: lineage events, tables touched and actors."""
     return ar.lineage_daily_activity(Tables(spark, root))
 
 
 def stale_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables without lineage reads or writes in the 30 days before the reference time."""
     return ar.stale_tables(Tables(spark, root))
 
 
 def table_workspace_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table: how many workspaces and actors read it."""
     return ar.table_workspace_spread(Tables(spark, root))
 
 
 def distinct_readers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct reading actors per table."""
     return ar.distinct_readers_approx(Tables(spark, root))
 
 
 def heavy_hitter_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables read in at least 1% of lineage rows, with their counts."""
     return ar.heavy_hitter_tables(Tables(spark, root))
 
 
 def iri_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """IRIs that two or more distinct source key tuples map to."""
     return identifiers.iri_collisions(Tables(spark, root), NS)
 
 
@@ -243,14 +276,17 @@ def vocabulary_triples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infer_superproperties(spark: SparkSession, root: str) -> DataFrame:
+    """Each triple restated under every ancestor property (rdfs7)."""
     return inference.superproperties(_graph(spark, root), NS)
 
 
 def infer_domain_range(spark: SparkSession, root: str) -> DataFrame:
+    """Types entailed by property domains and ranges (rdfs2, rdfs3)."""
     return inference.domain_range_types(_graph(spark, root), NS)
 
 
 def infer_supertypes(spark: SparkSession, root: str) -> DataFrame:
+    """Ancestor classes of every asserted or entailed type (rdfs9)."""
     return inference.supertypes(_graph(spark, root), NS)
 
 
@@ -262,18 +298,22 @@ def infer_all(spark: SparkSession, root: str, table: str = "knowledge_graph_enta
 
 
 def classify_privileges(spark: SparkSession, root: str) -> DataFrame:
+    """Every granted privilege label with its vocabulary class and action."""
     return privileges.classify_privileges(Tables(spark, root), NS)
 
 
 def principal_privileges(spark: SparkSession, root: str) -> DataFrame:
+    """Per principal and action: securables granted and grant rows."""
     return privileges.principal_privileges(Tables(spark, root), NS)
 
 
 def graph_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Undeclared predicates, unused declared properties and dangling links per predicate."""
     return audit.graph_audit(_graph(spark, root, include_columns=True), NS)
 
 
 def containment_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Every container of every object (column, table, schema, catalog) with hop counts."""
     return audit.containment_paths(_graph(spark, root, include_columns=True), NS)
 
 
@@ -297,28 +337,34 @@ CORE_CALENDAR = ("core", "reference", "calendar_days")
 
 
 def lineage_downstream(spark: SparkSession, root: str) -> DataFrame:
+    """Impact analysis: tables downstream of the shared calendar table, with least hops."""
     e = lineage.edges(_graph(spark, root), NS)
     return lineage.downstream(e, lineage.table_seed(spark, NS, *CORE_CALENDAR))
 
 
 def lineage_upstream(spark: SparkSession, root: str) -> DataFrame:
+    """Provenance: tables upstream of the most-written table, with least hops."""
     e = lineage.edges(_graph(spark, root), NS)
     return lineage.upstream(e, lineage.most_written_table(e))
 
 
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
+    """All (upstream, downstream) table pairs with a path between them, with least hops."""
     return lineage.closure(lineage.edges(_graph(spark, root), NS))
 
 
 def lineage_components(spark: SparkSession, root: str) -> DataFrame:
+    """Weakly connected lineage components with their smallest table and size."""
     return lineage.components(lineage.edges(_graph(spark, root), NS))
 
 
 def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Tables on directed lineage cycles with their strongly connected group."""
     return lineage.cycles(lineage.edges(_graph(spark, root), NS))
 
 
 def table_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of tables over the lineage edges."""
     return lineage.pagerank(lineage.edges(_graph(spark, root), NS))
 
 
@@ -330,6 +376,7 @@ def lineage_link_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineage_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Depth of each table from the root tables of the lineage graph."""
     return lineage.layers(lineage.edges(_graph(spark, root), NS))
 
 
@@ -337,26 +384,32 @@ def lineage_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineage_stream_triples(spark: SparkSession, root: str) -> DataFrame:
+    """Lineage mapped to link triples as it arrives, appended to a triple table."""
     return streaming.lineage_stream_triples(spark, root, NS)
 
 
 def query_history_stream_triples(spark: SparkSession, root: str) -> DataFrame:
+    """Query history mapped to query triples as it arrives."""
     return streaming.query_history_stream_triples(spark, root, NS)
 
 
 def lineage_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly distinct lineage events per written table, maintained from the stream."""
     return streaming.lineage_hourly_counts(spark, root)
 
 
 def lineage_edge_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per actor and table pair: first and last flow time and events, from the stream."""
     return streaming.lineage_edge_state(spark, root)
 
 
 def query_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Newest row per statement, merged into a keyed table as history streams in."""
     return streaming.query_stream_dedup(spark, root)
 
 
 def dataflows_current_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current pipelines merged from change rows as they arrive; deleted ones removed."""
     return streaming.dataflows_current_upsert(spark, root)
 
 

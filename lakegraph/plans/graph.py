@@ -19,6 +19,7 @@ the same way.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterable
@@ -122,11 +123,21 @@ PARTS_PROPERTY = "lakegraph.parts"
 
 
 def source_fingerprint(df: DataFrame) -> str:
-    """Order-independent content fingerprint: row count and sum of 64-bit row hashes."""
+    """Fingerprint of a source: its files and query plan, or its content when it has no files.
+
+    Lakehouse files are immutable, so for file-backed sources the sorted file
+    list plus the plan's semantic hash identifies the data without scanning
+    it. Sources without files (DataFrames built in memory) fall back to an
+    order-independent content hash: row count and sum of 64-bit row hashes.
+    """
+    files = sorted(df.inputFiles())
+    if files:
+        digest = hashlib.sha1("\n".join(files).encode()).hexdigest()
+        return f"files:{digest}:{df.semanticHash()}"
     row = df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).agg(
         F.count("*").alias("n"), F.sum("h").alias("h")
     ).first()
-    return f"{row['n']}:{row['h']}"
+    return f"rows:{row['n']}:{row['h']}"
 
 
 def _groups(include_columns: bool) -> dict[str, list[str]]:
