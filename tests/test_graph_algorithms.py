@@ -56,8 +56,11 @@ node = st.sampled_from(list("abcdef"))
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(node, node), min_size=1, max_size=12))
 def test_closure_matches_brute_force(spark, edges):
-    got = {(r.src, r.dst): r.hops for r in ga.transitive_closure(edges_df(spark, edges)).collect()}
-    assert got == brute_closure(set(edges))
+    want = brute_closure(set(edges))
+    e = edges_df(spark, edges)
+    by_search = {(r.src, r.dst): r.hops for r in ga.transitive_closure(e).collect()}
+    by_joins = {(r.src, r.dst): r.hops for r in ga.transitive_closure(e, broadcast_limit=0).collect()}
+    assert by_search == want and by_joins == want
 
 
 @settings(max_examples=6, deadline=None)
