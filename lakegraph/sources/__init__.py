@@ -1,0 +1 @@
+"""sources of lakegraph."""
