@@ -122,7 +122,3 @@ def absent(bindings: DataFrame, g: Graph | DataFrame, *patterns: Pattern) -> Dat
     if not shared:
         raise ValueError("absent patterns share no variable with the bindings")
     return anti_join(bindings, neg, shared)
-
-
-def select_vars(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)

@@ -230,8 +230,3 @@ def merge_graph(
 
 def stored_graph(spark: SparkSession, table: str) -> FrameGraph:
     return FrameGraph(spark.table(table))
-
-
-def with_null_check(df: DataFrame) -> DataFrame:
-    """Rows of a triple table whose s, p or o is NULL (always empty for mapped graphs)."""
-    return df.filter(F.col("s").isNull() | F.col("p").isNull() | F.col("o").isNull())

@@ -130,7 +130,3 @@ class KeyedTable:
             self.merge(prepare(batch) if prepare else batch)
 
         return fn
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0).select(*[F.col(c) for c in df.columns])
