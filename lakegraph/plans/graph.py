@@ -147,15 +147,39 @@ def _groups(include_columns: bool) -> dict[str, list[str]]:
     return out
 
 
-def _write_part(tables: Tables, table: str, group: str, names: list[str], ns: str) -> str:
-    part = _version_name(f"{table}__{group}", "v")
-    triples = metadata.graph_triples(tables, ns, names=names)
-    sorted_triples(triples.select("s", "p", "o")).write.format("parquet").saveAsTable(part)
-    return part
+def _write_parts(tables: Tables, table: str, groups: dict[str, list[str]], ns: str) -> dict[str, str | None]:
+    """Write the triples of several source groups in one job, one sorted folder per group.
+
+    Rows are range-partitioned and sorted by (group, s, p, o), so each group's
+    folder holds files in subject order. Returns each group's folder, or None
+    for a group that produced no triples.
+    """
+    spark = tables.spark
+    frames = [
+        metadata.graph_triples(tables, ns, names=names).select(F.lit(g).alias("part"), "s", "p", "o")
+        for g, names in groups.items()
+    ]
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    version = f"{base}/{table}__parts/v_{uuid.uuid4().hex[:12]}"
+    order = ["part", "s", "p", "o"]
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("part").parquet(version)
+    present = set()
+    for f in spark.read.parquet(version).inputFiles():
+        i = f.rfind("/part=")
+        if i >= 0:
+            present.add(f[i + len("/part="): f.find("/", i + 1)])
+    return {g: (f"{version}/part={g}" if g in present else None) for g in groups}
 
 
 def _publish(spark: SparkSession, table: str, parts: dict[str, dict], comment: str) -> DataFrame:
-    body = "\nUNION ALL\n".join(f"SELECT s, p, o FROM {v['table']}" for v in parts.values())
+    paths = [v["path"] for _, v in sorted(parts.items()) if v.get("path")]
+    if paths:
+        body = "\nUNION ALL\n".join(f"SELECT s, p, o FROM parquet.`{p}`" for p in paths)
+    else:
+        body = "SELECT CAST(NULL AS STRING) AS s, CAST(NULL AS STRING) AS p, CAST(NULL AS STRING) AS o WHERE false"
     props = json.dumps(parts, sort_keys=True).replace("'", "")
     safe = comment.replace("'", "")
     spark.sql(
@@ -166,7 +190,7 @@ def _publish(spark: SparkSession, table: str, parts: dict[str, dict], comment: s
 
 
 def stored_parts(spark: SparkSession, table: str) -> dict[str, dict]:
-    """Part tables and source fingerprints recorded on a stored graph."""
+    """Part folders and source fingerprints recorded on a stored graph."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {table}").filter(F.col("key") == PARTS_PROPERTY).collect()
     try:
         return json.loads(rows[0]["value"]) if rows else {}
@@ -175,6 +199,10 @@ def stored_parts(spark: SparkSession, table: str) -> dict[str, dict]:
         return {}
 
 
+def _fingerprint(tables: Tables, group: str) -> str:
+    return "|".join(source_fingerprint(tables(src)) for src in GROUP_SOURCES[group])
+
+
 def refresh_graph(
     tables: Tables,
     table: str = "knowledge_graph",
@@ -184,18 +212,18 @@ def refresh_graph(
 ) -> DataFrame:
     """Full refresh: users table, per-mapping views, then the stored graph.
 
-    The graph is stored as one sorted part table per source group; the table
-    name readers use is a view over the parts, switched in one catalog update
-    after every part is written. The parts record their sources' fingerprints
-    so ``merge_graph`` can later rewrite only what changed.
+    The graph is stored as one sorted folder per source group, written in a
+    single job; the table name readers use is a view over the folders,
+    switched in one catalog update after everything is written. The view
+    records each group's source fingerprint so ``merge_graph`` can later
+    rewrite only what changed.
     """
     users = write_users_table(tables, table)
     t = tables.with_overrides(users=users)
     publish_mapping_views(t, ns, include_columns)
-    parts = {}
-    for group, names in _groups(include_columns).items():
-        fp = "|".join(source_fingerprint(tables(src)) for src in GROUP_SOURCES[group])
-        parts[group] = {"table": _write_part(t, table, group, names, ns), "fingerprint": fp}
+    groups = _groups(include_columns)
+    paths = _write_parts(t, table, groups, ns)
+    parts = {g: {"path": paths[g], "fingerprint": _fingerprint(tables, g)} for g in groups}
     return _publish(tables.spark, table, parts, comment)
 
 
@@ -208,23 +236,29 @@ def merge_graph(
 ) -> DataFrame:
     """Update a stored graph from new source versions, rewriting only changed groups.
 
-    Unchanged groups keep their part tables as they are; changed groups get
-    new part tables; the view then switches to the new set at once, so a stop
-    mid-merge leaves the old graph or the new one, never a mix.
+    Unchanged groups keep their folders as they are; changed groups are
+    re-mapped in one write job; the view then switches to the new set at once,
+    so a stop mid-merge leaves the old graph or the new one, never a mix.
     """
     spark = tables.spark
     old = stored_parts(spark, table) if spark.catalog.tableExists(table) else {}
-    parts = {}
-    t = tables
+    parts: dict[str, dict] = {}
+    changed: dict[str, list[str]] = {}
+    fps = {}
     for group, names in _groups(include_columns).items():
-        fp = "|".join(source_fingerprint(tables(src)) for src in GROUP_SOURCES[group])
+        fps[group] = _fingerprint(tables, group)
         prev = old.get(group)
-        if prev and prev["fingerprint"] == fp and spark.catalog.tableExists(prev["table"]):
+        if prev and prev.get("fingerprint") == fps[group] and "path" in prev:
             parts[group] = prev
-            continue
-        if group == "users":
+        else:
+            changed[group] = names
+    if changed:
+        t = tables
+        if "users" in changed:
             t = t.with_overrides(users=write_users_table(tables, table))
-        parts[group] = {"table": _write_part(t, table, group, names, ns), "fingerprint": fp}
+        paths = _write_parts(t, table, changed, ns)
+        for g in changed:
+            parts[g] = {"path": paths[g], "fingerprint": fps[g]}
     return _publish(spark, table, parts, comment)
 
 

@@ -47,7 +47,7 @@ def test_merge_rewrites_only_changed_sources(spark, data_dir):
     changed = small.with_overrides(table_lineage=lineage.limit(10))
     merged = merge_graph(changed, "kg_test_merge", NS)
     after = stored_parts(spark, "kg_test_merge")
-    assert after["lineage"]["table"] != before["lineage"]["table"]
+    assert after["lineage"]["path"] != before["lineage"]["path"]
     assert all(after[g] == before[g] for g in after if g != "lineage")
     full = refresh_graph(changed, "kg_test_merge_full", NS)
     assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in full.collect())
