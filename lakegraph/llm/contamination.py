@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,14 +86,21 @@ def word_characters(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def _scan(items: Broadcast, window: int, keep_text: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+HIT_LIST = pa.list_(pa.struct([(n, pa.int64()) for n in ("first", "last", "start", "end")]))
+
+
+def _scan(items: Broadcast, window: int, keep_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = build_automaton(items.value, window)
-        for frame in frames:
-            rows = [find_windows(t, automaton, list(i), list(h)) for t, i, h in zip(frame["text"], frame["items"], frame["hits"])]
-            out = pd.DataFrame(rows, columns=["n_words", "items", "hits"])
-            out.insert(0, "doc_id", frame["doc_id"].array)
-            yield out.assign(text=frame["text"].array) if keep_text else out
+        for batch in batches:
+            found = [
+                find_windows(t.as_py(), automaton, i, h)
+                for t, i, h in zip(batch.column("text"), batch.column("items").to_pylist(), batch.column("hits").to_pylist())
+            ]
+            counts, names, hits = zip(*found) if found else ((), (), ())
+            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(names, pa.list_(pa.string())), pa.array(hits, HIT_LIST)]
+            columns += [batch.column("text")] * keep_text
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "items", "hits", "text"][: len(columns)])
 
     return scan
 
@@ -111,8 +118,9 @@ def find_contamination(
     id goes by the empty string. ``hits`` are the passages found, by words and by
     characters of the original text.
 
-    A task holds one automaton of at most about ``block_chars`` of benchmark text;
-    a larger benchmark is dealt to several, which read each document in turn.
+    ``doc_id`` may be of any type and is handed through. A task holds one automaton of
+    at most about ``block_chars`` of benchmark text; a larger benchmark is dealt to
+    several, which read each document in turn.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(size // block_chars) + 1
@@ -125,7 +133,7 @@ def find_contamination(
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         held = documents.sparkSession.sparkContext.broadcast([tuple(r) for r in part.toLocalIterator()])
         more = block < blocks - 1
-        found = found.mapInPandas(_scan(held, window, more), f"doc_id {kind}, {HITS}" + ", text string" * more)
+        found = found.mapInArrow(_scan(held, window, more), f"doc_id {kind}, {HITS}" + ", text string" * more)
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["last"] - h["first"] + 1)
     return found.withColumn("n_hit", n_hit).select(
         "doc_id",
