@@ -229,40 +229,41 @@ def _closure_by_joins(e: DataFrame, max_hops: int | None) -> DataFrame:
     return _union(parts).select("src", "dst", F.col("hops").cast("int").alias("hops"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Weakly connected components: (node, component) with component = smallest node id.
-
-    Min-label propagation over the undirected edges: each round a node takes
-    the smallest label among itself and its neighbours; only nodes whose label
-    changed send messages in the next round.
+def star_components(edges: DataFrame) -> DataFrame:
+    """Connected components over integer ids: (node, component), component = smallest member.
+
+    Alternates two steps on undirected edges. Large star: every node links its
+    larger neighbours to the smallest node it knows. Small star: it links its
+    smaller neighbours and itself to the smallest of them. Paths shrink by about
+    half each time, so a chain takes a number of rounds that grows with the
+    logarithm of its length; the edges never become more than they were. Loops
+    keep a node that has no other edge.
     """
-    e, ids = encode_edges(edges)
-    und = _cut(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = _cut(und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    changed = labels
-    while True:
-        msgs = (
-            changed.join(und, changed["node"] == und["src"])
-            .select(F.col("dst").alias("node"), F.col("label").alias("cand"))
-            .groupBy("node")
-            .agg(F.min("cand").alias("cand"))
-        )
-        upd = (
-            labels.join(msgs, "node")
-            .filter(F.col("cand") < F.col("label"))
-            .select("node", F.col("cand").alias("label"))
-        )
-        upd = _cut(upd)
-        if upd.isEmpty():
+    src, dst = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    e = edges.select("src", "dst").filter("src is not null and dst is not null").select(src, dst).distinct()
+    nodes = _cut(_nodes_of(e))
+    e = _cut(e.filter("src > dst"))
+    mark = lambda d: tuple(d.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first())
+    before = mark(e)
+    while before[0]:
+        both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
+        large = both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        lower = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(lower, "src").filter("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        e = _cut(small.unionByName(lower.withColumnRenamed("low", "dst")).distinct())
+        after = mark(e)
+        if after == before:
             break
-        labels = _cut(
-            labels.join(upd.withColumnRenamed("label", "new"), "node", "left").select(
-                "node", F.coalesce("new", "label").alias("label")
-            )
-        )
-        changed = upd
-    out = labels.select("node", F.col("label").alias("component"))
-    return decode(out, ids, "node", "component").select("node", "component")
+        before = after
+    roots = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Weakly connected components: (node, component) with component = smallest node id."""
+    e, ids = encode_edges(edges)
+    return decode(star_components(e), ids, "node", "component").select("node", "component")
 
 
 def _trim(e: DataFrame) -> DataFrame:

@@ -107,3 +107,13 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k, i in idx.items():
         assert abs(got[k] - r[i]) < 1e-9
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    cut = ga._cut
+    monkeypatch.setattr(ga, "_cut", lambda df: rounds.append(1) or cut(df))
+    chain = spark.range(1000).selectExpr("(id * 7919) % 1001 as src", "((id + 1) * 7919) % 1001 as dst")
+    got = ga.star_components(chain).collect()
+    assert len(got) == 1001 and {r.component for r in got} == {0}
+    assert len(rounds) <= 2 + 2 * 10
