@@ -6,9 +6,10 @@ in edits, not only in vocabulary. Texts that share a sketch are candidates, and
 banded alignment of their shingles decides.
 
 Equal texts are grouped first and take part once. In every group of a shared
-sketch all members are compared with one leader; leaders then leave, and groups
-whose members are still in different classes go another round. Classes are thus
-those of all candidate pairs, without ever listing the pairs of a group.
+sketch all members are compared with a leader, which then leaves; groups whose
+members are still in different classes go another round with more leaders. The
+classes are thus those of all candidate pairs, though a group of copies is never
+compared pair by pair.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegraph.llm.text import Words, byte_slices, mixed
@@ -26,8 +27,8 @@ from lakegraph.operators.graph_algorithms import star_components
 from lakegraph.session import checkpoint_dir
 
 SHINGLE = 5
-SKETCHES = 24
-SAMPLED = 5
+SKETCHES = 40
+SAMPLED = 8
 SLICE = 1 << 20
 BROADCAST_IDS = 4_000_000  # document ids sent to every task: 32 MB at most, else a shuffled join
 
@@ -176,33 +177,33 @@ def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     texts = read.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("size").alias("size"), F.first("sketches").alias("sketches"))
     copies = read.join(texts.select("content", "doc"), "content").select(F.col("doc_id").alias("src"), F.col("doc").alias("dst"))
     groups = texts.select("doc", "size", F.posexplode("sketches").alias("place", "value"))
-    leaders = groups.groupBy("place", "value").agg(F.min("doc").alias("leader"), F.max("doc").alias("last")).filter("leader < last").drop("last")
-    # Sketches that only one text has can't lead anywhere.
-    groups = groups.join(leaders, ["place", "value"]).checkpoint()
-    sizes = texts.select(F.col("doc").alias("leader"), F.col("size").alias("leader_size"))
-    links, tried = None, groups.select("doc", "leader").limit(0)
-    while True:
-        pairs = groups.filter("doc != leader").select("doc", "leader", "size").distinct().join(tried, ["doc", "leader"], "left_anti")
-        pairs = pairs.join(sizes, "leader").filter(F.least("size", "leader_size") >= least * F.greatest("size", "leader_size"))
-        pairs = pairs.select("doc", "leader").checkpoint()
-        if pairs.isEmpty():
-            found = None
-        else:
-            found = verified(pairs, documents, least).checkpoint()
-            links = found if links is None else links.unionByName(found)
+    shared = groups.groupBy("place", "value").count().filter("count > 1")
+    groups = groups.join(shared, ["place", "value"]).checkpoint()
+    # Leaders are the texts that share most sketches: the middle of a family of copies is close to all of it.
+    order = groups.groupBy("doc").agg(F.struct((-F.sum("count")).alias("met"), F.first("doc").alias("id")).alias("order"))
+    groups = groups.drop("count").join(order, "doc").withColumn("component", F.col("doc")).checkpoint()
+    links = tried = groups.select("doc", F.col("doc").alias("leader")).limit(0)
+    leaders = 1
+    while not groups.isEmpty():
+        first = F.row_number().over(Window.partitionBy("place", "value").orderBy("order"))
+        lead = groups.withColumn("rank", first).filter(F.col("rank") <= leaders).select(
+            "place", "value", F.col("doc").alias("leader"), F.col("size").alias("leader_size"), F.col("order").alias("before"), F.col("component").alias("own")
+        )
+        apart = (F.col("order") > F.col("before")) & (F.col("component") != F.col("own"))
+        near = F.least("size", "leader_size") >= least * F.greatest("size", "leader_size")
+        pairs = groups.join(lead, ["place", "value"]).filter(apart & near).select("doc", "leader").distinct()
+        pairs = pairs.join(tried, ["doc", "leader"], "left_anti").checkpoint()
+        if not pairs.isEmpty():
+            links = links.unionByName(verified(pairs, documents, least)).checkpoint()
             tried = tried.unionByName(pairs)
-        classes = None if links is None else star_components(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst"))).checkpoint()
-        rest = groups.filter("doc != leader").drop("leader")
-        if classes is not None:
-            rest = rest.drop("component").join(classes.withColumnRenamed("node", "doc"), "doc", "left")
-        else:
-            rest = rest.withColumn("component", F.lit(None).cast("long"))
-        rest = rest.withColumn("component", F.coalesce("component", "doc"))
-        open_groups = rest.groupBy("place", "value").agg(F.min("doc").alias("leader"), F.min("component").alias("a"), F.max("component").alias("b"))
-        groups = rest.join(open_groups.filter("a < b").drop("a", "b"), ["place", "value"]).checkpoint()
-        if groups.isEmpty():
-            break
-    edges = copies if links is None else copies.unionByName(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
+        classes = star_components(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
+        done = lead.groupBy("place", "value").agg(F.max("before").alias("last"))
+        rest = groups.drop("component").join(done, ["place", "value"]).filter(F.col("order") > F.col("last")).drop("last")
+        rest = rest.join(classes.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        mixed_groups = rest.groupBy("place", "value").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
+        groups = rest.join(mixed_groups.drop("a", "b"), ["place", "value"]).checkpoint()
+        leaders *= 8
+    edges = copies.unionByName(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
     classes = star_components(edges).select(F.col("node").alias("node"), "component").checkpoint()
     rows = documents.select("doc_id", F.col("doc_id").cast("long").alias("node")).join(classes, "node", "left")
     component = F.coalesce("component", "node")
