@@ -16,6 +16,7 @@ sort-merge joins (with skew splitting) once it is not.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,81 +125,10 @@ def reach(
     return visited.select("node", F.col("hops").cast("int").alias("hops"))
 
 
-# Largest edge list the closure ships to every task (two int64 arrays, ~80 MB).
-BROADCAST_EDGE_LIMIT = 5_000_000
-
-
-def transitive_closure(
-    edges: DataFrame, max_hops: int | None = None, broadcast_limit: int = BROADCAST_EDGE_LIMIT
-) -> DataFrame:
-    """All (src, dst) pairs joined by a path of one or more edges, with the least hop count.
-
-    When the deduplicated edge list is at most ``broadcast_limit`` edges, it is
-    broadcast as compact integer arrays and every task runs a breadth-first
-    search from its share of the source nodes (Spark spreads the sources over
-    tasks; Arrow carries the results). Above the limit the semi-naive join
-    loop is used, which never ships the edges whole.
-    """
+def transitive_closure(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """All (src, dst) pairs joined by a path of one or more edges, with the least hop count."""
     e, ids = encode_edges(edges)
-    if e.count() <= broadcast_limit:
-        out = _closure_by_search(e, max_hops)
-    else:
-        out = _closure_by_joins(e, max_hops)
-    return decode(out, ids, "src", "dst").select("src", "dst", "hops")
-
-
-def _closure_by_search(e: DataFrame, max_hops: int | None) -> DataFrame:
-    import numpy as np
-    import pandas as pd
-
-    spark = e.sparkSession
-    pairs = e.select("src", "dst").toPandas()
-    src = pairs["src"].to_numpy(dtype=np.int64)
-    dst = pairs["dst"].to_numpy(dtype=np.int64)
-    n = int(max(src.max(initial=-1), dst.max(initial=-1)) + 1)
-    order = np.argsort(src, kind="stable")
-    indices = dst[order]
-    indptr = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(indptr, src + 1, 1)
-    indptr = np.cumsum(indptr)
-    adj = spark.sparkContext.broadcast((indptr, indices))
-    limit = max_hops if max_hops is not None else n + 1
-
-    def successors(ptr, idx, frontier):
-        starts, ends = ptr[frontier], ptr[frontier + 1]
-        counts = ends - starts
-        if counts.sum() == 0:
-            return np.empty(0, dtype=np.int64)
-        offsets = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return np.unique(idx[offsets])
-
-    def search(batches):
-        ptr, idx = adj.value
-        # seen[v] holds the last source that reached v, so it is never reset.
-        seen = np.full(n, -1, dtype=np.int64)
-        for b in batches:
-            rows_s, rows_d, rows_h = [], [], []
-            for s in b["node"].to_numpy(dtype=np.int64):
-                frontier = successors(ptr, idx, np.array([s]))
-                hop = 1
-                while frontier.size and hop <= limit:
-                    frontier = frontier[seen[frontier] != s]
-                    if not frontier.size:
-                        break
-                    seen[frontier] = s
-                    rows_s.append(np.full(frontier.size, s, dtype=np.int64))
-                    rows_d.append(frontier)
-                    rows_h.append(np.full(frontier.size, hop, dtype=np.int32))
-                    frontier = successors(ptr, idx, frontier)
-                    hop += 1
-            if rows_s:
-                yield pd.DataFrame(
-                    {"src": np.concatenate(rows_s), "dst": np.concatenate(rows_d), "hops": np.concatenate(rows_h)}
-                )
-
-    sources = e.select(F.col("src").alias("node")).distinct()
-    sources = sources.repartition(max(spark.sparkContext.defaultParallelism, 1) * 4, "node")
-    return sources.mapInPandas(search, "src long, dst long, hops int")
+    return decode(_closure_by_joins(e, max_hops), ids, "src", "dst").select("src", "dst", "hops")
 
 
 def _closure_by_joins(e: DataFrame, max_hops: int | None) -> DataFrame:
@@ -371,7 +301,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank of every node (column ``rank``); dangling mass is spread uniformly.
@@ -409,7 +338,7 @@ def pagerank(
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     ranks = ranks.select("node", "rank")
     cached = None
-    for i in range(max_iter):
+    for i in count():  # the change shrinks by the damping factor each round
         base = (1.0 - damping) / n + damping * dangling / n
         agg = (
             ranks.join(msgs, ranks["node"] == msgs["src"])

@@ -11,7 +11,7 @@ owner's retention policy.
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,9 @@ def replace_by_key(keys: Sequence[str]) -> MergeRule:
     def rule(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
         if stored is None:
             return incoming
-        return stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
+        new = incoming.select(*[F.col(k).alias(f"new_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]  # NULL is a key of its own
+        return stored.join(new, same, "left_anti").unionByName(incoming)
 
     return rule
 
@@ -81,21 +83,30 @@ class KeyedTable:
         return self.spark.catalog.tableExists(self.name)
 
     def state(self) -> dict[str, str]:
-        """Bucket number -> folder holding that bucket's current rows, from the view's input files."""
-        if not self.exists():
-            return {}
-        out: dict[str, str] = {}
-        marker = f"/{self.BUCKET}="
-        for f in self.spark.table(self.name).inputFiles():
-            i = f.rfind(marker)
-            if i >= 0:
-                j = f.find("/", i + len(marker))
-                out[f[i + len(marker): j]] = f[:j]
+        """Bucket number -> folder holding that bucket's current rows, from the finished versions in storage, newest last."""
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        folders = lambda p: sorted(f.getPath().toString() for f in fs.listStatus(p)) if fs.exists(p) else []
+        path, out = self.spark._jvm.org.apache.hadoop.fs.Path, {}
+        for version in folders(root):
+            if fs.exists(path(f"{version}/_SUCCESS")):
+                found = (f for f in folders(path(version)) if f"/{self.BUCKET}=" in f)
+                out |= {f.rsplit("=", 1)[1]: f for f in found}
         return out
 
     def read(self) -> DataFrame | None:
+        """The current rows; a new session finds them in storage. None before the first merge."""
+        state = {} if self.exists() else self.state()
+        if state:
+            self.publish(state, self.spark.read.parquet(next(iter(state.values()))).columns)
         return self.spark.table(self.name) if self.exists() else None
 
+    def publish(self, state: dict[str, str], cols: Sequence[str]) -> None:
+        """Point the view at the buckets' current folders."""
+        select = ", ".join(f"`{c}`" for c in cols)
+        body = " UNION ALL ".join(f"SELECT {select} FROM parquet.`{path}`" for _, path in sorted(state.items()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {body}")
+
     def merge(self, incoming: DataFrame) -> None:
         cols = incoming.columns
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
@@ -113,15 +124,13 @@ class KeyedTable:
         for part in stored_parts:
             stored = part if stored is None else stored.unionByName(part)
         merged = self.rule(stored, inc)
-        version = f"{self.location}/v_{uuid.uuid4().hex[:12]}"
+        version = f"{self.location}/v_{time.time_ns():020d}"
         # One task per touched bucket writes that bucket's folder.
         out = merged.select(*cols, self.BUCKET).repartition(len(touched), self.BUCKET)
         out.write.partitionBy(self.BUCKET).parquet(version)
         for b in touched:
             state[str(b)] = f"{version}/{self.BUCKET}={b}"
-        select = ", ".join(f"`{c}`" for c in cols)
-        body = " UNION ALL ".join(f"SELECT {select} FROM parquet.`{path}`" for _, path in sorted(state.items()))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {body}")
+        self.publish(state, cols)
 
     def foreach_batch(self, prepare: Callable[[DataFrame], DataFrame] | None = None):
         """A foreachBatch function merging each micro-batch (optionally prepared first)."""

@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lakegraph.functions.terms import DEFAULT_NS
 from lakegraph.operators.mapping import map_triples
 from lakegraph.plans import metadata
-from lakegraph.session import checkpoint_dir
 from lakegraph.sinks.keyed_table import KeyedTable, newest_by_key, replace_by_key
 
 LATENESS = "4 days"
@@ -44,7 +43,7 @@ def read_stream(
         schema = spark.read.parquet(f"{folder}/{name}.parquet" if name else folder).schema
     r = spark.readStream.schema(schema)
     if name:
-        r = r.option("pathGlobFilter", f"{name}.parquet")
+        folder = f"{folder}/{name}.parquet*"  # one file or a folder of part files
     else:
         # A landing folder may hold one sub-folder of part files per delivery.
         r = r.option("recursiveFileLookup", "true")
@@ -54,9 +53,9 @@ def read_stream(
 
 
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
-    """Per-job, per-source folder under the shared checkpoint folder."""
+    """Folder of a job and source beside the tables it feeds, the same in every session."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{tag}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_streams/{job}-{tag}"
 
 
 def run_available(q: StreamingQuery) -> None:
@@ -97,13 +96,13 @@ def hourly_write_counts(lineage: DataFrame, lateness: str = LATENESS) -> DataFra
     ).agg(F.count("*").alias("events"))
 
 
-def edge_state(lineage: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """First and last flow time and distinct events per (actor, source table, target table)."""
-    rows = (
-        lineage.filter(F.col("source_table_full_name").isNotNull() & F.col("target_table_full_name").isNotNull())
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(["record_id", "event_time"])
-    )
+def edge_state(lineage: DataFrame) -> DataFrame:
+    """First and last flow time and distinct events per (actor, source table, target table).
+
+    Rows count however late they arrive, so the state of seen records has no watermark.
+    """
+    flows = lineage.filter(F.col("source_table_full_name").isNotNull() & F.col("target_table_full_name").isNotNull())
+    rows = flows.dropDuplicates(["record_id"])
     return rows.groupBy("entity_type", "entity_id", "source_table_full_name", "target_table_full_name").agg(
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
@@ -150,7 +149,7 @@ def lineage_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["window_start", "target_table_full_name"]
     table = KeyedTable(spark, _name("lineage_hourly_counts", folder), replace_by_key(keys), keys)
     run_available(merge_stream(hourly_write_counts(read_stream(spark, folder, "table_lineage")), table, f"{loc}/checkpoint"))
-    return spark.table(table.name)
+    return table.read()
 
 
 def lineage_edge_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +158,7 @@ def lineage_edge_state(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["entity_type", "entity_id", "source_table_full_name", "target_table_full_name"]
     table = KeyedTable(spark, _name("lineage_edge_state", folder), replace_by_key(keys), keys)
     run_available(merge_stream(edge_state(read_stream(spark, folder, "table_lineage")), table, f"{loc}/checkpoint"))
-    return spark.table(table.name)
+    return table.read()
 
 
 QUERY_COLUMNS = [
@@ -175,7 +174,7 @@ def query_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     table = KeyedTable(spark, _name("query_stream_dedup", folder), newest_by_key(keys, "update_time"), keys)
     src = read_stream(spark, folder, "query_history").select(*QUERY_COLUMNS)
     run_available(merge_stream(src, table, f"{loc}/checkpoint", mode="append"))
-    return spark.table(table.name)
+    return table.read()
 
 
 PIPELINE_COLUMNS = ["workspace_id", "pipeline_id", "name", "created_by", "run_as", "change_time"]
@@ -194,4 +193,4 @@ def pipeline_state(spark: SparkSession, folder: str) -> KeyedTable:
 def dataflows_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current pipelines: newest change per pipeline, omitted when that change deletes it."""
     table = pipeline_state(spark, folder)
-    return spark.table(table.name).filter(F.col("delete_time").isNull()).select(*PIPELINE_COLUMNS)
+    return table.read().filter(F.col("delete_time").isNull()).select(*PIPELINE_COLUMNS)
