@@ -50,7 +50,8 @@ def close_pairs(x: np.ndarray, y: np.ndarray, least: float) -> tuple[np.ndarray,
         k = min(k + STEP, x.shape[1])
         can = dots + left[0][i, k - 1] * left[1][j, k - 1] >= least - slack
         i, j, dots = i[can], j[can], dots[can]
-    return i, j
+    reached = dots >= least - 1e-14  # what rounding may take from a product
+    return i[reached], j[reached]
 
 
 def plan_buckets(rows: int, least: float, recall: float) -> tuple[int, int]:

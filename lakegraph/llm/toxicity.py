@@ -93,10 +93,10 @@ def cut_chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def label_features(labels: np.ndarray, owners: np.ndarray, hashes: np.ndarray, least: int = 4, ratio: float = 12.0) -> np.ndarray:
     """The features that tell toxic documents from clean ones.
 
-    Candidates are ``ratio`` times as common in toxic documents. They are taken
-    greedily by the number of toxic documents that hold them, down to ``least``;
-    a document counts half as much after each feature taken from it, so words
-    that merely stand beside toxic ones are left out.
+    Candidates stand in ``least`` toxic documents or more and are ``ratio`` times
+    as common there. They are taken greedily by the number of toxic documents that
+    hold them, down to half of ``least``; a document counts half as much after each
+    feature taken from it, so words that merely stand beside toxic ones are left out.
     """
     order = np.lexsort((owners, hashes))
     h, o = hashes[order], owners[order]
@@ -114,7 +114,7 @@ def label_features(labels: np.ndarray, owners: np.ndarray, hashes: np.ndarray, l
     while len(place):
         left = np.bincount(place, weights=share[o], minlength=len(names)) * value
         best = int(np.argmax(left))
-        if left[best] < least:
+        if left[best] < least / 2:
             break
         taken.append(best)
         share[o[place == best]] /= 2
