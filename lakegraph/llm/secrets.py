@@ -53,7 +53,8 @@ def randomness(value: Column) -> Column:
     def battery(x: Column) -> Column:
         """x: ranks in the alphabet, scaled to the middles of equal steps between 0 and 1."""
         n = F.size(x).cast("double")
-        quarters = [F.size(F.filter(x, lambda v, q=q: F.floor(v * 4) == q)) for q in range(4)]
+        within = lambda q: F.size(F.filter(x, lambda v: F.floor(v * 4) == q))
+        quarters = [within(q) for q in range(4)]
         squares = sum(((c - n / 4) * (c - n / 4) for c in quarters), F.lit(0.0)) / (n / 4)
         even = (F.cbrt(squares / 3) - (1 - 2 / 27)) / (2 / 27) ** 0.5  # chi-squared of 3 degrees as a normal value
         pairs = F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
@@ -69,7 +70,7 @@ def randomness(value: Column) -> Column:
     def ranks(letters: Column) -> Column:
         plain = F.translate(value, "-_", "+/")
         spot = lambda c: (F.greatest(F.position(c, letters), F.lit(1)) - 0.5) / F.char_length(letters)
-        return F.transform(F.split(plain, "(?!^)"), spot)
+        return F.transform(F.split(plain, "(?<=.)(?=.)"), spot)
 
     return once(once(alphabet, ranks), battery)
 
