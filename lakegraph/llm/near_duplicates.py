@@ -182,7 +182,11 @@ def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     # Leaders are the texts that share most sketches: the middle of a family of copies is close to all of it.
     order = groups.groupBy("doc").agg(F.struct((-F.sum("count")).alias("met"), F.first("doc").alias("id")).alias("order"))
     groups = groups.drop("count").join(order, "doc").withColumn("component", F.col("doc")).checkpoint()
-    links = tried = groups.select("doc", F.col("doc").alias("leader")).limit(0)
+    tried = groups.select("doc", F.col("doc").alias("leader")).limit(0)
+    # Rows that repeat a doc_id with other texts tie those texts together.
+    several = copies.groupBy("src").agg(F.min("dst").alias("leader"), F.max("dst").alias("last")).filter("leader < last")
+    links = copies.join(several, "src").select(F.col("dst").alias("doc"), "leader").distinct().checkpoint()
+    classes = star_components(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
     leaders = 1
     while not groups.isEmpty():
         first = F.row_number().over(Window.partitionBy("place", "value").orderBy("order"))
@@ -196,16 +200,16 @@ def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
         if not pairs.isEmpty():
             links = links.unionByName(verified(pairs, documents, least)).checkpoint()
             tried = tried.unionByName(pairs)
-        classes = star_components(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
+            classes = star_components(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst"))).checkpoint()
         done = lead.groupBy("place", "value").agg(F.max("before").alias("last"))
         rest = groups.drop("component").join(done, ["place", "value"]).filter(F.col("order") > F.col("last")).drop("last")
         rest = rest.join(classes.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         mixed_groups = rest.groupBy("place", "value").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
         groups = rest.join(mixed_groups.drop("a", "b"), ["place", "value"]).checkpoint()
         leaders *= 8
-    edges = copies.unionByName(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
-    classes = star_components(edges).select(F.col("node").alias("node"), "component").checkpoint()
-    rows = documents.select("doc_id", F.col("doc_id").cast("long").alias("node")).join(classes, "node", "left")
+    # The text of a row names its class; what a doc_id repeats lies in one class.
+    own = copies.join(classes.withColumnRenamed("node", "dst"), "dst", "left").select(F.col("src").alias("node"), F.coalesce("component", "dst").alias("component"))
+    rows = documents.select("doc_id", F.col("doc_id").cast("long").alias("node")).join(own.distinct(), "node", "left")
     component = F.coalesce("component", "node")
     return rows.select("doc_id", component.alias("component_id"), F.coalesce(component == F.col("node"), F.lit(True)).alias("kept"))
 
