@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from lakegraph.session import checkpoint_dir
 
 
+PARTITION_EDGES = 250_000  # edges that one task of the component search writes, about
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize into the shared checkpoint folder and truncate the plan."""
     checkpoint_dir(df.sparkSession)
@@ -173,6 +176,7 @@ def star_components(edges: DataFrame) -> DataFrame:
     e = edges.select("src", "dst").filter("src is not null and dst is not null").select(src, dst).distinct()
     nodes = _cut(_nodes_of(e))
     e = _cut(e.filter("src > dst"))
+    # Few edges stay in few partitions, or each round would deal out many tiny files.
     mark = lambda d: tuple(d.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first())
     before = mark(e)
     while before[0]:
@@ -181,7 +185,8 @@ def star_components(edges: DataFrame) -> DataFrame:
         large = both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
         lower = large.groupBy("src").agg(F.min("dst").alias("low"))
         small = large.join(lower, "src").filter("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        e = _cut(small.unionByName(lower.withColumnRenamed("low", "dst")).distinct())
+        fresh = small.unionByName(lower.withColumnRenamed("low", "dst")).distinct()
+        e = _cut(fresh.coalesce(before[0] // PARTITION_EDGES + 1))
         after = mark(e)
         if after == before:
             break

@@ -188,11 +188,6 @@ UNPREFIXED = {("Catalog", "CREATE SCHEMA"): "CreateSchema", ("Catalog", "USE CAT
 # Individuals: name -> class.
 INDIVIDUALS = {"AWS": "Cloud", "Azure": "Cloud", "GoogleCloud": "Cloud"}
 
-COMMENTS = {
-    "regionCloud": "Specifies the cloud vendor of a particular region.",
-    "Cloud": "A cloud environment that can host a workspace.",
-}
-
 
 def camel(label: str) -> str:
     """'READ VOLUME' -> 'ReadVolume'."""
@@ -303,8 +298,6 @@ def axiom_triples(ns: str) -> list[tuple[str, str, str]]:
     for ind, cls in INDIVIDUALS.items():
         t.append((ns + ind, RDF_TYPE, OWL_NAMED_INDIVIDUAL))
         t.append((ns + ind, RDF_TYPE, ns + cls))
-    for name, text in COMMENTS.items():
-        t.append((ns + name, RDFS_COMMENT, text))
     return t
 
 
