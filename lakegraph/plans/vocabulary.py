@@ -22,7 +22,6 @@ from lakegraph.functions.terms import (
     OWL_OBJECT_PROPERTY,
     OWL_TOP_OBJECT_PROPERTY,
     RDF_TYPE,
-    RDFS_COMMENT,
     RDFS_DOMAIN,
     RDFS_LABEL,
     RDFS_RANGE,
