@@ -2,8 +2,10 @@
 
 A sketch samples the few occurrence-labelled shingles of a text with the smallest
 hashes and keeps them in text order, so that texts agree on it when they are close
-in edits, not only in vocabulary. Texts that share a sketch are candidates, and a
-banded alignment of their shingles decides.
+in edits, not only in vocabulary. Texts that share a sketch are candidates. Those
+whose signatures show that they share too few shingles, such as texts around one
+long common passage, are ruled out; a banded alignment of the shingles decides on
+the others.
 
 Equal texts are grouped first and take part once. In every group of a shared
 sketch all members are compared with a leader, which then leaves; groups whose
@@ -30,6 +32,8 @@ SHINGLE = 5
 SKETCHES = 40
 SAMPLED = 8
 SLICE = 1 << 20
+BINS = 256
+MARGIN = 0.12  # of estimated similarity: at least 4.8 standard deviations of BINS bins
 BROADCAST_IDS = 4_000_000  # document ids sent to every task: 32 MB at most, else a shuffled join
 
 # A-Z in lower case, other ASCII characters that aren't letters or digits as blanks.
@@ -67,7 +71,7 @@ def labelled(runs: np.ndarray) -> np.ndarray:
     spots = np.arange(len(runs))
     count = np.empty(len(runs), dtype=np.uint64)
     count[order] = spots - np.maximum.accumulate(np.where(fresh, spots, 0))
-    return mixed(runs + count * PLACES[0])
+    return np.where(count > 0, mixed(runs + count * PLACES[0]), runs)
 
 
 def sketch(runs: np.ndarray) -> np.ndarray:
@@ -84,6 +88,21 @@ def sketch(runs: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def signature(runs: np.ndarray) -> np.ndarray:
+    """One byte of the least shingle in each of BINS equal ranges of hashes, 0 where there is none."""
+    known = np.sort(labelled(runs))
+    edges = np.searchsorted(known, np.arange(BINS, dtype=np.uint64) << np.uint64(56))
+    found = np.append(edges[1:], len(known)) > edges
+    out = np.zeros(BINS, dtype=np.uint8)
+    out[found] = known[edges[found]] % np.uint64(255) + np.uint64(1)
+    return out
+
+
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Shared shingles among all of two texts, from the signatures in each row."""
+    return ((a == b) & (a > 0)).sum(axis=1) / np.maximum(1, ((a > 0) | (b > 0)).sum(axis=1))
+
+
 def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     """Whether shingles shared in order are at least ``least`` of all shingles of both texts.
 
@@ -122,35 +141,56 @@ def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """(doc_id, content, size, sketches) of every text with words; equal word sequences have equal content."""
+    """(doc_id, content, size, sketches, signature) of every text with words; equal word sequences have equal content."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content, sizes, values = [], [], []
+            content, sizes, values, signatures = [], [], [], []
             for part in byte_slices(batch.column("text"), SLICE):
                 for runs in shingles(*part):
                     sizes.append(len(runs))
                     content.append(np.append(mixed(runs + np.arange(len(runs), dtype=np.uint64) * PLACES[1]).sum(keepdims=True), np.bitwise_xor.reduce(mixed(runs ^ PLACES[2]))).tobytes())
                     values.append(sketch(runs).view(np.int64) if len(runs) else np.zeros(0, dtype=np.int64))
-            columns = [batch.column("doc_id"), pa.array(content, pa.binary()), pa.array(sizes, pa.int64()), pa.array(values, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "size", "sketches"])
+                    signatures.append(signature(runs).tobytes())
+            columns = [batch.column("doc_id"), pa.array(content, pa.binary()), pa.array(sizes, pa.int64()), pa.array(values, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "size", "sketches", "signature"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    return rows.mapInArrow(read, "doc_id long, content binary, size long, sketches array<long>").filter("size > 0")
+    return rows.mapInArrow(read, "doc_id long, content binary, size long, sketches array<long>, signature binary").filter("size > 0")
+
+
+def of_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows (id, ...) of the documents that any of the pairs (doc, leader) names."""
+    ids = pairs.select(F.col("doc").alias("id")).unionByName(pairs.select(F.col("leader").alias("id"))).distinct()
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+
+
+def with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The pairs with the column's value for doc (a) and for leader (b)."""
+    both = pairs.join(rows.select(F.col("id").alias("doc"), F.col(column).alias("a")), "doc")
+    return both.join(rows.select(F.col("id").alias("leader"), F.col(column).alias("b")), "leader").select("doc", "leader", "a", "b")
+
+
+def likely(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
+    """The pairs (doc, leader) whose signatures (id, signature) don't rule out that they are similar."""
+
+    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            a, b = (np.frombuffer(b"".join(f[c]), dtype=np.uint8).reshape(-1, BINS) for c in "ab")
+            yield f.loc[estimated_similarity(a, b) >= least - MARGIN, ["doc", "leader"]]
+
+    return with_both(pairs, of_pairs(pairs, signatures), "signature").mapInPandas(check, "doc long, leader long")
 
 
 def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """The pairs (doc, leader) whose texts are similar."""
-    ids = pairs.select(F.col("doc").alias("id")).unionByName(pairs.select(F.col("leader").alias("id"))).distinct()
-    few = ids.count() <= BROADCAST_IDS
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = [r.tobytes() for part in byte_slices(batch.column("text"), SLICE) for r in shingles(*part)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(runs, pa.binary())], names=["id", "runs"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    texts = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi").mapInArrow(read, "id long, runs binary")
+    texts = of_pairs(pairs, documents.select(F.col("doc_id").cast("long").alias("id"), "text")).mapInArrow(read, "id long, runs binary")
     texts = texts.groupBy("id").agg(F.min("runs").alias("runs"))  # one text for a repeated id
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,9 +198,7 @@ def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
             same = [similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), least) for a, b in zip(f["a"], f["b"])]
             yield f.loc[np.array(same, dtype=bool), ["doc", "leader"]]
 
-    both = pairs.join(texts.select(F.col("id").alias("doc"), F.col("runs").alias("a")), "doc")
-    both = both.join(texts.select(F.col("id").alias("leader"), F.col("runs").alias("b")), "leader")
-    return both.select("doc", "leader", "a", "b").mapInPandas(check, "doc long, leader long")
+    return with_both(pairs, texts, "runs").mapInPandas(check, "doc long, leader long")
 
 
 def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
@@ -182,6 +220,7 @@ def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     # Leaders are the texts that share most sketches: the middle of a family of copies is close to all of it.
     order = groups.groupBy("doc").agg(F.struct((-F.sum("count")).alias("met"), F.first("doc").alias("id")).alias("order"))
     groups = groups.drop("count").join(order, "doc").withColumn("component", F.col("doc")).checkpoint()
+    signatures = read.groupBy("content").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")).select("id", "signature")
     tried = groups.select("doc", F.col("doc").alias("leader")).limit(0)
     # Rows that repeat a doc_id with other texts tie those texts together.
     several = copies.groupBy("src").agg(F.min("dst").alias("leader"), F.max("dst").alias("last")).filter("leader < last")
@@ -198,7 +237,8 @@ def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
         pairs = groups.join(lead, ["place", "value"]).filter(apart & near).select("doc", "leader").distinct()
         pairs = pairs.join(tried, ["doc", "leader"], "left_anti").checkpoint()
         if not pairs.isEmpty():
-            links = links.unionByName(verified(pairs, documents, least)).checkpoint()
+            close = likely(pairs, signatures, least).checkpoint()
+            links = links.unionByName(verified(close, documents, least)).checkpoint()
             tried = tried.unionByName(pairs)
             classes = star_components(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst"))).checkpoint()
         done = lead.groupBy("place", "value").agg(F.max("before").alias("last"))

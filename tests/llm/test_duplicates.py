@@ -101,6 +101,19 @@ def test_one_document_of_each_class_stays(spark, copies):
     assert kept.filter("doc_id is null").count() == 2
 
 
+@pytest.mark.parametrize("size", [3, 40, 900])
+def test_signatures_never_rule_out_similar_texts(size):
+    rng = np.random.default_rng(size)
+    for _ in range(300):
+        a, new = rng.integers(0, 1 << 63, (2, size), dtype=np.uint64)
+        a[rng.integers(0, size, size // 10)] = a[0]  # repeated shingles
+        b = np.where(np.arange(size) < size // 9, new, a)
+        far = np.where(np.arange(size) < size // 2, new, a)
+        one, two, three = (np.frombuffer(near_duplicates.signature(x).tobytes(), np.uint8)[None] for x in (a, b, far))
+        assert near_duplicates.estimated_similarity(one, two)[0] >= 0.8 - near_duplicates.MARGIN
+        assert size < 100 or near_duplicates.estimated_similarity(one, three)[0] < 0.6
+
+
 def test_empty_tables(spark):
     assert not near_duplicates.find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect()
     assert not embedding_duplicates.find_close_vectors(spark.createDataFrame([], VECTOR)).collect()
