@@ -19,10 +19,10 @@ the same way.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,19 +125,25 @@ PARTS_PROPERTY = "lakegraph.parts"
 def source_fingerprint(df: DataFrame) -> str:
     """Fingerprint of a source: its files and query plan, or its content when it has no files.
 
-    Lakehouse files are immutable, so for file-backed sources the sorted file
-    list plus the plan's semantic hash identifies the data without scanning
-    it. Sources without files (DataFrames built in memory) fall back to an
-    order-independent content hash: row count and sum of 64-bit row hashes.
+    For file-backed sources the names, sizes and modification times of the files
+    plus the plan's semantic hash identify the data without reading it. Sources
+    without files (DataFrames built in memory) fall back to an order-independent
+    content hash: row count and sum of 64-bit row hashes.
     """
-    files = sorted(df.inputFiles())
+    files = df.inputFiles()
     if files:
-        digest = hashlib.sha1("\n".join(files).encode()).hexdigest()
-        return f"files:{digest}:{df.semanticHash()}"
+        listed = df.sparkSession.read.format("binaryFile").load([unquote(f) for f in files])
+        found = content_hash(listed.select("path", "length", "modificationTime"))
+        return f"files:{found}:{df.semanticHash()}"
+    return f"rows:{content_hash(df)}"
+
+
+def content_hash(df: DataFrame) -> str:
+    """Row count and sum of 64-bit row hashes."""
     row = df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).agg(
         F.count("*").alias("n"), F.sum("h").alias("h")
     ).first()
-    return f"rows:{row['n']}:{row['h']}"
+    return f"{row['n']}:{row['h']}"
 
 
 def _groups(include_columns: bool) -> dict[str, list[str]]:

@@ -1,6 +1,8 @@
 from collections import Counter
 
-from lakegraph.plans.graph import merge_graph, refresh_graph, stored_parts
+import pandas as pd
+
+from lakegraph.plans.graph import merge_graph, refresh_graph, source_fingerprint, stored_parts
 from lakegraph.sinks.keyed_table import KeyedTable, newest_by_key
 from lakegraph.sinks.ntriples import ntriples_lines, write_ntriples
 from lakegraph.sources.tables import Tables
@@ -61,3 +63,12 @@ def test_keyed_table_merge_is_idempotent(spark):
     kt.merge(batch)
     kt.merge(spark.createDataFrame([("a", 0, "old")], "k string, t int, v string"))
     assert sorted(tuple(r) for r in spark.table("kt_test_newest").collect()) == once == [("a", 2, "y"), ("b", 1, "z")]
+
+
+def test_file_replaced_under_its_name_changes_the_fingerprint(spark, tmp_path):
+    path = tmp_path / "some table.parquet"
+    pd.DataFrame({"k": [1, 2]}).to_parquet(path)
+    before = source_fingerprint(spark.read.parquet(str(path)))
+    assert source_fingerprint(spark.read.parquet(str(path))) == before
+    pd.DataFrame({"k": [1, 3]}).to_parquet(path)
+    assert source_fingerprint(spark.read.parquet(str(path))) != before
