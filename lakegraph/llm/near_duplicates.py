@@ -7,11 +7,11 @@ whose signatures show that they share too few shingles, such as texts around one
 long common passage, are ruled out; a banded alignment of the shingles decides on
 the others.
 
-Equal texts are grouped first and take part once. In every group of a shared
-sketch all members are compared with a leader, which then leaves; groups whose
-members are still in different classes go another round with more leaders. The
-classes are thus those of all candidate pairs, though a group of copies is never
-compared pair by pair.
+Equal texts are grouped first and take part once. Two passes find the links. The
+first takes from the texts of a shared sketch only the likeliest pairs that would
+tie them together, so a group of copies costs little more than its size. The second
+takes every likely pair whose texts are still in different classes, so the classes
+are those of all candidate pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegraph.llm.text import Words, byte_slices, mixed
@@ -34,6 +34,8 @@ SAMPLED = 8
 SLICE = 1 << 20
 BINS = 256
 MARGIN = 0.12  # of estimated similarity: at least 4.8 standard deviations of BINS bins
+TILE = 1024  # texts of one side of a comparison
+BLOCK = 1 << 20  # shingles that a task aligns at a time, on average
 BROADCAST_IDS = 4_000_000  # document ids sent to every task: 32 MB at most, else a shuffled join
 
 # A-Z in lower case, other ASCII characters that aren't letters or digits as blanks.
@@ -159,46 +161,139 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(read, "doc_id long, content binary, size long, sketches array<long>, signature binary").filter("size > 0")
 
 
-def of_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows (id, ...) of the documents that any of the pairs (doc, leader) names."""
-    ids = pairs.select(F.col("doc").alias("id")).unionByName(pairs.select(F.col("leader").alias("id"))).distinct()
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+def likely_pairs(rows: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows (i, j) of the same tile that may be similar, and their estimated similarity.
 
+    Rows are sorted by tile. Pairs of one class or of one side are left out; side 0
+    is compared with itself as well.
+    """
+    tile, size, component, side = (rows[c].to_numpy() for c in ("tile", "size", "component", "side"))
+    signatures = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(-1, BINS)
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+    first = np.flatnonzero(tile[1:] == tile[:-1])
+    step = 1
+    while len(first):  # all pairs that are ``step`` rows apart
+        i, j = first, first + step
+        new = (component[i] != component[j]) & ((side[i] != side[j]) | (side[i] == 0))
+        new &= np.minimum(size[i], size[j]) >= least * np.maximum(size[i], size[j])
+        i, j = i[new], j[new]
+        estimate = estimated_similarity(signatures[i], signatures[j])
+        can = estimate >= least - MARGIN
+        found.append((i[can], j[can], estimate[can]))
+        step += 1
+        first = first[first + step < len(tile)]
+        first = first[tile[first] == tile[first + step]]
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def spanning(i: np.ndarray, j: np.ndarray, estimate: np.ndarray) -> np.ndarray:
+    """Positions of the likeliest pairs that tie together all that the pairs tie together."""
+    root: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while (up := root.get(x, x)) != x:
+            root[x] = x = root.get(up, up)
+        return x
+
+    kept = []
+    order = np.argsort(-estimate, kind="stable")
+    for k, a, b in zip(order.tolist(), i[order].tolist(), j[order].tolist()):
+        a, b = find(a), find(b)
+        if a != b:
+            root[a] = b
+            kept.append(k)
+    return np.array(kept, dtype=np.int64)
+
+
+def compare_tiles(tiles: DataFrame, least: float, all_pairs: bool) -> DataFrame:
+    """Candidates (doc, leader, size, tile) among the rows (tile, side, doc, component, size, signature).
+
+    All likely pairs of different classes, or only those that tie each tile together.
+    """
 
-def with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The pairs with the column's value for doc (a) and for leader (b)."""
-    both = pairs.join(rows.select(F.col("id").alias("doc"), F.col(column).alias("a")), "doc")
-    return both.join(rows.select(F.col("id").alias("leader"), F.col(column).alias("b")), "leader").select("doc", "leader", "a", "b")
-
-
-def likely(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
-    """The pairs (doc, leader) whose signatures (id, signature) don't rule out that they are similar."""
-
-    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def whole_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
         for f in frames:
-            a, b = (np.frombuffer(b"".join(f[c]), dtype=np.uint8).reshape(-1, BINS) for c in "ab")
-            yield f.loc[estimated_similarity(a, b) >= least - MARGIN, ["doc", "leader"]]
-
-    return with_both(pairs, of_pairs(pairs, signatures), "signature").mapInPandas(check, "doc long, leader long")
+            f = f if held is None else pd.concat([held, f], ignore_index=True)
+            start = int(np.searchsorted(f["tile"], f["tile"].iloc[-1])) if len(f) else 0
+            held = f.iloc[start:]
+            yield f.iloc[:start]
+        if held is not None:
+            yield held
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in whole_tiles(frames):
+            if len(f) > 1:
+                i, j, estimate = likely_pairs(f, least)
+                if not all_pairs:
+                    kept = spanning(i, j, estimate)
+                    i, j = i[kept], j[kept]
+                doc, size = f["doc"].to_numpy(), f["size"].to_numpy()
+                ends = {"doc": np.maximum(doc[i], doc[j]), "leader": np.minimum(doc[i], doc[j])}
+                yield pd.DataFrame(ends | {"size": np.maximum(size[i], size[j]), "tile": f["tile"].to_numpy()[i]})
+
+    rows = tiles.select("tile", "side", "doc", "component", "size", "signature").repartition("tile").sortWithinPartitions("tile")
+    pairs = rows.mapInPandas(compare, "doc long, leader long, size long, tile long")
+    # A pair met in several tiles stays in one of them, any, so that no tile gets them all.
+    return pairs.groupBy("doc", "leader").agg(F.max("size").alias("size"), F.min_by("tile", F.xxhash64("doc", "leader", "tile")).alias("tile"))
 
 
 def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
-    """The pairs (doc, leader) whose texts are similar."""
+    """The pairs (doc, leader) of the candidates whose texts are similar.
+
+    A text is sent once to each tile that has pairs of it, not once for each pair.
+    Tiles of long texts are cut into smaller ones, small tiles share a task.
+    """
+    cuts = F.ceil(F.col("size") / 4096)
+    pairs = pairs.withColumn("tile", F.xxhash64("tile", cuts, F.pmod("doc", cuts), F.pmod("leader", cuts))).checkpoint()
+    members = pairs.select("tile", "size", F.explode(F.array("doc", "leader")).alias("id")).groupBy("tile", "id").agg(F.max("size").alias("size"))
+    blocks = (members.agg(F.sum("size")).first()[0] or 0) // BLOCK + pairs.count() // 2000 + 1
+    block = F.pmod("tile", F.lit(blocks)).alias("block")
+    ids = members.select("id").distinct()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = [r.tobytes() for part in byte_slices(batch.column("text"), SLICE) for r in shingles(*part)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(runs, pa.binary())], names=["id", "runs"])
 
-    texts = of_pairs(pairs, documents.select(F.col("doc_id").cast("long").alias("id"), "text")).mapInArrow(read, "id long, runs binary")
-    texts = texts.groupBy("id").agg(F.min("runs").alias("runs"))  # one text for a repeated id
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    rows = rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+    texts = rows.mapInArrow(read, "id long, runs binary").groupBy("id").agg(F.min("runs").alias("runs"))  # one text for a repeated id
+    texts = members.select("id", block).distinct().join(texts, "id")
 
-    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            same = [similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), least) for a, b in zip(f["a"], f["b"])]
-            yield f.loc[np.array(same, dtype=bool), ["doc", "leader"]]
+    def check(f: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        runs = {i: np.frombuffer(r, np.uint64) for i, r in zip(t["id"], t["runs"])}
+        same = [similar(runs[a], runs[b], least) for a, b in zip(f["doc"], f["leader"])]
+        return f.loc[np.array(same, dtype=bool), ["doc", "leader"]]
+
+    return pairs.select("doc", "leader", block).groupBy("block").cogroup(texts.groupBy("block")).applyInPandas(check, "doc long, leader long")
+
+
+def tie_tiles(groups: DataFrame) -> DataFrame:
+    """Tiles of the first pass: each group (place, value) cut into parts at random, anew for each place."""
+    part = F.pmod(F.xxhash64("doc", "place"), F.ceil(F.col("count") / TILE))
+    return groups.select("doc", "size", "signature", F.col("doc").alias("component"), F.xxhash64("place", "value", part).alias("tile"), F.lit(0).alias("side"))
 
-    return with_both(pairs, texts, "runs").mapInPandas(check, "doc long, leader long")
+
+def mixed_tiles(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Tiles of the second pass: in them all texts of a group meet those of other classes.
+
+    The parts of a group's largest class, numbered last, meet only the other parts.
+    """
+    rows = groups.join(classes.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    sizes = rows.groupBy("place", "value", "component").count()
+    most = F.max(F.struct("count", "component"))
+    mixed_groups = sizes.groupBy("place", "value").agg(most.alias("main"), (F.sum("count") - most["count"]).alias("others")).filter("others > 0")
+    rows = rows.join(mixed_groups, ["place", "value"])
+    one, main = F.col("count") <= TILE, F.col("component") == F.col("main.component")
+    others, mains = F.ceil(F.col("others") / TILE), F.ceil(F.col("main.count") / TILE)
+    spot = F.xxhash64("doc")
+    rows = rows.withColumn("part", F.when(one, 0).when(main, others + F.pmod(spot, mains)).otherwise(F.pmod(spot, others)))
+    last = F.when(one, 0).when(main, others - 1).otherwise(others + mains - 1)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    low, high = F.least("part", "other"), F.greatest("part", "other")
+    side = F.when(low == high, 0).when(F.col("part") == low, 1).otherwise(2)
+    return rows.select("doc", "size", "signature", "component", F.xxhash64("place", "value", low, high).alias("tile"), side.alias("side"))
 
 
 def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
@@ -212,41 +307,19 @@ def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """
     checkpoint_dir(documents.sparkSession)
     read = sketch_documents(documents).checkpoint()
-    texts = read.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("size").alias("size"), F.first("sketches").alias("sketches"))
+    texts = read.groupBy("content").agg(F.min(F.struct("doc_id", "size", "sketches", "signature")).alias("t")).select("content", F.col("t.doc_id").alias("doc"), "t.*")
     copies = read.join(texts.select("content", "doc"), "content").select(F.col("doc_id").alias("src"), F.col("doc").alias("dst"))
-    groups = texts.select("doc", "size", F.posexplode("sketches").alias("place", "value"))
+    groups = texts.select("doc", "size", "signature", F.posexplode("sketches").alias("place", "value"))
     shared = groups.groupBy("place", "value").count().filter("count > 1")
     groups = groups.join(shared, ["place", "value"]).checkpoint()
-    # Leaders are the texts that share most sketches: the middle of a family of copies is close to all of it.
-    order = groups.groupBy("doc").agg(F.struct((-F.sum("count")).alias("met"), F.first("doc").alias("id")).alias("order"))
-    groups = groups.drop("count").join(order, "doc").withColumn("component", F.col("doc")).checkpoint()
-    signatures = read.groupBy("content").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")).select("id", "signature")
-    tried = groups.select("doc", F.col("doc").alias("leader")).limit(0)
     # Rows that repeat a doc_id with other texts tie those texts together.
     several = copies.groupBy("src").agg(F.min("dst").alias("leader"), F.max("dst").alias("last")).filter("leader < last")
-    links = copies.join(several, "src").select(F.col("dst").alias("doc"), "leader").distinct().checkpoint()
-    classes = star_components(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst")))
-    leaders = 1
-    while not groups.isEmpty():
-        first = F.row_number().over(Window.partitionBy("place", "value").orderBy("order"))
-        lead = groups.withColumn("rank", first).filter(F.col("rank") <= leaders).select(
-            "place", "value", F.col("doc").alias("leader"), F.col("size").alias("leader_size"), F.col("order").alias("before"), F.col("component").alias("own")
-        )
-        apart = (F.col("order") > F.col("before")) & (F.col("component") != F.col("own"))
-        near = F.least("size", "leader_size") >= least * F.greatest("size", "leader_size")
-        pairs = groups.join(lead, ["place", "value"]).filter(apart & near).select("doc", "leader").distinct()
-        pairs = pairs.join(tried, ["doc", "leader"], "left_anti").checkpoint()
-        if not pairs.isEmpty():
-            close = likely(pairs, signatures, least).checkpoint()
-            links = links.unionByName(verified(close, documents, least)).checkpoint()
-            tried = tried.unionByName(pairs)
-            classes = star_components(links.select(F.col("doc").alias("src"), F.col("leader").alias("dst"))).checkpoint()
-        done = lead.groupBy("place", "value").agg(F.max("before").alias("last"))
-        rest = groups.drop("component").join(done, ["place", "value"]).filter(F.col("order") > F.col("last")).drop("last")
-        rest = rest.join(classes.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        mixed_groups = rest.groupBy("place", "value").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
-        groups = rest.join(mixed_groups.drop("a", "b"), ["place", "value"]).checkpoint()
-        leaders *= 8
+    links = copies.join(several, "src").select(F.col("dst").alias("src"), F.col("leader").alias("dst")).distinct()
+    tied = verified(compare_tiles(tie_tiles(groups), least, all_pairs=False), documents, least)
+    links = links.unionByName(tied.toDF("src", "dst")).checkpoint()
+    classes = star_components(links).checkpoint()
+    rest = verified(compare_tiles(mixed_tiles(groups, classes), least, all_pairs=True), documents, least)
+    classes = star_components(links.unionByName(rest.toDF("src", "dst")).checkpoint()).checkpoint()
     # The text of a row names its class; what a doc_id repeats lies in one class.
     own = copies.join(classes.withColumnRenamed("node", "dst"), "dst", "left").select(F.col("src").alias("node"), F.coalesce("component", "dst").alias("component"))
     rows = documents.select("doc_id", F.col("doc_id").cast("long").alias("node")).join(own.distinct(), "node", "left")
