@@ -32,8 +32,7 @@ SHINGLE = 5
 SKETCHES = 40
 SAMPLED = 8
 SLICE = 1 << 20
-BINS = 256
-MARGIN = 0.12  # of estimated similarity: at least 4.8 standard deviations of BINS bins
+BINS = 512
 TILE = 1024  # texts of one side of a comparison
 BLOCK = 1 << 20  # shingles that a task aligns at a time, on average
 BROADCAST_IDS = 4_000_000  # document ids sent to every task: 32 MB at most, else a shuffled join
@@ -93,7 +92,7 @@ def sketch(runs: np.ndarray) -> np.ndarray:
 def signature(runs: np.ndarray) -> np.ndarray:
     """One byte of the least shingle in each of BINS equal ranges of hashes, 0 where there is none."""
     known = np.sort(labelled(runs))
-    edges = np.searchsorted(known, np.arange(BINS, dtype=np.uint64) << np.uint64(56))
+    edges = np.searchsorted(known, np.arange(BINS, dtype=np.uint64) * np.uint64((1 << 64) // BINS))
     found = np.append(edges[1:], len(known)) > edges
     out = np.zeros(BINS, dtype=np.uint8)
     out[found] = known[edges[found]] % np.uint64(255) + np.uint64(1)
@@ -105,6 +104,18 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b) & (a > 0)).sum(axis=1) / np.maximum(1, ((a > 0) | (b > 0)).sum(axis=1))
 
 
+def lowest_estimate(total: np.ndarray, least: float) -> np.ndarray:
+    """Estimated similarity that texts of ``total`` shingles together, similar at ``least``, stay above.
+
+    Bins sample the distinct shingles without replacement, all but completely in
+    short texts. Allows for four standard deviations and two shingles hidden by
+    others in their bins.
+    """
+    distinct = total / (1 + least)
+    seen = BINS * -np.expm1(-distinct / BINS)
+    return least - 4 * np.sqrt(least * (1 - least) / seen * (1 - seen / distinct)) - 2 / distinct
+
+
 def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     """Whether shingles shared in order are at least ``least`` of all shingles of both texts.
 
@@ -178,7 +189,7 @@ def likely_pairs(rows: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarr
         new &= np.minimum(size[i], size[j]) >= least * np.maximum(size[i], size[j])
         i, j = i[new], j[new]
         estimate = estimated_similarity(signatures[i], signatures[j])
-        can = estimate >= least - MARGIN
+        can = estimate >= lowest_estimate(size[i] + size[j], least)
         found.append((i[can], j[can], estimate[can]))
         step += 1
         first = first[first + step < len(tile)]
@@ -246,7 +257,7 @@ def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """
     cuts = F.ceil(F.col("size") / 4096)
     pairs = pairs.withColumn("tile", F.xxhash64("tile", cuts, F.pmod("doc", cuts), F.pmod("leader", cuts))).checkpoint()
-    members = pairs.select("tile", "size", F.explode(F.array("doc", "leader")).alias("id")).groupBy("tile", "id").agg(F.max("size").alias("size"))
+    members = pairs.select("tile", "size", F.explode(F.array("doc", "leader")).alias("id")).groupBy("tile", "id").agg(F.max("size").alias("size")).checkpoint()
     blocks = (members.agg(F.sum("size")).first()[0] or 0) // BLOCK + pairs.count() // 2000 + 1
     block = F.pmod("tile", F.lit(blocks)).alias("block")
     ids = members.select("id").distinct()
@@ -309,9 +320,9 @@ def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     read = sketch_documents(documents).checkpoint()
     texts = read.groupBy("content").agg(F.min(F.struct("doc_id", "size", "sketches", "signature")).alias("t")).select("content", F.col("t.doc_id").alias("doc"), "t.*")
     copies = read.join(texts.select("content", "doc"), "content").select(F.col("doc_id").alias("src"), F.col("doc").alias("dst"))
-    groups = texts.select("doc", "size", "signature", F.posexplode("sketches").alias("place", "value"))
+    groups = texts.select("doc", F.posexplode("sketches").alias("place", "value"))
     shared = groups.groupBy("place", "value").count().filter("count > 1")
-    groups = groups.join(shared, ["place", "value"]).checkpoint()
+    groups = groups.join(shared, ["place", "value"]).join(texts.select("doc", "size", "signature"), "doc").checkpoint()
     # Rows that repeat a doc_id with other texts tie those texts together.
     several = copies.groupBy("src").agg(F.min("dst").alias("leader"), F.max("dst").alias("last")).filter("leader < last")
     links = copies.join(several, "src").select(F.col("dst").alias("src"), F.col("leader").alias("dst")).distinct()

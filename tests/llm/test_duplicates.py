@@ -110,7 +110,7 @@ def test_signatures_never_rule_out_similar_texts(size):
         b = np.where(np.arange(size) < size // 9, new, a)
         far = np.where(np.arange(size) < size // 2, new, a)
         one, two, three = (np.frombuffer(near_duplicates.signature(x).tobytes(), np.uint8)[None] for x in (a, b, far))
-        assert near_duplicates.estimated_similarity(one, two)[0] >= 0.8 - near_duplicates.MARGIN
+        assert near_duplicates.estimated_similarity(one, two)[0] >= near_duplicates.lowest_estimate(2 * size, 0.8)
         assert size < 100 or near_duplicates.estimated_similarity(one, three)[0] < 0.6
 
 
