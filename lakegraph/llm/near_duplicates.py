@@ -7,6 +7,10 @@ whose signatures show that they share too few shingles, such as texts around one
 long common passage, are ruled out; a banded alignment of the shingles decides on
 the others.
 
+Samples tell little about short texts: one word more or less changes most of them.
+Short texts are candidates when they share one of their rarest shingles instead, so
+many of them that no similar pair is missed.
+
 Equal texts are grouped first and take part once. Two passes find the links. The
 first takes from the texts of a shared sketch only the likeliest pairs that would
 tie them together, so a group of copies costs little more than its size. The second
@@ -31,6 +35,7 @@ from lakegraph.session import checkpoint_dir
 SHINGLE = 5
 SKETCHES = 40
 SAMPLED = 8
+SHORT = 50  # shingles of texts that meet on their rarest ones
 SLICE = 1 << 20
 BINS = 512
 TILE = 1024  # texts of one side of a comparison
@@ -116,6 +121,11 @@ def lowest_estimate(total: np.ndarray, least: float) -> np.ndarray:
     return least - 4 * np.sqrt(least * (1 - least) / seen * (1 - seen / distinct)) - 2 / distinct
 
 
+def most_shared(a: np.ndarray, b: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Shingles that two texts of ``total`` shingles together share at most: those seen, and all hidden by others in their bins."""
+    return ((a == b) & (a > 0)).sum(axis=1) + total - (a > 0).sum(axis=1) - (b > 0).sum(axis=1)
+
+
 def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     """Whether shingles shared in order are at least ``least`` of all shingles of both texts.
 
@@ -153,23 +163,42 @@ def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     return common + len(a) - row.bit_count() >= needed
 
 
-def sketch_documents(documents: DataFrame) -> DataFrame:
-    """(doc_id, content, size, sketches, signature) of every text with words; equal word sequences have equal content."""
+def sketch_documents(documents: DataFrame, least: float) -> DataFrame:
+    """(doc_id, content, size, sketches, signature, shingles) of every text with words; equal word sequences have equal content.
+
+    Texts of up to SHORT shingles keep them. Those that can only be similar to such
+    texts have no sketches.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content, sizes, values, signatures = [], [], [], []
+            content, sizes, values, signatures, known = [], [], [], [], []
             for part in byte_slices(batch.column("text"), SLICE):
                 for runs in shingles(*part):
                     sizes.append(len(runs))
                     content.append(np.append(mixed(runs + np.arange(len(runs), dtype=np.uint64) * PLACES[1]).sum(keepdims=True), np.bitwise_xor.reduce(mixed(runs ^ PLACES[2]))).tobytes())
-                    values.append(sketch(runs).view(np.int64) if len(runs) else np.zeros(0, dtype=np.int64))
+                    values.append(sketch(runs).view(np.int64) if len(runs) > least * SHORT else np.zeros(0, dtype=np.int64))
+                    known.append(labelled(runs).view(np.int64) if 0 < len(runs) <= SHORT else np.zeros(0, dtype=np.int64))
                     signatures.append(signature(runs).tobytes())
-            columns = [batch.column("doc_id"), pa.array(content, pa.binary()), pa.array(sizes, pa.int64()), pa.array(values, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "size", "sketches", "signature"])
+            columns = [batch.column("doc_id"), pa.array(content, pa.binary()), pa.array(sizes, pa.int64()), pa.array(values, pa.list_(pa.int64())), pa.array(signatures, pa.binary()), pa.array(known, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "content", "size", "sketches", "signature", "shingles"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    return rows.mapInArrow(read, "doc_id long, content binary, size long, sketches array<long>, signature binary").filter("size > 0")
+    return rows.mapInArrow(read, "doc_id long, content binary, size long, sketches array<long>, signature binary, shingles array<long>").filter("size > 0")
+
+
+def rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """(doc, place, value): the rarest shingles of every short text, of which similar ones share at least one.
+
+    A text shares at least ``least`` of its shingles with a similar one. So both have
+    the rarest shared one among their rarest, as many as may differ and one more.
+    Shingles of a single text come first in that order and are left out.
+    """
+    each = texts.select("doc", "size", F.explode("shingles").alias("value"))
+    counts = each.groupBy("value").count().filter("count > 1")
+    known = each.join(counts, "value").groupBy("doc", "size").agg(F.array_sort(F.collect_list(F.struct("count", "value"))).alias("known"))
+    left = F.size("known") - F.ceil(F.col("size") * least - 1e-9).cast("int") + 1
+    return known.filter(left > 0).select("doc", F.lit(SKETCHES).alias("place"), F.explode(F.slice("known.value", F.lit(1), left)).alias("value"))
 
 
 def likely_pairs(rows: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,6 +219,8 @@ def likely_pairs(rows: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarr
         i, j = i[new], j[new]
         estimate = estimated_similarity(signatures[i], signatures[j])
         can = estimate >= lowest_estimate(size[i] + size[j], least)
+        short = np.flatnonzero(~can & (np.minimum(size[i], size[j]) <= SHORT))
+        can[short] = most_shared(signatures[i[short]], signatures[j[short]], size[i[short]] + size[j[short]]) >= least * (size[i[short]] + size[j[short]]) / (1 + least) - 1e-9
         found.append((i[can], j[can], estimate[can]))
         step += 1
         first = first[first + step < len(tile)]
@@ -317,10 +348,10 @@ def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     kept). Rows that repeat a doc_id are one document.
     """
     checkpoint_dir(documents.sparkSession)
-    read = sketch_documents(documents).checkpoint()
-    texts = read.groupBy("content").agg(F.min(F.struct("doc_id", "size", "sketches", "signature")).alias("t")).select("content", F.col("t.doc_id").alias("doc"), "t.*")
+    read = sketch_documents(documents, least).checkpoint()
+    texts = read.groupBy("content").agg(F.min(F.struct("doc_id", "size", "sketches", "signature", "shingles")).alias("t")).select("content", F.col("t.doc_id").alias("doc"), "t.*")
     copies = read.join(texts.select("content", "doc"), "content").select(F.col("doc_id").alias("src"), F.col("doc").alias("dst"))
-    groups = texts.select("doc", F.posexplode("sketches").alias("place", "value"))
+    groups = texts.select("doc", F.posexplode("sketches").alias("place", "value")).unionByName(rarest_shingles(texts, least))
     shared = groups.groupBy("place", "value").count().filter("count > 1")
     groups = groups.join(shared, ["place", "value"]).join(texts.select("doc", "size", "signature"), "doc").checkpoint()
     # Rows that repeat a doc_id with other texts tie those texts together.

@@ -76,9 +76,8 @@ def copies():
     return list(enumerate(rows))
 
 
-def test_near_duplicates_equal_all_pairs(spark, copies):
-    found = {r.doc_id: r for r in near_duplicates.find_near_duplicates(spark.createDataFrame(copies, "doc_id long, text string")).collect()}
-    lower = [(i, runs((t or "").lower())) for i, t in copies]
+def similar_classes(rows):
+    lower = [(i, runs((t or "").lower())) for i, t in rows]
     pairs = []
     for i, a in lower:
         for j, b in lower:
@@ -86,11 +85,30 @@ def test_near_duplicates_equal_all_pairs(spark, copies):
                 shared = sum(m.size for m in difflib.SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks())
                 if shared >= 0.8 * (len(a) + len(b) - shared):
                     pairs.append((i, j))
-    want = classes(pairs, [i for i, _ in copies])
+    return classes(pairs, [i for i, _ in rows])
+
+
+def test_near_duplicates_equal_all_pairs(spark, copies):
+    found = {r.doc_id: r for r in near_duplicates.find_near_duplicates(spark.createDataFrame(copies, "doc_id long, text string")).collect()}
+    want = similar_classes(copies)
     assert {i: r.component_id for i, r in found.items()} == want
     assert all(r.kept == (i == want[i]) for i, r in found.items())
 
 
+def test_short_near_duplicates_equal_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for size in [*range(5, 21), 30, 44, 48, 54, 58, 64]:
+        for edit in (lambda w: w[:-1], lambda w: w[1:], lambda w: [*w, "more"], lambda w: [*w[:-1], "other"], lambda w: ["again", *w[:-2]]):
+            words = ["the", "same", "five", "first", "words"][: size // 4] + [f"w{k}" for k in rng.integers(0, 100_000, size - min(5, size // 4))]
+            rows += [" ".join(words), " ".join(edit(words))]
+    rows = list(enumerate(rows))
+    want = similar_classes(rows)
+    assert sum(i != c for i, c in want.items()) > 60
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
 def test_one_document_of_each_class_stays(spark, copies):
     rows = spark.createDataFrame([*copies, copies[0], (None, "no id"), (None, "no id")], "doc_id long, text string").withColumn("size", F.lit(1))
     kept = near_duplicates.drop_near_duplicates(rows)
