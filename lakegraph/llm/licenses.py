@@ -1,7 +1,9 @@
 """License notices in texts: fixed phrases, and text blocks that contain a known notice.
 
-Blocks (lines) are joined exactly with license templates by token sets: a block
-matches when it holds at least ``threshold`` of a template's distinct tokens.
+Blocks are joined exactly with license templates by token sets: a block matches
+when it holds at least ``threshold`` of a template's distinct tokens. Every line is
+a block. So is every stretch of words of a template's length, wherever its lines
+break, because notices are mostly wrapped.
 Tokens are ordered by their frequency in the whole corpus. A block that matches
 must hold one of the template's rarest few tokens, so only blocks with such a
 token enter the join; the block's length and the position of its first shared
@@ -47,7 +49,7 @@ def phrase_pattern() -> str:
 
 
 def ordered_templates(documents: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """Each template with its distinct tokens, rarest in the corpus first, and the overlap it asks for."""
+    """Each template with its length in words, its distinct tokens, rarest in the corpus first, and the overlap it asks for."""
     spark = documents.sparkSession
     listed = sorted({t for r in templates.select(words(F.col("text")).alias("w")).toLocalIterator() for t in r["w"]})
     seen = F.array_intersect(words(F.col("text")), F.array(*map(F.lit, listed)))
@@ -56,24 +58,31 @@ def ordered_templates(documents: DataFrame, templates: DataFrame, threshold: flo
     for r in templates.select("label", words(F.col("text")).alias("w")).toLocalIterator():
         tokens = sorted(set(r["w"]), key=lambda t: (counts.get(t, 0), t))
         if tokens:
-            rows.append(Row(label=r["label"], tokens=tokens, needed=math.ceil(threshold * len(tokens) - 1e-9)))
-    return spark.createDataFrame(rows, "label string, tokens array<string>, needed int")
+            rows.append(Row(label=r["label"], length=len(r["w"]), tokens=tokens, needed=math.ceil(threshold * len(tokens) - 1e-9)))
+    return spark.createDataFrame(rows, "label string, length int, tokens array<string>, needed int")
 
 
 def match_templates(documents: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """Labels and best containment of every text with a matching block: (doc_id, text_key, found, containment)."""
     known = ordered_templates(documents, templates, threshold)
     prefix = F.slice("tokens", 1, F.size("tokens") - F.col("needed") + 1)
-    index = known.select("label", "tokens", "needed", F.posexplode(prefix).alias("position", "token"))
+    index = known.select("label", "length", "tokens", "needed", F.posexplode(prefix).alias("position", "token"))
     rare = sorted({r["token"] for r in index.select("token").toLocalIterator()})
-    lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.split("text", "[\r\n]+")).alias("line"))
-    # One cheap search for the rare tokens as plain strings; whole tokens are compared below.
-    lines = lines.filter(F.translate("line", UPPER, LOWER).rlike("|".join(rare))) if rare else lines.limit(0)
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    # One search for the rare tokens as whole words; only texts and lines with one are cut into words.
+    has_rare = lambda c: F.translate(c, UPPER, LOWER).rlike(f"(?:^|{BREAK})(?:{'|'.join(rare)})(?:{BREAK}|$)")
+    texts = texts.filter(has_rare("text")) if rare else texts.limit(0)
+    lines = texts.select("doc_id", "text_key", F.explode(F.split("text", "[\r\n]+")).alias("line")).filter(has_rare("line"))
     blocks = lines.select("doc_id", "text_key", F.array_distinct(words(F.col("line"))).alias("block"))
     keyed = blocks.withColumn("token", F.explode(F.array_intersect("block", F.array(*map(F.lit, rare)))))
-    near = keyed.join(F.broadcast(index), "token").filter(
-        (F.size("block") >= F.col("needed")) & (F.size("tokens") - F.col("position") >= F.col("needed"))
-    )
+    keyed = keyed.join(F.broadcast(index), "token")
+    # The words around a rare token, as many on each side as the template has.
+    wrapped = texts.filter(F.col("text").rlike("[\r\n]")).select("doc_id", "text_key", words(F.col("text")).alias("words"))
+    wrapped = wrapped.select("*", F.posexplode("words").alias("at", "token")).join(F.broadcast(index), "token")
+    first = F.greatest(F.lit(1), F.col("at") + 1 - F.col("length"))
+    around = F.array_distinct(F.slice("words", first, F.col("at") + 2 + F.col("length") - first))
+    keyed = keyed.unionByName(wrapped.withColumn("block", around).drop("words", "at"))
+    near = keyed.filter((F.size("block") >= F.col("needed")) & (F.size("tokens") - F.col("position") >= F.col("needed")))
     shared = F.size(F.array_intersect("block", "tokens"))
     matched = near.withColumn("shared", shared).filter(F.col("shared") >= F.col("needed"))
     return matched.groupBy("doc_id", "text_key").agg(
@@ -87,7 +96,7 @@ def find_licenses(documents: DataFrame, templates: DataFrame | None = None, thre
     Returns (doc_id, n_words, n_base, first_word, last_word, base_labels, labels,
     score). ``n_base`` counts the places where a phrase stands, ``first_word`` and
     ``last_word`` are the smallest and largest word at which one begins, and
-    ``base_labels`` their labels; ``labels`` adds those of templates that a line
+    ``base_labels`` their labels; ``labels`` adds those of templates that a block
     contains. The score is 1 with a phrase, else the best containment found, else
     0. Null or empty texts have no words. ``templates`` has (label, text), one
     short notice a row, and is held by every task: at most 10,000 rows.
