@@ -1,16 +1,16 @@
-"""Near-duplicate embeddings: every pair found has a cosine of at least a threshold.
+"""Near-duplicate embeddings: every pair whose cosine reaches a threshold.
 
 Vectors are turned to the principal axes of a sample, so that leading dimensions
-carry most of a product. Random planes deal them to buckets, several times, so
-that close vectors meet in at least one bucket with high probability; buckets
-are compared in tiles. A tile adds up the leading dimensions of all its pairs
-first and drops each pair as soon as what is left, at most the product of the two
-remaining norms, can't lift it to the threshold.
+carry most of a product, and packed into blocks by their first coordinate. Two
+blocks are compared unless the ranges of their leading coordinates lie further
+apart than close vectors can. A comparison adds up the leading dimensions of all its
+pairs first and drops each pair as soon as what is left, at most the product of the
+two remaining norms, can't lift it to the threshold. No bound ever drops a close
+pair; where vectors spread evenly in all directions, every two blocks meet.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakegraph.operators.graph_algorithms import star_components
 from lakegraph.session import checkpoint_dir
 
-BUCKET = 256  # vectors that a bucket holds on average
+BLOCK = 4 << 20  # bytes of the vectors of a block, about
 TILE = 1024  # vectors of one side of a comparison
 STEP = 16  # dimensions added at a time
 
@@ -54,23 +54,48 @@ def close_pairs(x: np.ndarray, y: np.ndarray, least: float) -> tuple[np.ndarray,
     return i[reached], j[reached]
 
 
-def plan_buckets(rows: int, least: float, recall: float) -> tuple[int, int]:
-    """Planes of a table and number of tables, so that a pair at the threshold is met with chance ``recall``."""
-    planes = max(0, round(math.log2(max(1, rows / BUCKET))))
-    meet = (1 - math.acos(least) / math.pi) ** planes
-    return planes, 1 if planes == 0 else math.ceil(math.log(1 - recall) / math.log(1 - meet))
-
-
-def find_close_vectors(embeddings: DataFrame, least: float = 0.95, recall: float = 0.98, sample: int = 20_000) -> DataFrame:
+def tile_links(one: pd.DataFrame, x: np.ndarray, other: pd.DataFrame | None, y: np.ndarray, least: float) -> pd.DataFrame:
+    """Links of the vectors (id, copies) of two tiles with each other, or of one tile: (id, links, root)."""
+    i, j = close_pairs(x, y, least)
+    if other is None:
+        i, j = i[i < j], j[i < j]
+    else:
+        j = j + len(one)
+        one = pd.concat([one, other], ignore_index=True)
+    ids, copies = one["id"].to_numpy(), one["copies"].to_numpy()
+    links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+    root = np.arange(len(ids))
+    while True:  # smallest reachable row
+        low = root.copy()
+        np.minimum.at(low, i, root[j])
+        np.minimum.at(low, j, root[i])
+        low = low[low]
+        if (low == root).all():
+            break
+        root = low
+    found = links > 0
+    return pd.DataFrame({"id": ids[found], "links": links[found].astype(np.int64), "root": ids[root[found]]})
+
+
+def near_blocks(blocks: DataFrame, least: float) -> DataFrame:
+    """Pairs (size, a, b) of blocks, each with itself too, whose ranges of coordinates allow a close pair."""
+    boxes = blocks.select("size", "block", "low", "high")
+    one, other = boxes.toDF("size", "a", "low_a", "high_a"), boxes.toDF("size", "b", "low_b", "high_b")
+    apart = lambda low, high: F.zip_with(low, high, lambda p, q: F.greatest(p - q, F.lit(0.0)))
+    gaps = F.concat(apart("low_a", "high_b"), apart("low_b", "high_a"))
+    distance = F.aggregate(gaps, F.lit(0.0), lambda total, g: total + g * g)
+    return one.join(other, "size").filter((F.col("a") <= F.col("b")) & (distance <= 2 - 2 * least + 1e-7)).select("size", "a", "b")
+
+
+def find_close_vectors(embeddings: DataFrame, least: float = 0.95, sample: int = 20_000) -> DataFrame:
     """Links between vectors by cosine: (vec_id, n_links, component_id, kept).
 
-    ``n_links`` counts the other rows found at ``least`` or above,
+    ``n_links`` counts the other rows at ``least`` or above,
     ``component_id`` is the smallest vec_id reachable by links and ``kept`` marks
     that row. Vectors that are null, empty, zero or hold null or non-finite
     components link with nothing, nor do vectors of different lengths. Equal
-    vectors are compared once and count as often as they occur. A pair exactly at
-    the threshold is found with chance ``recall``, closer ones more often. The
-    axes come from at most ``sample`` vectors and affect speed alone.
+    vectors are compared once and count as often as they occur. The axes and the
+    limits of the blocks come from at most ``sample`` vectors and affect speed alone.
     """
     spark = embeddings.sparkSession
     checkpoint_dir(spark)
@@ -79,58 +104,51 @@ def find_close_vectors(embeddings: DataFrame, least: float = 0.95, recall: float
     usable = F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite & F.exists(value, lambda v: v != 0)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").filter(F.coalesce(usable, F.lit(False)))
     vectors = rows.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    planes, tables = plan_buckets(vectors.count(), least, recall)
-    axes = {}
+    axes, limits = {}, {}
     fit = vectors.select("embedding", F.size("embedding").alias("size")).limit(sample).toPandas()
+    rows_per_sampled = vectors.count() / max(1, len(fit))
     for size, group in fit.groupby("size"):
-        axes[int(size)] = principal_axes(unit_rows(group["embedding"]))
-    shared = spark.sparkContext.broadcast(axes)
-
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        x = unit_rows(group["embedding"])
+        axes[int(size)] = principal_axes(x)
+        blocks = int(np.ceil(len(x) * rows_per_sampled * size * 8 / BLOCK))
+        limits[int(size)] = np.quantile(x @ axes[int(size)][:, 0], np.arange(1, blocks) / blocks)
+    shared = spark.sparkContext.broadcast((axes, limits))
+
+    def turn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        axes, limits = shared.value
         for f in frames:
             for size, group in f.groupby(f["embedding"].str.len()):
                 x = unit_rows(group["embedding"])
-                x = x @ shared.value[size] if size in shared.value else x
-                draw = np.random.default_rng(17).normal(size=(size, planes * tables))
-                bits = (x @ draw > 0).reshape(len(x), tables, planes)
-                codes = bits @ (1 << np.arange(planes, dtype=np.int64)) if planes else np.zeros((len(x), tables), dtype=np.int64)
+                x = x @ axes[size] if size in axes else x
+                block = np.searchsorted(limits[size], x[:, 0]) if size in limits else 0
                 out = pd.DataFrame({"id": group["id"].to_numpy(), "copies": group["copies"].to_numpy(), "size": size})
-                yield out.assign(codes=list(codes), x=[r.tobytes() for r in x])
+                yield out.assign(block=block, x=[r.tobytes() for r in x])
 
-    dealt = vectors.mapInPandas(deal, "id long, copies long, size int, codes array<long>, x binary")
-    placed = dealt.select("*", F.posexplode("codes").alias("table", "code"))
-    # A crowded bucket is cut into parts, and every two parts meet in a tile of their own.
-    counts = placed.groupBy("size", "table", "code").count().withColumn("parts", F.ceil(F.col("count") / TILE)).drop("count")
-    placed = placed.join(counts, ["size", "table", "code"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    tiles = placed.withColumn("other", other).withColumn("a", F.least("part", "other")).withColumn("b", F.greatest("part", "other"))
+    def pack(f: pd.DataFrame) -> pd.DataFrame:
+        x = np.frombuffer(b"".join(f["x"]), dtype=np.float64).reshape(len(f), -1)
+        row = {"size": f["size"].iloc[0], "block": f["block"].iloc[0], "low": x[:, :STEP].min(axis=0), "high": x[:, :STEP].max(axis=0)}
+        return pd.DataFrame([row | {"ids": f["id"].to_numpy().tobytes(), "copies": f["copies"].to_numpy().tobytes(), "x": x.tobytes()}])
+
+    turned = vectors.mapInPandas(turn, "id long, copies long, size int, block long, x binary")
+    packed = "size int, block long, low array<double>, high array<double>, ids binary, copies binary, x binary"
+    blocks = turned.groupBy("size", "block").applyInPandas(pack, packed).checkpoint()
+    members = near_blocks(blocks, least).withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+    tiles = members.join(blocks.select("size", "block", "ids", "copies", "x"), ["size", "block"])
 
     def compare(f: pd.DataFrame) -> pd.DataFrame:
-        x = np.frombuffer(b"".join(f["x"]), dtype=np.float64).reshape(len(f), -1)
-        codes, table = np.array(f["codes"].tolist()), int(f["table"].iloc[0])
-        ids, copies = f["id"].to_numpy(), f["copies"].to_numpy()
-        first = np.flatnonzero(f["part"] == f["a"])
-        second = first if f["a"].iloc[0] == f["b"].iloc[0] else np.flatnonzero(f["part"] == f["b"])
-        i, j = close_pairs(x[first], x[second], least)
-        i, j = first[i], second[j]
-        new = i < j if first is second else np.ones(len(i), dtype=bool)
-        # A pair counts in the first table in which it meets.
-        new &= ~(codes[i, :table] == codes[j, :table]).any(axis=1)
-        i, j = i[new], j[new]
-        links = np.bincount(i, copies[j], len(f)) + np.bincount(j, copies[i], len(f))
-        root = np.arange(len(f))
-        while True:  # smallest reachable row of the tile
-            low = root.copy()
-            np.minimum.at(low, i, root[j])
-            np.minimum.at(low, j, root[i])
-            low = low[low]
-            if (low == root).all():
-                break
-            root = low
-        found = links > 0
-        return pd.DataFrame({"id": ids[found], "links": links[found].astype(np.int64), "root": ids[root[found]]})
-
-    found = tiles.groupBy("size", "table", "code", "a", "b").applyInPandas(compare, "id long, links long, root long").checkpoint()
+        sides = []
+        for r in f.itertuples():
+            known = pd.DataFrame({"id": np.frombuffer(r.ids, np.int64), "copies": np.frombuffer(r.copies, np.int64)})
+            sides.append((known, np.frombuffer(r.x, np.float64).reshape(len(known), -1)))
+        (one, x), (other, y), alone = sides[0], sides[-1], len(sides) == 1
+        found = []
+        for a in range(0, len(one), TILE):
+            for b in range(a if alone else 0, len(other), TILE):
+                right = None if alone and a == b else other[b : b + TILE]
+                found.append(tile_links(one[a : a + TILE], x[a : a + TILE], right, y[b : b + TILE], least))
+        return pd.concat(found)
+
+    found = tiles.groupBy("size", "a", "b").applyInPandas(compare, "id long, links long, root long").checkpoint()
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = star_components(found.select(F.col("id").alias("src"), F.col("root").alias("dst")))
     known = vectors.join(links, "id", "left").join(classes.withColumnRenamed("node", "id"), "id", "left")

@@ -26,22 +26,23 @@ def classes(pairs, ids):
     return {i: find(i) for i in ids}
 
 
-def test_close_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [embedding_duplicates.BLOCK, 20_000])
+def test_close_vectors_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK", block)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(60, 24))
-    x = np.concatenate([centres, centres[rng.integers(0, 60, 500)] + rng.normal(scale=0.22, size=(500, 24)), centres[:5] * 3, centres[:5]])
+    x = np.concatenate([centres, centres[rng.integers(0, 60, 2500)] + rng.normal(scale=0.22, size=(2500, 24)), centres[:5] * 3, centres[:5]])
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     close = unit @ unit.T >= 0.95
     np.fill_diagonal(close, False)
     odd = [None, [], [0.0] * 24, [1.0, None], [float("nan")] * 24, [float("inf")] + [1.0] * 23]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1000 + k, v) for k, v in enumerate(odd)] + [(None, [1.0] * 24)]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(10_000 + k, v) for k, v in enumerate(odd)] + [(None, [1.0] * 24)]
     found = {r.vec_id: r for r in embedding_duplicates.find_close_vectors(spark.createDataFrame(rows, VECTOR)).collect()}
     want = classes(zip(*np.nonzero(close)), range(len(x)))
     assert len(found) == len(rows)
-    assert sum(found[i].n_links for i in want) >= 0.97 * close.sum()
-    assert all(found[i].n_links <= close[i].sum() for i in want)
-    assert np.mean([found[i].component_id == want[i] for i in want]) > 0.97
-    assert all(found[1000 + k].n_links == 0 and found[1000 + k].kept for k in range(len(odd)))
+    assert {i: found[i].n_links for i in want} == dict(enumerate(close.sum(axis=1)))
+    assert {i: found[i].component_id for i in want} == want
+    assert all(found[10_000 + k].n_links == 0 and found[10_000 + k].kept for k in range(len(odd)))
 
 
 def test_pairs_below_the_threshold_are_never_linked():
