@@ -21,16 +21,22 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 GROUP_ROWS = 4096
 NO_SLOTS = "cast(array() as array<struct<slot:long,place:long,first:long,count:long>>)"
-# Multipliers for permutations; a prime that doesn't divide n permutes 0..n-1.
-PRIMES = (1_000_003, 1_000_033, 1_000_037, 1_000_039, 1_000_081)
+ROUNDS = 24  # of a permutation; each halves what is left of the old order
 
 
 def permuted(x: Column, n: Column, seed: int) -> Column:
-    """Position of x in a pseudorandom order of 0..n-1, for n below 9e12."""
-    factor = F.lit(PRIMES[-1])
-    for p in PRIMES[:-1]:
-        factor = F.when(n % p != 0, F.lit(p)).otherwise(factor)
-    return F.when(n > 0, (x * factor + seed) % n)
+    """Position of x in a pseudorandom order of 0..n-1.
+
+    Every round pairs all positions by a sum drawn for it and swaps each pair or
+    not by the hash of its larger one, which permutes any number of positions.
+    """
+
+    def swap(at: Column, r: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(F.lit(seed), r), n) - at, n)
+        return once(other, lambda o: F.when(F.xxhash64(F.lit(seed), r, F.greatest(at, o)) % 2 == 0, o).otherwise(at))
+
+    rounds = F.array(*map(F.lit, range(ROUNDS)))
+    return F.when(n > 0, F.aggregate(rounds, x.cast("long"), swap))
 
 
 def source_targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
@@ -85,7 +91,10 @@ def plan_mix(documents: DataFrame, share: float = 1.5, most: float = 2.0, block:
 
     def slots_of(b: Column) -> Column:
         """Slots that block b fills, with the words of this document in it."""
-        place, start, size = permuted(b, F.col("blocks"), seed), F.col("start"), F.col("size")
+        return once(permuted(b, F.col("blocks"), seed), lambda place: slots_at(b, place))
+
+    def slots_at(b: Column, place: Column) -> Column:
+        start, size = F.col("start"), F.col("size")
         first = F.greatest(b * block, start)
         words = F.least((b + 1) * block, start + size) - first
         times = F.floor((F.col("draws") - place - 1) / F.col("blocks")) + 1

@@ -60,6 +60,17 @@ def test_the_mix_consists_of_the_planned_words(spark, rows):
     assert sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text)) for r in mixed) == taken
 
 
+@pytest.mark.parametrize("slots", [1, 2, 7, 100_000, 500_019])
+def test_shards_draw_their_sources_at_random(spark, slots):
+    size, share = 4096, 0.3
+    dealt = spark.range(slots).select("id", mixture.permuted(F.col("id"), F.lit(slots).cast("long"), 20_011).alias("slot"))
+    first = F.sum((F.col("id") < share * slots).cast("long"))
+    shards = dealt.groupBy(F.floor(F.col("slot") / size).alias("shard")).agg(F.countDistinct("slot").alias("slots"), first.alias("first")).collect()
+    assert sum(r.slots for r in shards) == slots and max(r.shard for r in shards) == (slots - 1) // size
+    full = [(r["first"] - share * size) ** 2 / (size * share * (1 - share)) for r in shards if r.slots == size]
+    assert not full or 0.3 < sum(full) / len(full) < 2  # 1 is expected of random draws
+
+
 def test_no_documents_no_mix(spark):
     assert not mixture.mixture_digest(spark.createDataFrame([], ROW)).collect()
     assert {r.taken for r in mixture.mixture_digest(spark.createDataFrame([(1, None, None)], ROW)).collect()} == {0}
