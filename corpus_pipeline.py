@@ -20,7 +20,11 @@ from lakegraph.session import checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without text in a language that the labelled documents teach."""
+    """Drop documents whose text has no letters, so that no language can be told.
+
+    Any text with letters stays, whatever language is found for it. Without any
+    labelled document no language can be told either, and all are dropped.
+    """
     rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
     found = languages.predict_languages(rows, docs.select("text", "lang"))
     return found.filter("lang_pred != 'und'").select("document.*")
