@@ -271,8 +271,11 @@ def iri_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vocabulary_triples(spark: SparkSession, root: str) -> DataFrame:
-    """The vocabulary as triples, published beside the graph."""
-    return vocabulary.vocabulary_triples(spark, NS)
+    """The vocabulary as triples, published beside the graph, with how often the graph uses each subject."""
+    terms = vocabulary.vocabulary_triples(spark, NS)
+    return terms.join(gr.term_uses(_graph(spark, root)), F.col("s") == F.col("term"), "left").select(
+        "s", "p", "o", F.coalesce("uses", F.lit(0)).alias("uses")
+    )
 
 
 def infer_superproperties(spark: SparkSession, root: str) -> DataFrame:

@@ -155,6 +155,13 @@ def predicate_statistics(g: Graph) -> DataFrame:
     return triples.join(subj, "p").join(obj, "p")
 
 
+def term_uses(g: Graph) -> DataFrame:
+    """Per term: triples (bag) that have it as predicate or assert it as a class."""
+    t = g.triples().groupBy("p", F.when(F.col("p") == RDF_TYPE, F.col("o")).alias("class")).agg(F.count("*").alias("n"))
+    terms = t.select("n", F.explode(F.array("p", "class")).alias("term")).filter("term is not null")
+    return terms.groupBy("term").agg(F.sum("n").alias("uses"))
+
+
 def class_instance_counts(g: Graph) -> DataFrame:
     """Per asserted class: distinct instances and type assertions (bag)."""
     t = g.triples([RDF_TYPE]).filter(F.col("p") == RDF_TYPE)

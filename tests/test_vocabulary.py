@@ -1,3 +1,6 @@
+from collections import Counter
+
+from lakegraph import jobs
 from lakegraph.functions.terms import RDF_TYPE
 from lakegraph.plans import metadata
 from lakegraph.plans import vocabulary as V
@@ -36,3 +39,13 @@ def test_every_emitted_term_is_declared(spark, data_dir):
 def test_vocabulary_triples_frame(spark):
     df = V.vocabulary_triples(spark, NS)
     assert df.filter(df.p.endswith("#label")).count() == 112
+
+
+def test_vocabulary_tells_how_often_the_graph_uses_its_terms(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = jobs.vocabulary_triples(spark, root).collect()
+    assert sorted((r.s, r.p, r.o) for r in rows) == sorted(V.axiom_triples(jobs.NS))
+    used = Counter()
+    for r in jobs.graph_triples(spark, root).select("p", "o").toLocalIterator():
+        used.update([r.p, r.o] if r.p == RDF_TYPE else [r.p])
+    assert all(r.uses == used[r.s] for r in rows) and any(r.uses for r in rows)
