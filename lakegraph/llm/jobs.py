@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from lakegraph.llm import (
     backoff_model,
+    chat_format,
     contamination,
     embedding_duplicates,
+    fill_in_middle,
     languages,
     licenses,
     mixture,
     near_duplicates,
+    resampling,
     secrets,
     token_transducer,
     toxicity,
@@ -91,3 +94,19 @@ def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     scored = backoff_model.score_documents(table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out")))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def chat_digest(conversations: DataFrame) -> DataFrame:
+    """Conversations as marked-up training text, read back from that text."""
+    return chat_format.read_back(chat_format.format_conversations(conversations))
+
+
+def middle_filling(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored from that form."""
+    return fill_in_middle.digest_documents(fill_in_middle.rearrange_documents(table(spark, root, "documents")))
+
+
+def target_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """The twentieth of the documents that is drawn to resemble the benchmark, and every document's weight."""
+    drawn = resampling.resample_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -79,5 +79,8 @@ class Words:
 
     def hashes(self, most: int | None = None) -> np.ndarray:
         """Hash of every word, or of its first ``most`` bytes."""
-        ends = self.ends if most is None else np.minimum(self.ends, self.starts + most)
-        return mixed((self.sums[ends] - self.sums[self.starts]) * self.down[self.starts] + (ends - self.starts).astype(np.uint64))
+        return self.range_hashes(self.starts, self.ends if most is None else np.minimum(self.ends, self.starts + most))
+
+    def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the bytes in each range."""
+        return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
