@@ -1,143 +1,74 @@
-"""Entity IRI templates built from key columns with built-in Spark expressions.
-
-Each IRI is the namespace, an entity kind, and the key parts joined by '/'.
-Catalog objects (catalog, schema, table, column, volume) form-encode their key
-parts with ``url_encode`` (letters, digits and ``. - * _`` kept, space to ``+``,
-every other UTF-8 byte as ``%XX``); compute, query, user and workspace keys are
-used as they are. A NULL key part prints as the text ``null`` so that an IRI is
-never NULL; such IRIs are visible to audits rather than silently lost.
+"""IRI templates filled from the columns of a row with built-in Spark expressions.
+
+A template is text with column paths in braces, such as
+``table/{table_catalog}/{table_schema}/{table_name}``; dots in a path enter
+structs. ``{path}`` puts the value in form-encoded (letters, digits and
+``. - * _`` kept, space to ``+``, every other UTF-8 byte as ``%XX``); ``{+path}``
+puts it in as it is. A NULL value prints as the text ``null``, so that an IRI is
+never NULL: such IRIs stay visible to audits rather than being lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
-# Entity kinds: (kind, number of key parts, whether parts are form-encoded).
-ENTITY_TEMPLATES = {
-    "metastore": (1, False),
-    "catalog": (1, True),
-    "schema": (2, True),
-    "table": (3, True),
-    "column": (4, True),
-    "volume": (3, True),
-    "query": (2, False),
-    "user": (1, False),
-    "warehouse": (2, False),
-    "cluster": (2, False),
-    "job": (2, False),
-    "task": (3, False),
-    "pipeline": (2, False),
-    "workspace": (1, False),
-    "notebook": (2, False),
-}
-
-
-def _col(c: ColumnOrName) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def enc(c: ColumnOrName) -> Column:
-    """UTF-8 form encoding of a key part (NULL stays NULL)."""
-    return F.url_encode(_col(c).cast("string"))
-
-
-def key_part(c: ColumnOrName, encode: bool = False) -> Column:
-    """A key part as text: encoded when asked, NULL printed as 'null'."""
-    v = _col(c).cast("string")
-    if encode:
-        v = F.url_encode(v)
-    return F.coalesce(v, F.lit("null"))
-
-
-def template_iri(prefix: str, *parts: ColumnOrName, encode: bool = False) -> Column:
-    """prefix + part1 + '/' + part2 ...; the generic IRI template."""
-    pieces: list[Column] = [F.lit(prefix)]
-    for i, p in enumerate(parts):
-        if i:
-            pieces.append(F.lit("/"))
-        pieces.append(key_part(p, encode))
-    return F.concat(*pieces)
-
-
-def entity_iri(ns: str, kind: str, *keys: ColumnOrName) -> Column:
-    """IRI of an entity of a known kind, e.g. entity_iri(ns, 'table', c, s, t)."""
-    n, encode = ENTITY_TEMPLATES[kind]
-    if len(keys) != n:
-        raise ValueError(f"{kind} IRIs take {n} key parts, got {len(keys)}")
-    return template_iri(f"{ns}{kind}/", *keys, encode=encode)
-
-
-def region_iri(cloud: ColumnOrName, region: ColumnOrName) -> Column:
-    """Region IRIs carry no namespace and no encoding: 'region/<cloud>/<region>'."""
-    return template_iri("region/", cloud, region, encode=False)
-
-
-def metastore_iri(ns, metastore_id):
-    return entity_iri(ns, "metastore", metastore_id)
-
-
-def catalog_iri(ns, catalog):
-    return entity_iri(ns, "catalog", catalog)
-
-
-def schema_iri(ns, catalog, schema):
-    return entity_iri(ns, "schema", catalog, schema)
-
-
-def table_iri(ns, catalog, schema, table):
-    return entity_iri(ns, "table", catalog, schema, table)
-
-
-def column_iri(ns, catalog, schema, table, column):
-    return entity_iri(ns, "column", catalog, schema, table, column)
-
-
-def volume_iri(ns, catalog, schema, volume):
-    return entity_iri(ns, "volume", catalog, schema, volume)
-
-
-def query_iri(ns, workspace_id, statement_id):
-    return entity_iri(ns, "query", workspace_id, statement_id)
-
-
-def user_iri(ns, user_id):
-    return entity_iri(ns, "user", user_id)
-
-
-def warehouse_iri(ns, workspace_id, warehouse_id):
-    return entity_iri(ns, "warehouse", workspace_id, warehouse_id)
-
-
-def cluster_iri(ns, workspace_id, cluster_id):
-    return entity_iri(ns, "cluster", workspace_id, cluster_id)
 
+@dataclass(frozen=True)
+class Placeholder:
+    path: str
+    encoded: bool = True
 
-def job_iri(ns, workspace_id, job_id):
-    return entity_iri(ns, "job", workspace_id, job_id)
 
+def column(path: str) -> Column:
+    """The value at a dotted path; names may hold any other characters."""
+    return F.col(".".join(f"`{part.replace('`', '``')}`" for part in path.split(".")))
 
-def task_iri(ns, workspace_id, job_id, task_key):
-    return entity_iri(ns, "task", workspace_id, job_id, task_key)
 
+@cache
+def parse_template(template: str, plain_marks: bool = True) -> tuple[str | Placeholder, ...]:
+    """Texts and placeholders of a template, in order.
 
-def pipeline_iri(ns, workspace_id, pipeline_id):
-    return entity_iri(ns, "pipeline", workspace_id, pipeline_id)
+    ``plain_marks`` tells whether ``{+path}`` is understood; otherwise the sign
+    belongs to the path. Raises ValueError for a brace that is never closed.
+    """
+    pieces: list[str | Placeholder] = []
+    rest = template
+    while "{" in rest:
+        text, rest = rest.split("{", 1)
+        if "}" not in rest:
+            raise ValueError(f"unclosed brace in {template!r}")
+        path, rest = rest.split("}", 1)
+        plain = plain_marks and path.startswith("+")
+        pieces += [text] if text else []
+        pieces.append(Placeholder(path[1:] if plain else path, not plain))
+    return (*pieces, rest) if rest else tuple(pieces)
 
 
-def workspace_iri(ns, workspace_id):
-    return entity_iri(ns, "workspace", workspace_id)
+def template_text(prefix: str, pieces: tuple[str | Placeholder, ...], values: Mapping[str, Column] | None = None) -> Column:
+    """The prefix and the filled pieces as one text; ``values`` replace columns of the row."""
+    parts = [F.lit(prefix)]
+    for piece in pieces:
+        if isinstance(piece, str):
+            parts.append(F.lit(piece))
+            continue
+        value = (values[piece.path] if values else column(piece.path)).cast("string")
+        parts.append(F.coalesce(F.url_encode(value) if piece.encoded else value, F.lit("null")))
+    return F.concat(*parts)
 
 
-def notebook_iri(ns, workspace_id, notebook_id):
-    return entity_iri(ns, "notebook", workspace_id, notebook_id)
+def fill_template(ns: str, template: str, **values: Column) -> Column:
+    """IRI of a template under a namespace, from columns of the row or from given values."""
+    return template_text(ns, parse_template(template), values)
 
 
-def iri_kind(ns: str, iri: ColumnOrName) -> Column:
+def iri_kind(ns: str, iri: str | Column) -> Column:
     """Entity kind of an IRI: first path segment after the namespace, or 'region'."""
-    c = _col(iri)
+    c = F.col(iri) if isinstance(iri, str) else iri
     rest = F.substring(c, len(ns) + 1, 1 << 30)
     return (
         F.when(c.startswith(ns), F.substring_index(rest, "/", 1))

@@ -7,6 +7,8 @@ the predicates the job needs; ``NS`` is the default namespace.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from lakegraph.plans import activity_reports as ar
 from lakegraph.plans import catalog_reports as cr
 from lakegraph.plans import graph as graph_plan
 from lakegraph.plans import graph_reports as gr
-from lakegraph.plans import audit, identifiers, inference, learning, lineage, metadata, privileges, vocabulary
+from lakegraph.plans import access, audit, identifiers, incidents, inference, learning, lineage, metadata, privileges
+from lakegraph.plans import statement_tables, vocabulary
 from lakegraph.sources.tables import Tables
 from lakegraph.streaming import jobs as streaming
 from lakegraph.sinks.ntriples import ntriples_lines, write_ntriples
@@ -67,9 +70,27 @@ def graph_triples(spark: SparkSession, root: str) -> DataFrame:
     return metadata.graph_triples(Tables(spark, root), NS)
 
 
-def graph_build(spark: SparkSession, root: str, table: str = "knowledge_graph", include_columns: bool = False) -> DataFrame:
+def graph_build(
+    spark: SparkSession, root: str, table: str = "knowledge_graph", include_columns: bool = False, ns: str = NS
+) -> DataFrame:
     """Full refresh: store the graph as a table (new version, view switched at the end)."""
-    return graph_plan.refresh_graph(Tables(spark, root), table, NS, include_columns)
+    return graph_plan.refresh_graph(Tables(spark, root), table, ns, include_columns)
+
+
+def graph_custom_mappings(
+    spark: SparkSession,
+    root: str,
+    table: str = "knowledge_graph_extended",
+    ns: str = NS,
+    full_names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Full refresh with the mappings that users declare in ``mapping_rules``, beside the built-in ones.
+
+    ``full_names`` gives sources that lie elsewhere in the catalog by their full names.
+    Rejected rules and their reasons are stored as ``<table>_rejected_rules``.
+    """
+    tables = Tables(spark, root, full_names=full_names)
+    return graph_plan.refresh_with_rules(tables, tables("mapping_rules"), table, ns)
 
 
 def mapping_views(spark: SparkSession, root: str) -> DataFrame:
@@ -383,6 +404,29 @@ def lineage_layers(spark: SparkSession, root: str) -> DataFrame:
     return lineage.layers(lineage.edges(_graph(spark, root), NS))
 
 
+def incident_impact(
+    spark: SparkSession,
+    root: str,
+    table: str = ".".join(CORE_CALENDAR),
+    start: dt.datetime = dt.datetime(2026, 9, 15, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """After ``table`` went bad at ``start``: every table that bad data has reached, and since when."""
+    return incidents.incident_impact(Tables(spark, root), table, start)
+
+
+# ------------------------------------------------------------------ use of tables
+
+
+def unused_access(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: tables they may select from, have read, and may read but never did."""
+    return access.unused_access(Tables(spark, root))
+
+
+def statement_table_use(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that finished statements name in their text, and whether lineage recorded that use."""
+    return statement_tables.statement_table_use(Tables(spark, root))
+
+
 # ------------------------------------------------------------------ streaming
 
 
@@ -416,6 +460,11 @@ def dataflows_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     return streaming.dataflows_current_upsert(spark, root)
 
 
+def lineage_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and workspace: how much lineage had arrived when the day closed, from two streams."""
+    return streaming.lineage_completeness(spark, root)
+
+
 # ------------------------------------------------------------------ learning
 
 

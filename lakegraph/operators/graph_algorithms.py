@@ -128,6 +128,28 @@ def reach(
     return visited.select("node", F.col("hops").cast("int").alias("hops"))
 
 
+def earliest_reach(transfers: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Earliest time at which something that only moves forward in time is at each node.
+
+    ``transfers`` (src, dst, at) pass it on at one moment, if it has reached ``src`` by
+    then; ``seeds`` (node, since) have it from the start. Returns (node, since) of every
+    node it reaches. Each round moves only from nodes whose time has just improved, so
+    cycles end.
+    """
+    moves = _cut(transfers.select("src", "dst", "at").filter(F.col("src") != F.col("dst")).distinct())
+    known = _cut(seeds.groupBy("node").agg(F.min("since").alias("since")))
+    changed = known
+    while True:
+        found = changed.join(moves, (F.col("node") == F.col("src")) & (F.col("at") >= F.col("since")))
+        found = found.groupBy("dst").agg(F.min("at").alias("since")).select(F.col("dst").alias("node"), "since")
+        before = known.select("node", F.col("since").alias("before"))
+        earlier = F.col("before").isNull() | (F.col("since") < F.col("before"))
+        changed = _cut(found.join(before, "node", "left").filter(earlier).select("node", "since"))
+        if changed.isEmpty():
+            return known
+        known = _cut(known.unionByName(changed).groupBy("node").agg(F.min("since").alias("since")))
+
+
 def transitive_closure(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     """All (src, dst) pairs joined by a path of one or more edges, with the least hop count."""
     e, ids = encode_edges(edges)

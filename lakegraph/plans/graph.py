@@ -9,19 +9,20 @@ with the same code.
 
 ``refresh_graph`` is the full refresh: it writes the flattened users table,
 publishes each mapping's triples as a view under its mapping name, and stores
-the bag union as one part table per source group, each sorted by (s, p, o).
-The name readers use is a view over the parts that is switched only after
-every part is completely written, so a stop mid-run leaves the previous graph
-in place and a rerun never doubles rows. ``merge_graph`` rewrites only the
-parts whose sources changed (by content fingerprint) and switches the view
-the same way.
+the bag union as one table, with a column for the source each triple came from.
+Users' own mapping rules may be stored with the built-in ones. The name readers
+use is a view of that table, switched only after everything is written, so a
+stop mid-run leaves the previous graph in place and a rerun never doubles rows.
+``merge_graph`` adds new triples of the sources that changed to the same table and
+switches the view to them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lakegraph.functions.terms import DEFAULT_NS
 from lakegraph.operators.patterns import FrameGraph, Graph
+from lakegraph.operators.rules import Rule, read_rules
 from lakegraph.plans import metadata
 from lakegraph.sources.tables import Tables
 from lakegraph.sources.users import flatten_users
@@ -97,29 +99,11 @@ def store_graph(graph: DataFrame, table: str, comment: str = GRAPH_COMMENT) -> D
     spark = graph.sparkSession
     version = _version_name(table, "v")
     sorted_triples(graph.select("s", "p", "o")).write.format("parquet").saveAsTable(version)
-    safe = comment.replace("'", "\\'")
-    spark.sql(f"CREATE OR REPLACE VIEW {table} COMMENT '{safe}' AS SELECT s, p, o FROM {version}")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} COMMENT '{_quoted(comment)}' AS SELECT s, p, o FROM {version}")
     return spark.table(table)
 
 
-# Source tables each fusion group of mappings reads; a group is rebuilt when one changes.
-GROUP_SOURCES = {
-    "metastores": ("metastores",),
-    "catalogs": ("catalog_info",),
-    "schemata": ("schema_info",),
-    "tables": ("table_info",),
-    "columns": ("table_info",),
-    "volumes": ("volume_info",),
-    "query_history": ("query_history",),
-    "warehouses": ("warehouses",),
-    "clusters": ("clusters",),
-    "users": ("user_directory",),
-    "pipelines": ("pipeline_changes",),
-    "lineage": ("table_lineage",),
-    "workspaces": ("workspaces",),
-}
-
-PARTS_PROPERTY = "lakegraph.parts"
+STATE_PROPERTY = "lakegraph.state"
 
 
 def source_fingerprint(df: DataFrame) -> str:
@@ -146,67 +130,54 @@ def content_hash(df: DataFrame) -> str:
     return f"{row['n']}:{row['h']}"
 
 
-def _groups(include_columns: bool) -> dict[str, list[str]]:
-    out: dict[str, list[str]] = {}
-    for name in metadata.mapping_names(include_columns):
-        out.setdefault(metadata.MAPPING_SPECS[name].group, []).append(name)
-    return out
+def _rows(tables: Tables, rules: Mapping[str, Sequence[Rule]], ns: str, load: str) -> DataFrame:
+    """Triples of several sources, sorted for storage by source and (s, p, o)."""
+    out = None
+    for source, triples in metadata.source_triples(tables, ns, rules).items():
+        part = triples.select("s", "p", "o", F.lit(source).alias("source"))
+        out = part if out is None else out.unionByName(part)
+    order = ["source", "s", "p", "o"]
+    return out.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("load", F.lit(load))
 
 
-def _write_parts(tables: Tables, table: str, groups: dict[str, list[str]], ns: str) -> dict[str, str | None]:
-    """Write the triples of several source groups in one job, one sorted folder per group.
+def _store(rows: DataFrame, stored: str, comment: str) -> None:
+    """Add rows to the stored table, one folder per load and source."""
+    rows.write.format("parquet").mode("append").partitionBy("load", "source").option("comment", comment).saveAsTable(stored)
 
-    Rows are range-partitioned and sorted by (group, s, p, o), so each group's
-    folder holds files in subject order. Returns each group's folder, or None
-    for a group that produced no triples.
-    """
-    spark = tables.spark
-    frames = [
-        metadata.graph_triples(tables, ns, names=names).select(F.lit(g).alias("part"), "s", "p", "o")
-        for g, names in groups.items()
-    ]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    version = f"{base}/{table}__parts/v_{uuid.uuid4().hex[:12]}"
-    order = ["part", "s", "p", "o"]
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("part").parquet(version)
-    present = set()
-    for f in spark.read.parquet(version).inputFiles():
-        i = f.rfind("/part=")
-        if i >= 0:
-            present.add(f[i + len("/part="): f.find("/", i + 1)])
-    return {g: (f"{version}/part={g}" if g in present else None) for g in groups}
-
-
-def _publish(spark: SparkSession, table: str, parts: dict[str, dict], comment: str) -> DataFrame:
-    paths = [v["path"] for _, v in sorted(parts.items()) if v.get("path")]
-    if paths:
-        body = "\nUNION ALL\n".join(f"SELECT s, p, o FROM parquet.`{p}`" for p in paths)
-    else:
-        body = "SELECT CAST(NULL AS STRING) AS s, CAST(NULL AS STRING) AS p, CAST(NULL AS STRING) AS o WHERE false"
-    props = json.dumps(parts, sort_keys=True).replace("'", "")
-    safe = comment.replace("'", "")
+
+def _publish(spark: SparkSession, table: str, state: dict, comment: str) -> DataFrame:
+    """Point the view ``table`` at the current load of each source, in one catalog update."""
+    current = " OR ".join(f"(source = '{s}' AND load = '{v['load']}')" for s, v in sorted(state["sources"].items()))
+    props = json.dumps(state, sort_keys=True).replace("'", "")
     spark.sql(
-        f"CREATE OR REPLACE VIEW {table} COMMENT '{safe}' "
-        f"TBLPROPERTIES ('{PARTS_PROPERTY}' = '{props}') AS {body}"
+        f"CREATE OR REPLACE VIEW {table} COMMENT '{_quoted(comment)}' TBLPROPERTIES ('{STATE_PROPERTY}' = '{props}') "
+        f"AS SELECT s, p, o FROM {state['table']} WHERE {current or 'false'}"
     )
     return spark.table(table)
 
 
-def stored_parts(spark: SparkSession, table: str) -> dict[str, dict]:
-    """Part folders and source fingerprints recorded on a stored graph."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").filter(F.col("key") == PARTS_PROPERTY).collect()
+def _quoted(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def stored_state(spark: SparkSession, table: str) -> dict:
+    """Where a stored graph lies, and per source its current load and fingerprint; empty if there is none."""
+    if not spark.catalog.tableExists(table):
+        return {}
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").filter(F.col("key") == STATE_PROPERTY).collect()
     try:
         return json.loads(rows[0]["value"]) if rows else {}
     except json.JSONDecodeError:
-        # Unreadable (for example redacted) state: the merge rebuilds every part.
+        # Unreadable (for example redacted) state: the merge stores everything anew.
         return {}
 
 
-def _fingerprint(tables: Tables, group: str) -> str:
-    return "|".join(source_fingerprint(tables(src)) for src in GROUP_SOURCES[group])
+def _fingerprints(tables: Tables, rules: Mapping[str, Sequence[Rule]], ns: str) -> dict[str, str]:
+    """What each source's triples depend on: its table, its rules and the namespace."""
+    names = {s: metadata.PREPARED[s][0] if s in metadata.PREPARED else s for s in rules}
+    tables_now = {n: source_fingerprint(tables(n)) for n in set(names.values())}
+    said = {s: hashlib.sha256(repr((ns, list(own))).encode()).hexdigest()[:16] for s, own in rules.items()}
+    return {s: f"{tables_now[names[s]]}|{said[s]}" for s in rules}
 
 
 def refresh_graph(
@@ -215,22 +186,23 @@ def refresh_graph(
     ns: str = DEFAULT_NS,
     include_columns: bool = False,
     comment: str = GRAPH_COMMENT,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Full refresh: users table, per-mapping views, then the stored graph.
 
-    The graph is stored as one sorted folder per source group, written in a
-    single job; the table name readers use is a view over the folders,
-    switched in one catalog update after everything is written. The view
-    records each group's source fingerprint so ``merge_graph`` can later
-    rewrite only what changed.
+    All triples go to one new table, sorted by (s, p, o) within each source, in a
+    single job; ``rules`` are further ones, already checked. The view ``table``
+    records each source's fingerprint, taken before it is read, so that
+    ``merge_graph`` can later rewrite only what changed since.
     """
-    users = write_users_table(tables, table)
-    t = tables.with_overrides(users=users)
+    chosen = metadata.rules_by_source(metadata.mapping_names(include_columns), rules)
+    found = _fingerprints(tables, chosen, ns)
+    t = tables.with_overrides(users=write_users_table(tables, table))
     publish_mapping_views(t, ns, include_columns)
-    groups = _groups(include_columns)
-    paths = _write_parts(t, table, groups, ns)
-    parts = {g: {"path": paths[g], "fingerprint": _fingerprint(tables, g)} for g in groups}
-    return _publish(tables.spark, table, parts, comment)
+    stored, load = _version_name(table, "triples"), uuid.uuid4().hex[:12]
+    _store(_rows(t, chosen, ns, load), stored, comment)
+    state = {"table": stored, "sources": {s: {"load": load, "fingerprint": found[s]} for s in chosen}}
+    return _publish(tables.spark, table, state, comment)
 
 
 def merge_graph(
@@ -239,33 +211,41 @@ def merge_graph(
     ns: str = DEFAULT_NS,
     include_columns: bool = False,
     comment: str = GRAPH_COMMENT,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
-    """Update a stored graph from new source versions, rewriting only changed groups.
+    """Update a stored graph from new source versions, writing only triples of changed sources.
 
-    Unchanged groups keep their folders as they are; changed groups are
-    re-mapped in one write job; the view then switches to the new set at once,
-    so a stop mid-merge leaves the old graph or the new one, never a mix.
+    These are added to the stored table as a new load; the view then switches to
+    it for the changed sources at once, so a stop mid-merge leaves the old graph
+    or the new one, never a mix. Without a stored graph this is a full refresh.
     """
-    spark = tables.spark
-    old = stored_parts(spark, table) if spark.catalog.tableExists(table) else {}
-    parts: dict[str, dict] = {}
-    changed: dict[str, list[str]] = {}
-    fps = {}
-    for group, names in _groups(include_columns).items():
-        fps[group] = _fingerprint(tables, group)
-        prev = old.get(group)
-        if prev and prev.get("fingerprint") == fps[group] and "path" in prev:
-            parts[group] = prev
-        else:
-            changed[group] = names
+    old = stored_state(tables.spark, table)
+    if not old:
+        return refresh_graph(tables, table, ns, include_columns, comment, rules)
+    chosen = metadata.rules_by_source(metadata.mapping_names(include_columns), rules)
+    found, load = _fingerprints(tables, chosen, ns), uuid.uuid4().hex[:12]
+    sources = {s: v for s, v in old["sources"].items() if found.get(s) == v["fingerprint"]}
+    changed = {s: own for s, own in chosen.items() if s not in sources}
     if changed:
-        t = tables
-        if "users" in changed:
-            t = t.with_overrides(users=write_users_table(tables, table))
-        paths = _write_parts(t, table, changed, ns)
-        for g in changed:
-            parts[g] = {"path": paths[g], "fingerprint": fps[g]}
-    return _publish(spark, table, parts, comment)
+        _store(_rows(tables, changed, ns, load), old["table"], comment)
+        sources |= {s: {"load": load, "fingerprint": found[s]} for s in changed}
+    return _publish(tables.spark, table, {"table": old["table"], "sources": sources}, comment)
+
+
+def refresh_with_rules(
+    tables: Tables, declared: DataFrame, table: str = "knowledge_graph", ns: str = DEFAULT_NS, include_columns: bool = False
+) -> DataFrame:
+    """Full refresh with the mapping rules that users declared in a table.
+
+    Rules that can't be applied give no triples and stop no others; they are stored
+    with their reasons as ``<table>_rejected_rules`` (rule_id, reason).
+    """
+    rules, faulty = metadata.check_rules(tables, read_rules(declared), ns)
+    report = tables.spark.createDataFrame(faulty, "rule_id string, reason string")
+    stored = _version_name(table, "rejected_rules")
+    report.coalesce(1).write.format("parquet").saveAsTable(stored)
+    tables.spark.sql(f"CREATE OR REPLACE VIEW {table}_rejected_rules AS SELECT rule_id, reason FROM {stored}")
+    return refresh_graph(tables, table, ns, include_columns, rules=rules)
 
 
 def stored_graph(spark: SparkSession, table: str) -> FrameGraph:

@@ -2,111 +2,30 @@
 
 Some templates do not encode their keys (a '/' inside a key shifts the path)
 and every template prints a NULL key part as the text 'null'. Both make two
-different key tuples share one IRI. This job lists every IRI the mappings make
-(subjects and link objects) with the raw key tuple it came from, where NULL
-and the text 'null' stay different, and reports IRIs with two or more tuples.
-Each IRI is first reduced to its distinct tuples map-side, so a hot table
-read by millions of lineage rows costs one record per task.
+different key tuples share one IRI. The mapping rules say which IRIs each
+source's rows make, as subjects or as links; each is listed with the raw values
+it came from, where NULL and the text 'null' stay different. Every source is read
+once, and its tuples are reduced to distinct ones before the shuffle, so a hot
+table read by millions of lineage rows costs one record per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegraph.functions import iri
 from lakegraph.functions.terms import DEFAULT_NS
-from lakegraph.plans.metadata import columns_source, pipelines_source
+from lakegraph.operators.rules import identifier_array
+from lakegraph.plans.metadata import mapping_names, rule_source, rules_by_source
 from lakegraph.sources.tables import Tables
 
 
-def _keys(*cols) -> Column:
-    return F.array(*[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
-
-
-def _ids(df: DataFrame, kind: str, iri_col: Column, keys: Column, where: Column | None = None) -> DataFrame:
-    if where is not None:
-        df = df.filter(where)
-    return df.select(F.lit(kind).alias("kind"), iri_col.alias("iri"), keys.alias("keys"))
-
-
 def iri_key_tuples(t: Tables, ns: str = DEFAULT_NS, include_columns: bool = True) -> DataFrame:
     """(kind, iri, raw key tuple) for every subject and link object the mappings make."""
-    tl = t("table_lineage")
-    qh = t("query_history")
-    src_name = F.col("source_table_name").isNotNull()
-    tgt_name = F.col("target_table_name").isNotNull()
-    any_side = src_name | tgt_name
-    nb = F.col("entity_metadata.notebook_id")
-    pl = F.col("entity_metadata.dlt_pipeline_info.dlt_pipeline_id")
-    wh = F.col("compute.warehouse_id")
-    cl = F.col("compute.cluster_id")
-    parts = [
-        _ids(t("metastores"), "metastore", iri.metastore_iri(ns, "metastore_id"), _keys("metastore_id")),
-        _ids(t("metastores"), "region", iri.region_iri("cloud", "region"), _keys("cloud", "region")),
-        _ids(t("catalog_info"), "catalog", iri.catalog_iri(ns, "catalog_name"), _keys("catalog_name")),
-        _ids(t("schema_info"), "schema", iri.schema_iri(ns, "catalog_name", "schema_name"),
-             _keys("catalog_name", "schema_name")),
-        _ids(t("schema_info"), "catalog", iri.catalog_iri(ns, "catalog_name"), _keys("catalog_name")),
-        _ids(t("table_info"), "table", iri.table_iri(ns, "table_catalog", "table_schema", "table_name"),
-             _keys("table_catalog", "table_schema", "table_name")),
-        _ids(t("table_info"), "schema", iri.schema_iri(ns, "table_catalog", "table_schema"),
-             _keys("table_catalog", "table_schema")),
-        _ids(t("volume_info"), "volume", iri.volume_iri(ns, "volume_catalog", "volume_schema", "volume_name"),
-             _keys("volume_catalog", "volume_schema", "volume_name")),
-        _ids(t("volume_info"), "schema", iri.schema_iri(ns, "volume_catalog", "volume_schema"),
-             _keys("volume_catalog", "volume_schema")),
-        _ids(qh, "query", iri.query_iri(ns, "workspace_id", "statement_id"), _keys("workspace_id", "statement_id")),
-        _ids(qh, "user", iri.user_iri(ns, "executed_by_user_id"), _keys("executed_by_user_id")),
-        _ids(qh, "workspace", iri.workspace_iri(ns, "workspace_id"), _keys("workspace_id")),
-        _ids(qh, "warehouse", iri.warehouse_iri(ns, "workspace_id", wh), _keys("workspace_id", wh), wh.isNotNull()),
-        _ids(qh, "cluster", iri.cluster_iri(ns, "workspace_id", cl), _keys("workspace_id", cl),
-             wh.isNull() & cl.isNotNull()),
-        _ids(t("warehouses"), "warehouse", iri.warehouse_iri(ns, "workspace_id", "warehouse_id"),
-             _keys("workspace_id", "warehouse_id")),
-        _ids(t("warehouses"), "workspace", iri.workspace_iri(ns, "workspace_id"), _keys("workspace_id")),
-        _ids(t("clusters"), "cluster", iri.cluster_iri(ns, "workspace_id", "cluster_id"),
-             _keys("workspace_id", "cluster_id")),
-        _ids(t("clusters"), "workspace", iri.workspace_iri(ns, "workspace_id"), _keys("workspace_id")),
-        _ids(t("user_directory"), "user", iri.user_iri(ns, "id"), _keys("id")),
-        _ids(pipelines_source(t), "pipeline", iri.pipeline_iri(ns, "workspace_id", "pipeline_id"),
-             _keys("workspace_id", "pipeline_id")),
-        _ids(pipelines_source(t), "workspace", iri.workspace_iri(ns, "workspace_id"), _keys("workspace_id")),
-        _ids(t("workspaces"), "workspace", iri.workspace_iri(ns, "workspace_id"), _keys("workspace_id")),
-        # Lineage subjects appear only on rows that produce a read or write link.
-        _ids(tl, "notebook", iri.notebook_iri(ns, "workspace_id", nb), _keys("workspace_id", nb),
-             nb.isNotNull() & any_side),
-        _ids(tl, "query", iri.query_iri(ns, "workspace_id", "statement_id"), _keys("workspace_id", "statement_id"),
-             F.col("entity_metadata.sql_query_id").isNotNull() & any_side),
-        _ids(tl, "pipeline", iri.pipeline_iri(ns, "workspace_id", pl), _keys("workspace_id", pl),
-             F.col("entity_metadata.dlt_pipeline_info").isNotNull() & any_side),
-    ]
-    actor = (
-        nb.isNotNull()
-        | F.col("entity_metadata.sql_query_id").isNotNull()
-        | F.col("entity_metadata.dlt_pipeline_info").isNotNull()
-    )
-    parts.append(
-        _ids(tl, "table", iri.table_iri(ns, "source_table_catalog", "source_table_schema", "source_table_name"),
-             _keys("source_table_catalog", "source_table_schema", "source_table_name"), actor & src_name)
-    )
-    parts.append(
-        _ids(tl, "table", iri.table_iri(ns, "target_table_catalog", "target_table_schema", "target_table_name"),
-             _keys("target_table_catalog", "target_table_schema", "target_table_name"), actor & tgt_name)
-    )
-    if include_columns:
-        c = columns_source(t)
-        parts.append(
-            _ids(c, "column", iri.column_iri(ns, "table_catalog", "table_schema", "table_name", "column_name"),
-                 _keys("table_catalog", "table_schema", "table_name", "column_name"))
-        )
-        parts.append(
-            _ids(c, "table", iri.table_iri(ns, "table_catalog", "table_schema", "table_name"),
-                 _keys("table_catalog", "table_schema", "table_name"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for source, rules in rules_by_source(mapping_names(include_columns)).items():
+        part = rule_source(t, source).select(F.inline(identifier_array(rules, ns)))
+        out = part if out is None else out.unionByName(part)
     return out
 
 

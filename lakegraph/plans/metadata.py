@@ -1,249 +1,51 @@
 """The metadata mappings: platform metadata tables to knowledge-graph triples.
 
-Each mapping turns rows of one source into triples with a subject IRI, a class
-and predicate/object pairs; links to other entities are rebuilt from foreign
-key columns on the same row, without a join, so they may dangle (audits find
-them). The three lineage mappings read one source and are fused into one scan
-when built together.
-
-Mapping names, the source each reads and the preparation it needs:
-
-    metastores          metastores
-    catalogs            catalog_info
-    schemata            schema_info
-    tables              table_info
-    columns             table_info, one subject per element of ``columns`` (opt-in)
-    volumes             volume_info
-    query_history       query_history (every row, RUNNING versions included)
-    warehouses          warehouses (whole change history)
-    clusters            clusters (whole change history)
-    users               user_directory flattened by the users ingest
-    pipelines           pipeline_changes reduced to the newest version per pipeline
-    notebook_to_table   table_lineage rows with a notebook id
-    query_to_table      table_lineage rows with a saved-query id
-    pipeline_to_table   table_lineage rows with pipeline info
-    workspaces          workspaces
+What the graph says about each table is declared in ``metadata_rules.csv``, one
+triple pattern a line, in the form that users' own rules take
+(``lakegraph.operators.rules``). Links to other entities are built from key
+columns of the same row, without a join, so they may dangle; audits find them.
+All rules over one source are compiled into one projection.
+
+Three sources are prepared before they are mapped: ``users`` (the flattened
+directory), ``current_pipelines`` (the newest version of each pipeline) and
+``table_columns`` (one row per column of a table). The ``columns`` mapping is left out
+unless asked for, as it is larger than all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import csv
+import io
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
+from importlib.resources import files
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegraph.functions import iri
 from lakegraph.functions.terms import DEFAULT_NS
 from lakegraph.operators.history import latest_by_key
-from lakegraph.operators.mapping import Mapping, empty_triples, map_triples
+from lakegraph.operators.mapping import empty_triples, map_triples
+from lakegraph.operators.rules import Rule, compile_rule, rule_predicate
 from lakegraph.sources.tables import Tables
 from lakegraph.sources.users import flatten_users
 
 
-def _t(ns: str, name: str) -> str:
-    return ns + name
-
-
-def metastores(ns: str) -> Mapping:
-    m = iri.metastore_iri(ns, "metastore_id")
-    return Mapping(
-        subject=m,
-        rdf_type=_t(ns, "Metastore"),
-        pairs=(
-            (_t(ns, "metastoreId"), F.col("metastore_id")),
-            (_t(ns, "metastoreName"), F.col("metastore_name")),
-            (_t(ns, "metastoreRegion"), iri.region_iri("cloud", "region")),
-        ),
-    )
-
-
-def catalogs(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.catalog_iri(ns, "catalog_name"),
-        rdf_type=_t(ns, "Catalog"),
-        pairs=(
-            (_t(ns, "catalogName"), F.col("catalog_name")),
-            (_t(ns, "catalogOwnerEmail"), F.col("catalog_owner")),
-        ),
-    )
-
-
-def schemata(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.schema_iri(ns, "catalog_name", "schema_name"),
-        rdf_type=_t(ns, "Schema"),
-        pairs=(
-            (_t(ns, "schemaName"), F.col("schema_name")),
-            (_t(ns, "schemaOwnerEmail"), F.col("schema_owner")),
-            (_t(ns, "inCatalog"), iri.catalog_iri(ns, "catalog_name")),
-        ),
-    )
-
-
-def tables(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.table_iri(ns, "table_catalog", "table_schema", "table_name"),
-        rdf_type=_t(ns, "Table"),
-        pairs=(
-            (_t(ns, "tableName"), F.col("table_name")),
-            (_t(ns, "tableType"), F.col("table_type")),
-            (_t(ns, "tableOwnerEmail"), F.col("table_owner")),
-            (_t(ns, "tableInSchema"), iri.schema_iri(ns, "table_catalog", "table_schema")),
-        ),
-    )
-
-
-def columns(ns: str) -> Mapping:
-    """Column mapping over table_info exploded to one row per column element."""
-    return Mapping(
-        subject=iri.column_iri(ns, "table_catalog", "table_schema", "table_name", "column_name"),
-        rdf_type=_t(ns, "Column"),
-        pairs=(
-            (_t(ns, "columnName"), F.col("column_name")),
-            (_t(ns, "columnDataType"), F.col("data_type")),
-            (_t(ns, "inTable"), iri.table_iri(ns, "table_catalog", "table_schema", "table_name")),
-        ),
-    )
-
-
-def volumes(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.volume_iri(ns, "volume_catalog", "volume_schema", "volume_name"),
-        rdf_type=_t(ns, "Volume"),
-        pairs=(
-            (_t(ns, "volumeName"), F.col("volume_name")),
-            (_t(ns, "volumeOwnerEmail"), F.col("volume_owner")),
-            (_t(ns, "volumeInSchema"), iri.schema_iri(ns, "volume_catalog", "volume_schema")),
-        ),
-    )
-
-
-def query_history(ns: str) -> Mapping:
-    wh = F.col("compute.warehouse_id")
-    cl = F.col("compute.cluster_id")
-    compute = F.when(wh.isNotNull(), iri.warehouse_iri(ns, "workspace_id", wh)).when(
-        cl.isNotNull(), iri.cluster_iri(ns, "workspace_id", cl)
-    )
-    return Mapping(
-        subject=iri.query_iri(ns, "workspace_id", "statement_id"),
-        rdf_type=_t(ns, "Query"),
-        pairs=(
-            (_t(ns, "statementId"), F.col("statement_id")),
-            (_t(ns, "executedBy"), iri.user_iri(ns, "executed_by_user_id")),
-            (_t(ns, "executedInWorkspace"), iri.workspace_iri(ns, "workspace_id")),
-            (_t(ns, "queryCompute"), compute),
-        ),
-    )
-
-
-def warehouses(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.warehouse_iri(ns, "workspace_id", "warehouse_id"),
-        rdf_type=_t(ns, "Warehouse"),
-        pairs=(
-            (_t(ns, "warehouseId"), F.col("warehouse_id")),
-            (_t(ns, "warehouseName"), F.col("warehouse_name")),
-            (_t(ns, "warehouseInWorkspace"), iri.workspace_iri(ns, "workspace_id")),
-        ),
-    )
-
-
-def clusters(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.cluster_iri(ns, "workspace_id", "cluster_id"),
-        rdf_type=_t(ns, "Cluster"),
-        pairs=(
-            (_t(ns, "clusterId"), F.col("cluster_id")),
-            (_t(ns, "clusterName"), F.col("cluster_name")),
-            (_t(ns, "dbrVersion"), F.col("dbr_version")),
-            (_t(ns, "clusterOwnerEmail"), F.col("owned_by")),
-            (_t(ns, "clusterInWorkspace"), iri.workspace_iri(ns, "workspace_id")),
-        ),
-    )
-
-
-def users(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.user_iri(ns, "id"),
-        rdf_type=_t(ns, "User"),
-        pairs=((_t(ns, "userId"), F.col("id")),),
-        multi=((_t(ns, "userEmail"), F.col("emails")),),
-    )
-
-
-def pipelines(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.pipeline_iri(ns, "workspace_id", "pipeline_id"),
-        rdf_type=_t(ns, "Pipeline"),
-        pairs=(
-            (_t(ns, "pipelineId"), F.col("pipeline_id")),
-            (_t(ns, "pipelineName"), F.col("name")),
-            (_t(ns, "pipelineCreatorEmail"), F.col("created_by")),
-            (_t(ns, "pipelineRunAsEmail"), F.col("run_as")),
-            (_t(ns, "pipelineInWorkspace"), iri.workspace_iri(ns, "workspace_id")),
-        ),
-    )
-
-
-def _lineage_links(ns: str, read: str, write: str) -> tuple[tuple[str, F.Column], ...]:
-    src = F.when(
-        F.col("source_table_name").isNotNull(),
-        iri.table_iri(ns, "source_table_catalog", "source_table_schema", "source_table_name"),
-    )
-    tgt = F.when(
-        F.col("target_table_name").isNotNull(),
-        iri.table_iri(ns, "target_table_catalog", "target_table_schema", "target_table_name"),
-    )
-    return ((_t(ns, read), src), (_t(ns, write), tgt))
-
-
-def notebook_to_table(ns: str) -> Mapping:
-    nb = F.col("entity_metadata.notebook_id")
-    return Mapping(
-        subject=iri.notebook_iri(ns, "workspace_id", nb),
-        pairs=_lineage_links(ns, "notebookReadTable", "notebookWriteTable"),
-        where=nb.isNotNull(),
-    )
-
-
-def query_to_table(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.query_iri(ns, "workspace_id", "statement_id"),
-        pairs=_lineage_links(ns, "queryReadTable", "queryWriteTable"),
-        where=F.col("entity_metadata.sql_query_id").isNotNull(),
-    )
-
-
-def pipeline_to_table(ns: str) -> Mapping:
-    info = F.col("entity_metadata.dlt_pipeline_info")
-    return Mapping(
-        subject=iri.pipeline_iri(ns, "workspace_id", info["dlt_pipeline_id"]),
-        pairs=_lineage_links(ns, "pipelineReadTable", "pipelineWriteTable"),
-        where=info.isNotNull(),
-    )
-
+@cache
+def metadata_rules() -> dict[str, tuple[Rule, ...]]:
+    """The declared rules of each mapping, by its name."""
+    text = files("lakegraph.plans").joinpath("metadata_rules.csv").read_text(encoding="utf-8")
+    out: dict[str, list[Rule]] = {}
+    for n, row in enumerate(csv.DictReader(io.StringIO(text))):
+        name = row.pop("mapping")
+        lists = {k: tuple(row.pop(k).split()) for k in ("required", "absent")}
+        out.setdefault(name, []).append(Rule(f"{name}-{n}", **row, **lists, extended=True))
+    return {name: tuple(rules) for name, rules in out.items()}
 
-def workspaces(ns: str) -> Mapping:
-    return Mapping(
-        subject=iri.workspace_iri(ns, "workspace_id"),
-        rdf_type=_t(ns, "Workspace"),
-        pairs=(
-            (_t(ns, "workspaceName"), F.col("workspace_name")),
-            (_t(ns, "workspaceStatus"), F.col("status")),
-        ),
-    )
 
-
-# ---------------------------------------------------------------- source preparation
-
-
-def users_source(tables: Tables) -> DataFrame:
-    """Flattened users; a caller may register a stored users table as 'users'."""
-    try:
-        return tables._overrides["users"]
-    except KeyError:
-        return flatten_users(tables("user_directory"))
+def mapping_names(include_columns: bool = False) -> list[str]:
+    return [n for n in metadata_rules() if include_columns or n != "columns"]
 
 
 def pipelines_source(tables: Tables) -> DataFrame:
@@ -253,87 +55,59 @@ def pipelines_source(tables: Tables) -> DataFrame:
 
 def columns_source(tables: Tables) -> DataFrame:
     """One row per element of each table's columns list; NULL or empty lists give none."""
-    t = tables("table_info")
-    return t.select(
-        "table_catalog", "table_schema", "table_name", F.explode("columns").alias("c")
-    ).select(
-        "table_catalog",
-        "table_schema",
-        "table_name",
-        F.col("c.column_name").alias("column_name"),
-        F.col("c.data_type").alias("data_type"),
-    )
-
-
-@dataclass(frozen=True)
-class MappingSpec:
-    name: str
-    source: Callable[[Tables], DataFrame]
-    build: Callable[[str], Mapping]
-    group: str  # mappings of one group share a source and are fused into one scan
-
-
-def _read(name: str) -> Callable[[Tables], DataFrame]:
-    return lambda t: t(name)
+    keys = ["table_catalog", "table_schema", "table_name"]
+    return tables("table_info").select(*keys, F.explode("columns").alias("c")).select(*keys, "c.column_name", "c.data_type")
 
 
-# Mapping name, source preparation, mapping, fusion group.
-MAPPING_SPECS: dict[str, MappingSpec] = {
-    s.name: s
-    for s in (
-        MappingSpec("metastores", _read("metastores"), metastores, "metastores"),
-        MappingSpec("catalogs", _read("catalog_info"), catalogs, "catalogs"),
-        MappingSpec("schemata", _read("schema_info"), schemata, "schemata"),
-        MappingSpec("tables", _read("table_info"), tables, "tables"),
-        MappingSpec("volumes", _read("volume_info"), volumes, "volumes"),
-        MappingSpec("query_history", _read("query_history"), query_history, "query_history"),
-        MappingSpec("warehouses", _read("warehouses"), warehouses, "warehouses"),
-        MappingSpec("clusters", _read("clusters"), clusters, "clusters"),
-        MappingSpec("users", users_source, users, "users"),
-        MappingSpec("pipelines", pipelines_source, pipelines, "pipelines"),
-        MappingSpec("notebook_to_table", _read("table_lineage"), notebook_to_table, "lineage"),
-        MappingSpec("query_to_table", _read("table_lineage"), query_to_table, "lineage"),
-        MappingSpec("pipeline_to_table", _read("table_lineage"), pipeline_to_table, "lineage"),
-        MappingSpec("workspaces", _read("workspaces"), workspaces, "workspaces"),
-        MappingSpec("columns", columns_source, columns, "columns"),
-    )
+# Prepared sources, and the table each is made from.
+PREPARED = {
+    "users": ("user_directory", lambda t: flatten_users(t("user_directory"))),
+    "current_pipelines": ("pipeline_changes", pipelines_source),
+    "table_columns": ("table_info", columns_source),
 }
 
-DEFAULT_MAPPINGS = tuple(n for n in MAPPING_SPECS if n != "columns")
 
-
-def mapping_names(include_columns: bool = False) -> list[str]:
-    return list(DEFAULT_MAPPINGS) + (["columns"] if include_columns else [])
-
-
-def mapping_triples(
-    tables: Tables, name: str, ns: str = DEFAULT_NS, predicates: Iterable[str] | None = None
-) -> DataFrame:
-    """Triples of one mapping."""
-    spec = MAPPING_SPECS[name]
-    return map_triples(spec.source(tables), spec.build(ns), predicates)
+def rule_source(tables: Tables, name: str) -> DataFrame:
+    """Rows that rules over ``name`` read; a prepared source given as a table is taken as it is."""
+    if name in PREPARED and not tables.given(name):
+        return PREPARED[name][1](tables)
+    return tables(name)
+
+
+def check_rules(tables: Tables, rules: Iterable[Rule], ns: str = DEFAULT_NS) -> tuple[list[Rule], list[tuple[str, str]]]:
+    """Rules that can be applied, and (rule_id, reason) of those that can't."""
+    good, faulty = [], []
+    for rule in rules:
+        try:
+            compile_rule(rule, tables(rule.source).schema, ns)
+            good.append(rule)
+        except AnalysisException:
+            faulty.append((rule.rule_id, f"unknown source {rule.source!r}"))
+        except ValueError as reason:
+            faulty.append((rule.rule_id, str(reason)))
+    return good, faulty
+
+
+def rules_by_source(names: Iterable[str], more: Sequence[Rule] = ()) -> dict[str, list[Rule]]:
+    """Rules of the named mappings and further ones, by the source they read."""
+    out: dict[str, list[Rule]] = {}
+    for rule in [r for n in names for r in metadata_rules()[n]] + list(more):
+        out.setdefault(rule.source, []).append(rule)
+    return out
 
 
-def graph_parts(
-    tables: Tables,
-    ns: str = DEFAULT_NS,
-    include_columns: bool = False,
-    predicates: Iterable[str] | None = None,
-    names: Iterable[str] | None = None,
-) -> list[DataFrame]:
-    """One triple DataFrame per fusion group; mappings over one source share a scan."""
-    preds = None if predicates is None else set(predicates)
-    chosen = list(names) if names is not None else mapping_names(include_columns)
-    groups: dict[str, list[MappingSpec]] = {}
-    for n in chosen:
-        s = MAPPING_SPECS[n]
-        groups.setdefault(s.group, []).append(s)
-    parts = []
-    for specs in groups.values():
-        ms = [r for r in (s.build(ns).restrict(preds) for s in specs) if r is not None]
-        if ms:
-            parts.append(map_triples(specs[0].source(tables), ms))
-    return parts
+def source_triples(
+    tables: Tables, ns: str, rules: Mapping[str, Sequence[Rule]], predicates: Iterable[str] | None = None
+) -> dict[str, DataFrame]:
+    """Triples of each source that has rules making any of the predicates (default: all)."""
+    wanted = None if predicates is None else set(predicates)
+    out = {}
+    for source, own in rules.items():
+        used = [r for r in own if wanted is None or rule_predicate(r, ns) in wanted]
+        if used:
+            rows = rule_source(tables, source)
+            out[source] = map_triples(rows, [compile_rule(r, rows.schema, ns) for r in used])
+    return out
 
 
 def graph_triples(
@@ -344,10 +118,20 @@ def graph_triples(
     names: Iterable[str] | None = None,
 ) -> DataFrame:
     """Bag union of the mappings' triples (s, p, o); lazily planned, nothing runs yet."""
-    parts = graph_parts(tables, ns, include_columns, predicates, names)
-    if not parts:
-        return empty_triples(tables.spark)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    chosen = mapping_names(include_columns) if names is None else names
+    out = None
+    for part in source_triples(tables, ns, rules_by_source(chosen), predicates).values():
+        out = part if out is None else out.unionByName(part)
+    return empty_triples(tables.spark) if out is None else out
+
+
+def mapping_triples(
+    tables: Tables, name: str, ns: str = DEFAULT_NS, predicates: Iterable[str] | None = None
+) -> DataFrame:
+    """Triples of one mapping."""
+    return graph_triples(tables, ns, predicates=predicates, names=[name])
+
+
+def map_rows(rows: DataFrame, names: Sequence[str], ns: str = DEFAULT_NS) -> DataFrame:
+    """Triples that the named mappings make of rows at hand, such as a stream of their source."""
+    return map_triples(rows, [compile_rule(r, rows.schema, ns) for n in names for r in metadata_rules()[n]])

@@ -14,12 +14,13 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegraph.operators.history import latest_by_key
 
 MergeRule = Callable[[DataFrame | None, DataFrame], DataFrame]
+BUCKET = "__bucket"
 
 
 def replace_by_key(keys: Sequence[str]) -> MergeRule:
@@ -50,6 +51,20 @@ def newest_by_key(keys: Sequence[str], sequence: str) -> MergeRule:
     return rule
 
 
+def fold_by_key(keys: Sequence[str], **folds: Callable[[str], Column]) -> MergeRule:
+    """Per key fold each column over stored and incoming rows, such as ``F.min`` or ``F.max``.
+
+    Folds must not mind repeats, so that merging the same rows again changes nothing.
+    Rows may know only some of the columns; NULLs leave the others as they are.
+    """
+
+    def rule(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        both = incoming if stored is None else stored.unionByName(incoming)
+        return both.groupBy(*keys, BUCKET).agg(*[fold(c).alias(c) for c, fold in folds.items()])
+
+    return rule
+
+
 class KeyedTable:
     """A named table of rows merged batch by batch, stored in hash buckets of the key.
 
@@ -60,8 +75,6 @@ class KeyedTable:
     grows with the buckets it touches, not with the whole table.
     """
 
-    BUCKET = "__bucket"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -90,7 +103,7 @@ class KeyedTable:
         path, out = self.spark._jvm.org.apache.hadoop.fs.Path, {}
         for version in folders(root):
             if fs.exists(path(f"{version}/_SUCCESS")):
-                found = (f for f in folders(path(version)) if f"/{self.BUCKET}=" in f)
+                found = (f for f in folders(path(version)) if f"/{BUCKET}=" in f)
                 out |= {f.rsplit("=", 1)[1]: f for f in found}
         return out
 
@@ -108,15 +121,21 @@ class KeyedTable:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {body}")
 
     def merge(self, incoming: DataFrame) -> None:
-        cols = incoming.columns
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-        inc = incoming.withColumn(self.BUCKET, bucket)
-        touched = sorted(r[0] for r in inc.select(self.BUCKET).distinct().collect())
+        inc = incoming.withColumn(BUCKET, bucket).persist()  # read for the touched buckets and for the merge
+        try:
+            self._merge(inc, incoming)
+        finally:
+            inc.unpersist()
+
+    def _merge(self, inc: DataFrame, incoming: DataFrame) -> None:
+        cols = incoming.columns
+        touched = sorted(r[0] for r in inc.select(BUCKET).distinct().collect())
         if not touched:
             return
         state = self.state()
         stored_parts = [
-            self.spark.read.schema(incoming.schema).parquet(state[str(b)]).withColumn(self.BUCKET, F.lit(b))
+            self.spark.read.schema(incoming.schema).parquet(state[str(b)]).withColumn(BUCKET, F.lit(b))
             for b in touched
             if str(b) in state
         ]
@@ -125,11 +144,11 @@ class KeyedTable:
             stored = part if stored is None else stored.unionByName(part)
         merged = self.rule(stored, inc)
         version = f"{self.location}/v_{time.time_ns():020d}"
-        # One task per touched bucket writes that bucket's folder.
-        out = merged.select(*cols, self.BUCKET).repartition(len(touched), self.BUCKET)
-        out.write.partitionBy(self.BUCKET).parquet(version)
+        # Adaptive execution gives small buckets one task together and splits large ones.
+        out = merged.select(*cols, BUCKET).hint("rebalance", BUCKET)
+        out.write.partitionBy(BUCKET).parquet(version)
         for b in touched:
-            state[str(b)] = f"{version}/{self.BUCKET}={b}"
+            state[str(b)] = f"{version}/{BUCKET}={b}"
         self.publish(state, cols)
 
     def foreach_batch(self, prepare: Callable[[DataFrame], DataFrame] | None = None):

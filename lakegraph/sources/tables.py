@@ -34,7 +34,8 @@ class Tables:
 
     ``Tables(spark, root)`` reads ``root/<name>.parquet``;
     ``Tables(spark, database="meta")`` reads ``meta.<name>`` from the catalog;
-    ``overrides`` maps names to DataFrames that take precedence over both.
+    ``full_names`` gives single sources their own catalog table, whatever its schema;
+    ``overrides`` maps names to DataFrames that take precedence over all.
     """
 
     def __init__(
@@ -43,10 +44,12 @@ class Tables:
         root: str | None = None,
         database: str | None = None,
         overrides: MappingABC[str, DataFrame] | None = None,
+        full_names: MappingABC[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.database = database
+        self.full_names = dict(full_names or {})
         self._overrides = dict(overrides or {})
         self._cache: dict[str, DataFrame] = {}
 
@@ -59,7 +62,9 @@ class Tables:
         if name in self._overrides:
             return self._overrides[name]
         if name not in self._cache:
-            if self.root is not None:
+            if name in self.full_names:
+                df = self.spark.table(self.full_names[name])
+            elif self.root is not None:
                 df = self.spark.read.parquet(self.path(name))
             elif self.database is not None:
                 df = self.spark.table(f"{self.database}.{name}")
@@ -68,6 +73,9 @@ class Tables:
             self._cache[name] = df
         return self._cache[name]
 
+    def given(self, name: str) -> bool:
+        """Whether the caller named or passed this source."""
+        return name in self._overrides or name in self.full_names
+
     def with_overrides(self, **frames: DataFrame) -> Tables:
-        t = Tables(self.spark, self.root, self.database, {**self._overrides, **frames})
-        return t
+        return Tables(self.spark, self.root, self.database, {**self._overrides, **frames}, self.full_names)

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegraph.functions.terms import DEFAULT_NS
-from lakegraph.operators.mapping import map_triples
 from lakegraph.plans import metadata
-from lakegraph.sinks.keyed_table import KeyedTable, newest_by_key, replace_by_key
+from lakegraph.sinks.keyed_table import KeyedTable, fold_by_key, newest_by_key, replace_by_key
 
 LATENESS = "4 days"
 
@@ -64,12 +63,11 @@ def run_available(q: StreamingQuery) -> None:
 
 def lineage_triples_stream(lineage: DataFrame, ns: str = DEFAULT_NS) -> DataFrame:
     """Notebook, query and pipeline link triples of arriving lineage rows (one fused mapping)."""
-    ms = [metadata.notebook_to_table(ns), metadata.query_to_table(ns), metadata.pipeline_to_table(ns)]
-    return map_triples(lineage, ms)
+    return metadata.map_rows(lineage, ["notebook_to_table", "query_to_table", "pipeline_to_table"], ns)
 
 
 def query_triples_stream(history: DataFrame, ns: str = DEFAULT_NS) -> DataFrame:
-    return map_triples(history, metadata.query_history(ns))
+    return metadata.map_rows(history, ["query_history"], ns)
 
 
 def append_triples(triples: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -194,3 +192,43 @@ def dataflows_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current pipelines: newest change per pipeline, omitted when that change deletes it."""
     table = pipeline_state(spark, folder)
     return table.read().filter(F.col("delete_time").isNull()).select(*PIPELINE_COLUMNS)
+
+
+def record_arrivals(lineage: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What lineage rows and deliveries each know about a record, as one stream."""
+    known = lineage.select("record_id", "event_date", "workspace_id", F.lit(None).cast("timestamp").alias("arrived"))
+    arrived = deliveries.select(
+        "record_id",
+        F.lit(None).cast("date").alias("event_date"),
+        F.lit(None).cast("string").alias("workspace_id"),
+        F.col("delivered_at").alias("arrived"),
+    )
+    return known.unionByName(arrived)
+
+
+def completeness(records: DataFrame) -> DataFrame:
+    """Per day and workspace: records, those that arrived before the day closed (UTC), and the last arrival."""
+    day_end = (F.unix_date("event_date").cast("long") + 1) * 86_400_000_000
+    on_time = F.count_if(F.unix_micros("arrived") < day_end)
+    found = records.filter("event_date is not null").groupBy("event_date", "workspace_id")
+    found = found.agg(F.count("*").alias("records"), on_time.alias("on_time"), F.max("arrived").alias("complete_at"))
+    return found.select(
+        "event_date", "workspace_id", "records", "on_time", (F.col("records") - F.col("on_time")).alias("late"), "complete_at"
+    )
+
+
+def lineage_completeness(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
+    """Per day and workspace, how much lineage had arrived when the day closed.
+
+    Lineage rows and their deliveries are read as streams, and either may come
+    first, however late. A table keyed by record keeps what is known so far: the day and
+    workspace from the one, the earliest delivery from the other. The result is
+    that table's summary, so it is up to date after every batch. Records without a
+    delivery are late; deliveries of unknown records wait for their lineage row.
+    """
+    loc = stream_location(spark, "lineage_completeness", folder)
+    rule = fold_by_key(["record_id"], event_date=F.max, workspace_id=F.max, arrived=F.min)
+    table = KeyedTable(spark, _name("lineage_completeness", folder), rule, ["record_id"], buckets)
+    source = record_arrivals(read_stream(spark, folder, "table_lineage"), read_stream(spark, folder, "lineage_deliveries"))
+    run_available(merge_stream(source, table, f"{loc}/checkpoint", mode="append"))
+    return completeness(table.read())

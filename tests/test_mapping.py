@@ -26,7 +26,7 @@ def test_multivalued_emails_null_empty_and_null_elements(spark):
     df = spark.createDataFrame(
         [("1", None), ("2", []), ("3", ["a@x", None, "b@x"])], "id string, emails array<string>"
     )
-    got = rows(map_triples(df, metadata.users(NS)))
+    got = rows(metadata.map_rows(df, ["users"], NS))
     emails = [k for k in got if k[1] == NS + "userEmail"]
     types = [k for k in got if k[1] == RDF_TYPE]
     assert sorted(e[2] for e in emails) == ["a@x", "b@x"]
@@ -40,8 +40,9 @@ def test_compute_link_prefers_warehouse_then_cluster(spark):
         "workspace_id string, statement_id string, executed_by_user_id string, "
         "compute struct<type:string,warehouse_id:string,cluster_id:string>",
     )
-    got = map_triples(df, metadata.query_history(NS), [NS + "queryCompute", NS + "executedBy"])
+    got = metadata.map_rows(df, ["query_history"], NS)
     d = {(r.s, r.p): r.o for r in got.collect()}
+    assert got.filter(F.col("p") == NS + "queryCompute").count() == 2
     assert d[(NS + "query/w/s1", NS + "queryCompute")] == NS + "warehouse/w/wh"
     assert d[(NS + "query/w/s2", NS + "queryCompute")] == NS + "cluster/w/cl"
     assert (NS + "query/w/s3", NS + "queryCompute") not in d

@@ -2,7 +2,7 @@ from collections import Counter
 
 import pandas as pd
 
-from lakegraph.plans.graph import merge_graph, refresh_graph, source_fingerprint, stored_parts
+from lakegraph.plans.graph import merge_graph, refresh_graph, source_fingerprint, stored_state
 from lakegraph.sinks.keyed_table import KeyedTable, newest_by_key
 from lakegraph.sinks.ntriples import ntriples_lines, write_ntriples
 from lakegraph.sources.tables import Tables
@@ -30,27 +30,29 @@ def test_ntriples_escaping_and_round_trip(spark, scratch_dir):
 def test_refresh_twice_stores_rows_once_and_merge_rewrites_changed_parts(spark, data_dir):
     t = Tables(spark, data_dir + "/sf0.001")
     first = Counter(tuple(r) for r in refresh_graph(t, "kg_test_refresh", NS).collect())
-    parts_before = stored_parts(spark, "kg_test_refresh")
+    parts_before = stored_state(spark, "kg_test_refresh")
     second = Counter(tuple(r) for r in refresh_graph(t, "kg_test_refresh", NS).collect())
     assert first == second
-    parts_second = stored_parts(spark, "kg_test_refresh")
-    assert set(parts_second) == set(parts_before)
+    parts_second = stored_state(spark, "kg_test_refresh")
+    assert set(parts_second["sources"]) == set(parts_before["sources"])
     merged = merge_graph(t, "kg_test_refresh", NS)
     assert Counter(tuple(r) for r in merged.collect()) == first
-    # Nothing changed, so the merge kept every part table as it was.
-    assert stored_parts(spark, "kg_test_refresh") == parts_second
+    # Nothing changed, so the merge kept every source's triples as they were.
+    assert stored_state(spark, "kg_test_refresh") == parts_second
 
 
 def test_merge_rewrites_only_changed_sources(spark, data_dir):
     small = Tables(spark, data_dir + "/sf0.001")
     refresh_graph(small, "kg_test_merge", NS)
-    before = stored_parts(spark, "kg_test_merge")
+    before = stored_state(spark, "kg_test_merge")
     lineage = small("table_lineage")
     changed = small.with_overrides(table_lineage=lineage.limit(10))
     merged = merge_graph(changed, "kg_test_merge", NS)
-    after = stored_parts(spark, "kg_test_merge")
-    assert after["lineage"]["path"] != before["lineage"]["path"]
-    assert all(after[g] == before[g] for g in after if g != "lineage")
+    after = stored_state(spark, "kg_test_merge")
+    assert after["table"] == before["table"]
+    after, before = after["sources"], before["sources"]
+    assert after["table_lineage"]["load"] != before["table_lineage"]["load"]
+    assert all(after[g] == before[g] for g in after if g != "table_lineage")
     full = refresh_graph(changed, "kg_test_merge_full", NS)
     assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in full.collect())
 
