@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegraph.llm.text import Words, byte_slices
+from lakegraph.session import checkpoint_dir
 
 STEMS = (4, 5, 6)  # first bytes of a word that are features of their own
 RUN = 48  # words of a chain
@@ -90,65 +91,127 @@ def cut_chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.minimum(first + RUN, bounds[owner + 1])
 
 
-def label_features(labels: np.ndarray, owners: np.ndarray, hashes: np.ndarray, least: int = 4, ratio: float = 12.0) -> np.ndarray:
-    """The features that tell toxic documents from clean ones.
+def passage_features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Words, np.ndarray]]:
+    """Labels, words and word features of consecutive (toxic, passage) rows."""
+    for batch in batches:
+        labels, row = np.array(batch.column("toxic").to_pylist(), dtype=np.int64), 0
+        for data, offsets in byte_slices(batch.column("passage"), SLICE):
+            yield labels[row : row + len(offsets) - 1], *tokens(data, offsets)
+            row += len(offsets) - 1
 
-    Candidates stand in ``least`` toxic documents or more and are ``ratio`` times
-    as common there. They are taken greedily by the number of toxic documents that
-    hold them, down to half of ``least``; a document counts half as much after each
-    feature taken from it, so words that merely stand beside toxic ones are left out.
+
+def holders(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (feature, text) pairs, sorted by feature."""
+    features, owners = hashes.ravel(), np.tile(words.owner, len(hashes))
+    order = np.lexsort((owners, features))
+    features, owners = features[order], owners[order]
+    fresh = np.append(True, (features[1:] != features[:-1]) | (owners[1:] != owners[:-1]))[: len(features)]
+    return features[fresh], owners[fresh]
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Toxic and clean passages that hold each feature."""
+    for labels, words, hashes in passage_features(batches):
+        features, owners = holders(words, hashes)
+        names, place = np.unique(features, return_inverse=True)
+        bad = np.bincount(place, weights=labels[owners], minlength=len(names)).astype(np.int64)
+        columns = [names.view(np.int64), bad, np.bincount(place, minlength=len(names)) - bad]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["feature", "bad", "good"])
+
+
+def choose_features(held: list[np.ndarray], value: np.ndarray, least: int) -> np.ndarray:
+    """Indexes of the features that best account for the toxic passages.
+
+    ``held`` are the candidates in each toxic passage, ``value`` how much each tells.
+    They are taken greedily by the number of passages that hold them, down to half of
+    ``least``; a passage counts half as much after each feature taken from it, so
+    words that merely stand beside toxic ones are left out.
     """
-    order = np.lexsort((owners, hashes))
-    h, o = hashes[order], owners[order]
-    fresh = np.append(True, (h[1:] != h[:-1]) | (o[1:] != o[:-1]))
-    h, o = h[fresh], o[fresh]
-    toxic = labels[o] == 1
-    names, place = np.unique(h, return_inverse=True)
-    bad, good = np.bincount(place, weights=toxic), np.bincount(place, weights=~toxic)
-    n_bad, n_good = max(1, (labels == 1).sum()), max(1, (labels == 0).sum())
-    telling = (bad >= least) & (bad / n_bad >= ratio * (good + 0.5) / n_good)
-    use = toxic & telling[place]
-    place, o, taken = place[use], o[use], []
-    value = np.where(telling, 1 - good / n_good / np.maximum(bad / n_bad, 1e-12), 0.0)
-    share = np.ones(len(labels))
+    owners = np.repeat(np.arange(len(held)), [len(x) for x in held])
+    place = np.concatenate([np.zeros(0, dtype=np.int64), *held])
+    share, value, taken = np.ones(len(held)), value.copy(), []
     while len(place):
-        left = np.bincount(place, weights=share[o], minlength=len(names)) * value
+        left = np.bincount(place, weights=share[owners], minlength=len(value)) * value
         best = int(np.argmax(left))
         if left[best] < least / 2:
             break
         taken.append(best)
-        share[o[place == best]] /= 2
+        share[owners[place == best]] /= 2
         value[best] = 0
-    return np.sort(names[np.array(taken, dtype=np.int64)])
-
-
-def train_chain(texts: list[str], toxic: list[int], rounds: int = 80, rate: float = 0.4) -> Chain:
-    """Label words from labelled texts and fit the chain to them by gradient ascent."""
-    labels, column, base = np.array(toxic, dtype=int), pa.array(texts, pa.string()), 0
-    parts = []
-    for data, offsets in byte_slices(column, SLICE):
-        words, features = tokens(data, offsets)
-        parts.append((features, words.owner + base))
-        base += len(offsets) - 1
-    empty = Chain(np.zeros(0, dtype=np.uint64), np.zeros(0), -9.0, np.zeros((2, 2)))
-    if not parts:
-        return empty
-    hashes, owner = np.concatenate([x for x, _ in parts], axis=1), np.concatenate([x for _, x in parts])
-    telling = label_features(labels, np.tile(owner, len(hashes)), hashes.ravel())
+    return np.sort(np.array(taken, dtype=np.int64))
+
+
+def telling_features(passages: DataFrame, least: int = 4, ratio: float = 12.0) -> np.ndarray:
+    """The features that tell toxic passages from clean ones, in hash order.
+
+    Candidates stand in ``least`` toxic passages or more and are ``ratio`` times as
+    common there. Spark counts them; only candidates reach the driver.
+    """
+    sizes = {r["toxic"]: r["count"] for r in passages.groupBy("toxic").count().collect()}
+    n_bad, n_good = max(1, sizes.get(1, 0)), max(1, sizes.get(0, 0))
+    counted = passages.mapInArrow(_count_holders, "feature long, bad long, good long").groupBy("feature")
+    counted = counted.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    telling = (F.col("bad") >= least) & (F.col("bad") / n_bad >= ratio * (F.col("good") + 0.5) / n_good)
+    rows = counted.filter(telling).collect()
+    names = np.array([r["feature"] for r in rows], dtype=np.int64).view(np.uint64)
+    value = np.array([1 - r["good"] / n_good / (r["bad"] / n_bad) for r in rows])
+    order = np.argsort(names)
+    names, value = names[order], value[order]
+    known = Chain(names, np.zeros(len(names)), 0.0, np.zeros((2, 2)))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for labels, words, hashes in passage_features(batches):
+            features, owners = holders(words, hashes)
+            place = known.known(features)
+            use = place < len(names)
+            bounds = np.searchsorted(np.sort(owners[use]), np.arange(len(labels) + 1))
+            found = place[use][np.argsort(owners[use], kind="stable")]
+            yield pa.RecordBatch.from_arrays([pa.array([found[a:b].tolist() for a, b in zip(bounds, bounds[1:])], pa.list_(pa.int64()))], names=["held"])
+
+    held = passages.filter("toxic = 1").mapInArrow(find, "held array<long>").filter("size(held) > 0").collect()
+    return names[choose_features(sorted((np.array(r["held"]) for r in held), key=lambda x: x.tolist()), value, least)]
+
+
+def training_chains(passages: DataFrame, telling: np.ndarray, each: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Known features (kind, chain, word), marked words and real words of the chains to learn from.
+
+    Takes up to ``each`` chains with a telling word and as many without, by the hash
+    of their words.
+    """
+    known = Chain(telling, np.zeros(len(telling)), 0.0, np.zeros((2, 2)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for labels, words, hashes in passage_features(batches):
+            first, last = cut_chains(words.bounds)
+            spots, there = chains(first, last)
+            found = np.stack([known.known(h) for h in hashes]).astype(np.int32)
+            busy = ((found < len(telling)).any(axis=0)[spots] & there).any(axis=1)
+            mixed_words = np.where(there, hashes[0][spots], 0).sum(axis=1, dtype=np.uint64).view(np.int64)
+            rows = [np.ascontiguousarray(found[:, spot]).tobytes() for spot in spots]
+            columns = [busy, labels[words.owner[first]], last - first, mixed_words]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns] + [pa.array(rows, pa.binary())], names=["busy", "toxic", "words", "key", "known"])
+
+    found = passages.mapInArrow(cut, "busy boolean, toxic long, words long, key long, known binary")
+    order = [F.xxhash64("key"), "key", "toxic"]
+    rows = [r for busy in (True, False) for r in found.filter(F.col("busy") == busy).orderBy(*order).limit(each).collect()]
+    held = np.stack([np.frombuffer(r["known"], dtype=np.int32).reshape(-1, RUN) for r in rows], axis=1)
+    there = np.arange(RUN) < np.array([r["words"] for r in rows])[:, None]
+    held = np.where(there, held, len(telling))
+    marked = (held < len(telling)).any(axis=0) & (np.array([r["toxic"] for r in rows]) == 1)[:, None]
+    return held, marked, there
+
+
+def train_chain(passages: DataFrame, each: int = 2000, rounds: int = 80, rate: float = 0.4) -> Chain:
+    """Label words from labelled passages and fit the chain to them by gradient ascent.
+
+    ``passages`` has (toxic, passage). The driver gets the telling features and at most
+    twice ``each`` chains of words.
+    """
+    telling = telling_features(passages)
     if not len(telling):
-        return empty
+        return Chain(telling, np.zeros(0), -9.0, np.zeros((2, 2)))
     chain = Chain(telling, np.zeros(len(telling)), -3.0, np.zeros((2, 2)))
-    known = np.stack([chain.known(h) for h in hashes])
-    telling_word = (known < len(telling)).any(axis=0)
-    marked = telling_word & (labels[owner] == 1)
-    # Chains with a known feature, and as many of other words.
-    first, last = cut_chains(np.searchsorted(owner, np.arange(len(labels) + 1)))
-    spots, there = chains(first, last)
-    busy = (telling_word[spots] & there).any(axis=1)
-    rng = np.random.default_rng(2)
-    pick = np.concatenate([rng.permutation(np.flatnonzero(busy))[:2000], rng.permutation(np.flatnonzero(~busy))[:2000]])
-    spots, there = spots[pick], there[pick]
-    goal, held = marked[spots] & there, known[:, spots]
+    held, goal, there = training_chains(passages, telling, each)
     seen = np.zeros((2, 2))
     for x in range(2):
         for y in range(2):
@@ -193,28 +256,32 @@ def score_texts(chain: Chain, data: np.ndarray, offsets: np.ndarray, mark: float
     return scores, spans
 
 
-def sample_labelled(documents: DataFrame, labels: DataFrame, each: int, characters: int) -> tuple[list[str], list[int]]:
-    """Texts of about ``each`` documents of either label, chosen by a hash; longer ones give one passage."""
+def sample_labelled(documents: DataFrame, labels: DataFrame, each: int, characters: int) -> DataFrame:
+    """(toxic, passage) of about ``each`` documents of either label, chosen by a hash; longer ones give one passage."""
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null and toxic in (0, 1)")
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().toLocalIterator()}
     share = F.when(F.col("toxic") == 1, min(1.0, each / max(1, counts.get(1, 0)))).otherwise(min(1.0, each / max(1, counts.get(0, 0))))
     chosen = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)
     texts = documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")  # about 2 * each rows
     start = F.pmod(F.xxhash64("text"), F.greatest(F.char_length("text") - characters, F.lit(1))).cast("int") + 1
-    passages = texts.select("toxic", F.substring("text", start, F.lit(characters)).alias("passage"))
-    rows = sorted({(r["passage"], r["toxic"]) for r in passages.toLocalIterator()})
-    return [t for t, _ in rows], [y for _, y in rows]
+    return texts.select("toxic", F.substring("text", start, F.lit(characters)).alias("passage")).distinct()
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, each: int = 4000, characters: int = 20_000, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, labels: DataFrame, each: int = 4000, characters: int = 20_000, chains_each: int = 2000, threshold: float = 0.7
+) -> DataFrame:
     """Toxicity of every whole text: (doc_id, score, predicted, spans).
 
     The chain learns from the documents that ``labels``, rows of (doc_id, toxic)
-    with toxic 0 or 1, name; about ``each`` of either label are taken. ``spans``
-    are the toxic words as characters of the text (start, end exclusive). Null and
-    empty texts score 0; without labelled toxic rows every text scores near 0.
+    with toxic 0 or 1, name. About ``each`` of either label are taken, a passage of up to
+    ``characters`` from each, and of these up to ``chains_each`` runs of words with and as
+    many without a telling one. ``spans`` are the toxic words as characters of the text
+    (start, end exclusive). Null and empty texts score 0; without labelled toxic rows
+    every text scores near 0.
     """
-    chain = documents.sparkSession.sparkContext.broadcast(train_chain(*sample_labelled(documents, labels, each, characters)))
+    checkpoint_dir(documents.sparkSession)
+    passages = sample_labelled(documents, labels, each, characters).checkpoint()
+    chain = documents.sparkSession.sparkContext.broadcast(train_chain(passages, chains_each))
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
