@@ -17,8 +17,9 @@ from lakegraph.plans import activity_reports as ar
 from lakegraph.plans import catalog_reports as cr
 from lakegraph.plans import graph as graph_plan
 from lakegraph.plans import graph_reports as gr
-from lakegraph.plans import access, audit, identifiers, incidents, inference, learning, lineage, metadata, privileges
-from lakegraph.plans import statement_tables, vocabulary
+from lakegraph.plans import access, audit, handover, identifiers, incidents, inference, learning
+from lakegraph.plans import lineage, metadata, privileges
+from lakegraph.plans import similarity, statement_tables, vocabulary
 from lakegraph.sources.tables import Tables
 from lakegraph.streaming import jobs as streaming
 from lakegraph.sinks.ntriples import ntriples_lines, write_ntriples
@@ -155,6 +156,16 @@ def multi_writer_tables(spark: SparkSession, root: str) -> DataFrame:
     return gr.multi_writer_tables(_graph(spark, root), NS)
 
 
+def query_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Which user ran each query, and on which compute where that is known."""
+    return gr.query_runs(_graph(spark, root), NS)
+
+
+def tables_outside_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    """Tables whose schema the graph puts in no catalog."""
+    return gr.tables_outside_catalogs(_graph(spark, root), NS)
+
+
 def unread_tables(spark: SparkSession, root: str) -> DataFrame:
     """Tables that no notebook, query or pipeline reads."""
     return gr.unread_tables(_graph(spark, root), NS)
@@ -422,6 +433,11 @@ def unused_access(spark: SparkSession, root: str) -> DataFrame:
     return access.unused_access(Tables(spark, root))
 
 
+def leaver_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that users who left still own, run or hold grants on."""
+    return handover.leaver_holdings(Tables(spark, root), NS)
+
+
 def statement_table_use(spark: SparkSession, root: str) -> DataFrame:
     """Tables that finished statements name in their text, and whether lineage recorded that use."""
     return statement_tables.statement_table_use(Tables(spark, root))
@@ -476,3 +492,10 @@ def query_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
 def entity_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """A vector per linked graph entity from factorizing the link graph."""
     return learning.entity_embeddings(_graph(spark, root), NS)
+
+
+def entity_similarity(
+    spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """A vector per entity of the graph as lineage stood at ``as_of``, and its ten most similar ones."""
+    return similarity.entity_similarity(similarity.graph_before(Tables(spark, root), as_of, NS), NS)

@@ -15,9 +15,11 @@ sort-merge joins (with skew splitting) once it is not.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -184,6 +186,50 @@ def _closure_by_joins(e: DataFrame, max_hops: int | None) -> DataFrame:
     return _union(parts).select("src", "dst", F.col("hops").cast("int").alias("hops"))
 
 
+def reach_sets(edges: DataFrame) -> DataFrame:
+    """The same pairs as :func:`transitive_closure`, for graphs in which many nodes reach many others.
+
+    What a node reaches is kept as bitmaps over blocks of 32,768 nodes, so a round
+    moves one row per edge and block, not one per pair. Only sets that grew in the
+    last round are handed on, and a pair's hops are the round in which its bit
+    first appeared.
+    """
+    e, ids = encode_edges(edges)
+    bits = e.select("src", F.bitmap_bucket_number(F.col("dst") + 1).alias("block"), F.bitmap_bit_position(F.col("dst") + 1).alias("bit"))
+    known = _cut(bits.groupBy("src", "block").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    grown, rounds = known, [known.withColumn("hops", F.lit(1))]
+    while True:
+        handed = grown.withColumnRenamed("src", "dst").join(e, "dst").select("src", "block", "bits", F.lit(0).cast("long").alias("had"))
+        both = known.withColumn("had", F.bitmap_count("bits")).unionByName(handed).groupBy("src", "block")
+        sets = _cut(both.agg(F.bitmap_or_agg("bits").alias("bits"), F.max("had").alias("had")))
+        known, grown = sets.drop("had"), sets.filter(F.bitmap_count("bits") > F.col("had")).drop("had")
+        if grown.isEmpty():
+            break
+        rounds.append(grown.withColumn("hops", F.lit(len(rounds) + 1)))
+    sets = _union(rounds).repartition("src", "block").sortWithinPartitions("src", "block", "hops")
+    return decode(sets.mapInArrow(_new_bits, "src long, dst long, hops int"), ids, "src", "dst").select("src", "dst", "hops")
+
+
+BLOCK_BITS = 32_768
+PAIRS = 1 << 20  # pairs in one batch, at most
+
+
+def _new_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(src, dst, hops) of the bits that each set has and the one before it lacks."""
+    key, before = None, np.zeros(BLOCK_BITS // 8, dtype=np.uint8)
+    for batch in batches:
+        for start in range(0, len(batch), PAIRS // BLOCK_BITS):
+            found = []
+            for row in batch.slice(start, PAIRS // BLOCK_BITS).to_pylist():
+                if key != (row["src"], row["block"]):
+                    key, before = (row["src"], row["block"]), np.zeros(BLOCK_BITS // 8, dtype=np.uint8)
+                now = np.frombuffer(row["bits"], dtype=np.uint8)
+                dst = np.flatnonzero(np.unpackbits(now & ~before, bitorder="little")) + (row["block"] - 1) * BLOCK_BITS
+                found.append((np.full(len(dst), row["src"]), dst, np.full(len(dst), row["hops"], dtype=np.int32)))
+                before = now
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["src", "dst", "hops"])
+
+
 def star_components(edges: DataFrame) -> DataFrame:
     """Connected components over integer ids: (node, component), component = smallest member.
 

@@ -17,8 +17,9 @@ from lakegraph.functions.terms import (
     WRITE_PREDICATES,
     link_predicates,
 )
+from lakegraph.operators.graph_algorithms import _cut
 from lakegraph.operators.joins import anti_join
-from lakegraph.operators.patterns import Graph, match, pattern_frame
+from lakegraph.operators.patterns import Graph, absent, match, optional, pattern_frame
 
 
 def catalog_readers(g: Graph, ns: str) -> DataFrame:
@@ -78,14 +79,13 @@ def user_table_reads(g: Graph, ns: str) -> DataFrame:
 
 def compute_usage(g: Graph, ns: str) -> DataFrame:
     """Per compute IRI: distinct queries on it and distinct users of those queries."""
-    qc = match(g, ("?q", ns + "queryCompute", "?c"))
-    qu = match(g, ("?q", ns + "executedBy", "?u"))
-    queries = qc.groupBy("c").agg(F.count("*").alias("queries"))
-    users = qc.join(qu, "q").select("c", "u").distinct().groupBy("c").agg(F.count("*").alias("users"))
-    return (
-        queries.join(users, "c", "left")
-        .select(F.col("c").alias("compute_iri"), "queries", F.coalesce("users", F.lit(0)).alias("users"))
-    )
+    compute, user = ns + "queryCompute", ns + "executedBy"
+    t = g.triples([compute, user]).filter(F.col("p").isin(compute, user))
+    of = lambda p: F.collect_set(F.when(F.col("p") == p, F.col("o")))  # a query has few of either
+    queries = t.groupBy("s").agg(of(compute).alias("compute"), of(user).alias("users"))
+    ran = queries.select("s", "users", F.explode("compute").alias("compute_iri"))
+    ran = ran.select("s", "compute_iri", F.explode_outer("users").alias("user"))
+    return ran.groupBy("compute_iri").agg(F.countDistinct("s").alias("queries"), F.countDistinct("user").alias("users"))
 
 
 def table_popularity(g: Graph, ns: str) -> DataFrame:
@@ -132,6 +132,16 @@ def unread_tables(g: Graph, ns: str) -> DataFrame:
     return anti_join(tables, read, ["t"]).select(F.col("t").alias("table_iri"))
 
 
+def query_runs(g: Graph, ns: str) -> DataFrame:
+    """Which user ran each query, and on which compute where that is known: (q, u, c)."""
+    return optional(query_users(g, ns), g, ("?q", ns + "queryCompute", "?c"))
+
+
+def tables_outside_catalogs(g: Graph, ns: str) -> DataFrame:
+    """Tables whose schema the graph puts in no catalog, so that catalog reports miss them: (t, s)."""
+    return absent(match(g, ("?t", ns + "tableInSchema", "?s")), g, ("?s", ns + "inCatalog", "?c")).select("t", "s")
+
+
 def table_owner_users(g: Graph, ns: str) -> DataFrame:
     """Each (table, owner e-mail), with every directory user having that e-mail up to case and blanks."""
     owners = match(g, ("?t", ns + "tableOwnerEmail", "?e"))
@@ -147,12 +157,10 @@ def table_owner_users(g: Graph, ns: str) -> DataFrame:
 
 def predicate_statistics(g: Graph) -> DataFrame:
     """Per predicate: triples (bag), distinct subjects and distinct objects."""
-    t = g.triples()
-    # Count (p, s) and (p, o) pairs separately so each distinct is one shuffle on a narrow key.
-    triples = t.groupBy("p").agg(F.count("*").alias("triples"))
-    subj = t.select("p", "s").distinct().groupBy("p").agg(F.count("*").alias("subjects"))
-    obj = t.select("p", "o").distinct().groupBy("p").agg(F.count("*").alias("objects"))
-    return triples.join(subj, "p").join(obj, "p")
+    # Spark reads the graph once and counts distinct pairs of (p, s) and of (p, o) side by side.
+    return g.triples().groupBy("p").agg(
+        F.count("*").alias("triples"), F.countDistinct("s").alias("subjects"), F.countDistinct("o").alias("objects")
+    )
 
 
 def term_uses(g: Graph) -> DataFrame:
@@ -208,18 +216,26 @@ def dangling_links(g: Graph, ns: str) -> DataFrame:
     return anti_join(lk, subjects, ["o"]).select("s", "p", "o")
 
 
+GRID_TABLES = 1024  # reads and writes of one actor that meet in one group, at most about
+
+
 def lineage_edges(g: Graph, ns: str) -> DataFrame:
-    """Table-to-table flow edges: an actor read src and wrote dst (any time, any row)."""
-    parts = []
-    for r, w in (
-        ("notebookReadTable", "notebookWriteTable"),
-        ("queryReadTable", "queryWriteTable"),
-        ("pipelineReadTable", "pipelineWriteTable"),
-    ):
-        reads = pattern_frame(g, ("?x", ns + r, "?src"))
-        writes = pattern_frame(g, ("?x", ns + w, "?dst"))
-        parts.append(reads.join(writes, "x").select("src", "dst"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    """Table-to-table flow edges: an actor read src and wrote dst (any time, any row).
+
+    The links are read once and kept. An actor with many of them makes the product of
+    its reads and writes, so these are dealt to a grid of groups of even size and its
+    pairs are made in many tasks.
+    """
+    reads, writes = ([ns + p for p in side] for side in (READ_PREDICATES, WRITE_PREDICATES))
+    t = g.triples(reads + writes).filter(F.col("p").isin(reads + writes))
+    actor = F.array_position(F.array(*[F.lit(p) for p in reads + writes]), F.col("p")) % len(reads)  # its kind
+    links = _cut(t.select("s", actor.alias("kind"), F.col("p").isin(reads).alias("read"), "o").distinct())
+    sizes = links.groupBy("s", "kind").agg(F.count_if("read").alias("reads"), F.count_if(~F.col("read")).alias("writes"))
+    parts = lambda n: F.ceil(F.col(n) / GRID_TABLES)
+    sizes = sizes.filter("reads > 0 and writes > 0").select("s", "kind", parts("reads").alias("rows"), parts("writes").alias("columns"))
+    held = links.join(sizes, ["s", "kind"])
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("o"), F.col(n))
+    read = held.filter("read").select("s", "kind", F.col("o").alias("src"), own("rows").alias("row"), every("columns").alias("column"))
+    wrote = held.filter("not read").select("s", "kind", F.col("o").alias("dst"), every("rows").alias("row"), own("columns").alias("column"))
+    return read.join(wrote, ["s", "kind", "row", "column"]).select("src", "dst").distinct()

@@ -75,11 +75,6 @@ def _range_rows(ns: str, with_supertypes: bool) -> list[tuple[str, str]]:
     return rows
 
 
-def supertype_rules(spark: SparkSession, ns: str) -> DataFrame:
-    """(class, strict ancestor class) pairs."""
-    return _pairs(spark, ((ns + c, ns + a) for c in V.class_parents() for a in V.class_ancestors(c)))
-
-
 def _spark(g: Graph) -> SparkSession:
     return g.triples([RDF_TYPE]).sparkSession
 
@@ -116,18 +111,29 @@ def domain_range_types(g: Graph, ns: str, with_supertypes: bool = False) -> Data
 
 
 def supertypes(g: Graph, ns: str) -> DataFrame:
-    """Ancestor classes of every asserted or domain/range-entailed type."""
-    spark = _spark(g)
-    rules = supertype_rules(spark, ns)
-    asserted = g.triples([RDF_TYPE]).filter(F.col("p") == RDF_TYPE)
-    types = asserted.unionByName(domain_range_types(g, ns))
+    """Ancestor classes of every asserted or domain/range-entailed type.
+
+    One scan of the graph: the rules say what each predicate, or each asserted
+    class, makes of the subject or the object.
+    """
+    rows = {("T|" + ns + c, False, ns + a) for c in V.class_parents() for a in V.class_ancestors(c)}
+    for entailed, of_object in ((_domain_rows(ns, False), False), (_range_rows(ns, False), True)):
+        rows |= {("P|" + p, of_object, ns + a) for p, c in entailed for a in V.class_ancestors(c.removeprefix(ns))}
+    rules = F.broadcast(_spark(g).createDataFrame(sorted(rows), "key string, of_object boolean, class string"))
+    t = g.triples(sorted({RDF_TYPE} | {key[2:] for key, _, _ in rows if key.startswith("P|")}))
     return (
-        types.join(rules, types["o"] == rules["k"])
-        .select("s", F.lit(RDF_TYPE).alias("p"), F.col("v").alias("o"))
+        t.withColumn("key", _rule_key())
+        .join(rules, "key")
+        .select(F.when(F.col("of_object"), F.col("o")).otherwise(F.col("s")).alias("s"), F.lit(RDF_TYPE).alias("p"), F.col("class").alias("o"))
         .distinct()
     )
 
 
+def _rule_key() -> F.Column:
+    """What rules go by: the asserted class of type triples, the predicate of others."""
+    return F.when(F.col("p") == RDF_TYPE, F.concat(F.lit("T|"), "o")).otherwise(F.concat(F.lit("P|"), "p"))
+
+
 _RULE = T.StructType(
     [
         T.StructField("key", T.StringType(), False),
@@ -166,8 +172,7 @@ def entail(g: Graph, ns: str) -> DataFrame:
     spark = _spark(g)
     t = g.triples()
     rules = entailment_rules(spark, ns)
-    key = F.when(F.col("p") == RDF_TYPE, F.concat(F.lit("T|"), "o")).otherwise(F.concat(F.lit("P|"), "p"))
-    j = t.withColumn("key", key).join(rules, "key", "left")
+    j = t.withColumn("key", _rule_key()).join(rules, "key", "left")
     derived = F.when(
         F.col("out_p").isNotNull(),
         F.struct(

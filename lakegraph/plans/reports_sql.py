@@ -6,7 +6,7 @@ the Spark jobs over the same tables registered as views under their names.
 
 from __future__ import annotations
 
-from lakegraph.plans.graph_sql import NS
+from lakegraph.plans.graph_sql import NS, _table_iri
 
 USERS_INGEST_SQL = """
 SELECT id, active, display_name, list_transform(groups, lambda g: g.value) AS groups,
@@ -223,3 +223,40 @@ ids AS (
 SELECT any_value(kind) AS kind, iri, count(DISTINCT keys) AS keys FROM ids
 GROUP BY iri HAVING count(DISTINCT keys) >= 2
 """
+
+_SECURABLES = {
+    "catalog": ("catalog_info", f"'{NS}catalog/' || {_enc('catalog_name')}", "catalog_owner"),
+    "schema": ("schema_info", f"'{NS}schema/' || {_enc('catalog_name')} || '/' || {_enc('schema_name')}", "schema_owner"),
+    "table": ("table_info", _table_iri("table_catalog", "table_schema", "table_name"), "table_owner"),
+    "volume": (
+        "volume_info",
+        f"'{NS}volume/' || {_enc('volume_catalog')} || '/' || {_enc('volume_schema')} || '/' || {_enc('volume_name')}",
+        "volume_owner",
+    ),
+}
+
+
+def _newest(table: str, key: str) -> str:
+    return f"""(SELECT * FROM (SELECT *, max(delete_time IS NOT NULL) OVER (PARTITION BY workspace_id, {key}) AS gone
+      FROM (SELECT *, rank() OVER (PARTITION BY workspace_id, {key} ORDER BY change_time DESC NULLS LAST) AS r FROM {table})
+      WHERE r = 1) WHERE NOT gone)"""
+
+
+LEAVER_HOLDINGS_SQL = "WITH held AS (" + "\nUNION ALL\n".join(
+    [f"SELECT '{k}' AS kind, {iri} AS object, 'owner' AS role, {owner} AS a FROM {t}" for k, (t, iri, owner) in _SECURABLES.items()]
+    + [
+        f"SELECT '{k}', {iri}, 'grantee', g.principal FROM (SELECT *, unnest(grants) AS g FROM {t})"
+        for k, (t, iri, _) in _SECURABLES.items()
+    ]
+    + [f"SELECT 'cluster', '{NS}cluster/' || {_k('workspace_id')} || '/' || {_k('cluster_id')}, 'owner', owned_by FROM {_newest('clusters', 'cluster_id')}"]
+    + [
+        f"SELECT 'pipeline', '{NS}pipeline/' || {_k('workspace_id')} || '/' || {_k('pipeline_id')}, '{role}', {c} FROM {_newest('pipeline_changes', 'pipeline_id')}"
+        for role, c in (("creator", "created_by"), ("run_as", "run_as"))
+    ]
+) + """), leavers AS (
+  SELECT DISTINCT id, lower(trim(a)) AS a FROM (
+    SELECT id, user_name AS a FROM user_directory WHERE NOT active
+    UNION ALL SELECT id, unnest(list_transform(emails, lambda e: e.value)) FROM user_directory WHERE NOT active)
+)
+SELECT DISTINCT id AS user_id, kind, object, role FROM held JOIN leavers ON lower(trim(held.a)) = leavers.a
+"""

@@ -46,6 +46,8 @@ CASES = {
     "dangling_links": G.DANGLING_LINKS_SQL,
     "lineage_edges": G.LINEAGE_EDGES_SQL,
     "match_graph": G.QUERY_TABLE_CONTAINERS_SQL,
+    "query_runs": G.QUERY_RUNS_SQL,
+    "tables_outside_catalogs": G.TABLES_OUTSIDE_CATALOGS_SQL,
     "mapping_views": G.MAPPING_VIEWS_SQL,
     "graph_triples": G.GRAPH_SQL,
     "users_ingest": R.USERS_INGEST_SQL,
@@ -62,6 +64,7 @@ CASES = {
     "lineage_daily_activity": R.LINEAGE_DAILY_ACTIVITY_SQL,
     "stale_tables": R.STALE_TABLES_SQL,
     "table_workspace_spread": R.TABLE_WORKSPACE_SPREAD_SQL,
+    "leaver_holdings": R.LEAVER_HOLDINGS_SQL,
     "iri_collisions": R.IRI_COLLISIONS_SQL,
     "infer_superproperties": X.INFER_SUPERPROPERTIES_SQL,
     "infer_domain_range": X.INFER_DOMAIN_RANGE_SQL,

@@ -58,7 +58,7 @@ node = st.sampled_from(list("abcdef"))
 def test_closure_matches_brute_force(spark, edges):
     want = brute_closure(set(edges))
     e = edges_df(spark, edges)
-    by_search = {(r.src, r.dst): r.hops for r in ga.transitive_closure(e).collect()}
+    by_search = {(r.src, r.dst): r.hops for r in ga.reach_sets(e).collect()}
     by_joins = {(r.src, r.dst): r.hops for r in ga.transitive_closure(e).collect()}
     assert by_search == want and by_joins == want
 
