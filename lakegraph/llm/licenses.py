@@ -12,22 +12,39 @@ token rule out most of the rest before tokens are compared.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakegraph.llm.matches import match_spans, once
+from lakegraph.llm.matches import once
 
 # Short notices by which works name their license.
 TEMPLATES = (
+    ("agpl-3", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("bsd", "Released under the BSD License"),
+    ("cc-by", "Licensed under CC BY 4.0"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution license"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial license"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives license"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike license"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives license"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike license"),
+    ("gpl-2", "This work is licensed under the GNU General Public License, version 2"),
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
+    ("lgpl-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("lgpl-3", "This work is licensed under the GNU Lesser General Public License, version 3"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
 
@@ -48,25 +65,45 @@ def phrase_pattern() -> str:
     return f"(?i)(?<=^|{GAP})(?:{phrases})(?={GAP}|$)"
 
 
+def telling_tokens(tokens: dict[int, frozenset[str]], labels: dict[int, str], needed: dict[int, int], one: int) -> tuple[list[str], list[list[str]]]:
+    """What tells a template's license from those with almost the same notice.
+
+    First the tokens a block must hold: those that are missing from another
+    license's notice which would match otherwise. Then sets of tokens of which it
+    must not hold all: what a longer notice has more than this one.
+    """
+    must, barred = set(), []
+    for other, theirs in tokens.items():
+        if labels[other] != labels[one] and len(tokens[one] & theirs) >= needed[one]:
+            must |= tokens[one] - theirs
+            if tokens[one] < theirs:
+                barred.append(sorted(theirs - tokens[one]))
+    return sorted(must), sorted(barred)
+
+
 def ordered_templates(documents: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """Each template with its length in words, its distinct tokens, rarest in the corpus first, and the overlap it asks for."""
+    """Each template with its length in words, its distinct tokens, rarest in the corpus first, the overlap it asks for, and what tells it apart."""
     spark = documents.sparkSession
     listed = sorted({t for r in templates.select(words(F.col("text")).alias("w")).toLocalIterator() for t in r["w"]})
     seen = F.array_intersect(words(F.col("text")), F.array(*map(F.lit, listed)))
     counts = {r["token"]: r["count"] for r in documents.select(F.explode(seen).alias("token")).groupBy("token").count().toLocalIterator()}
+    found = [r for r in templates.select("label", words(F.col("text")).alias("w")).toLocalIterator() if r["w"]]
+    sets = {i: frozenset(r["w"]) for i, r in enumerate(found)}
+    labels = {i: r["label"] for i, r in enumerate(found)}
+    needed = {i: math.ceil(threshold * len(t) - 1e-9) for i, t in sets.items()}
     rows = []
-    for r in templates.select("label", words(F.col("text")).alias("w")).toLocalIterator():
-        tokens = sorted(set(r["w"]), key=lambda t: (counts.get(t, 0), t))
-        if tokens:
-            rows.append(Row(label=r["label"], length=len(r["w"]), tokens=tokens, needed=math.ceil(threshold * len(tokens) - 1e-9)))
-    return spark.createDataFrame(rows, "label string, length int, tokens array<string>, needed int")
+    for i, r in enumerate(found):
+        must, barred = telling_tokens(sets, labels, needed, i)
+        tokens = sorted(sets[i], key=lambda t: (counts.get(t, 0), t))
+        rows.append(Row(label=r["label"], length=len(r["w"]), tokens=tokens, needed=needed[i], must=must, barred=barred))
+    return spark.createDataFrame(rows, "label string, length int, tokens array<string>, needed int, must array<string>, barred array<array<string>>")
 
 
 def match_templates(documents: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """Labels and best containment of every text with a matching block: (doc_id, text_key, found, containment)."""
     known = ordered_templates(documents, templates, threshold)
     prefix = F.slice("tokens", 1, F.size("tokens") - F.col("needed") + 1)
-    index = known.select("label", "length", "tokens", "needed", F.posexplode(prefix).alias("position", "token"))
+    index = known.select("label", "length", "tokens", "needed", "must", "barred", F.posexplode(prefix).alias("position", "token"))
     rare = sorted({r["token"] for r in index.select("token").toLocalIterator()})
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     # One search for the rare tokens as whole words; only texts and lines with one are cut into words.
@@ -84,7 +121,9 @@ def match_templates(documents: DataFrame, templates: DataFrame, threshold: float
     keyed = keyed.unionByName(wrapped.withColumn("block", around).drop("words", "at"))
     near = keyed.filter((F.size("block") >= F.col("needed")) & (F.size("tokens") - F.col("position") >= F.col("needed")))
     shared = F.size(F.array_intersect("block", "tokens"))
+    holds = lambda tokens: F.size(F.array_except(tokens, "block")) == 0
     matched = near.withColumn("shared", shared).filter(F.col("shared") >= F.col("needed"))
+    matched = matched.filter(holds(F.col("must")) & ~F.exists("barred", holds))
     return matched.groupBy("doc_id", "text_key").agg(
         F.collect_set("label").alias("found"), F.max(F.col("shared") / F.size("tokens")).alias("containment")
     )
@@ -98,27 +137,29 @@ def find_licenses(documents: DataFrame, templates: DataFrame | None = None, thre
     ``last_word`` are the smallest and largest word at which one begins, and
     ``base_labels`` their labels; ``labels`` adds those of templates that a block
     contains. The score is 1 with a phrase, else the best containment found, else
-    0. Null or empty texts have no words. ``templates`` has (label, text), one
-    short notice a row, and is held by every task: at most 10,000 rows.
+    0. Null or empty texts have no words. Where two licenses have almost the same
+    notice, a block must also hold the words that tell them apart. ``templates`` has
+    (label, text), one short notice a row, and is held by every task: at most 1,000.
     """
     spark = documents.sparkSession
     if templates is None:
         templates = spark.createDataFrame(list(TEMPLATES), "label string, text string")
-    elif templates.limit(10_001).count() > 10_000:
-        raise ValueError("at most 10,000 license templates")
+    elif templates.limit(1001).count() > 1000:
+        raise ValueError("at most 1,000 license templates")
     text = F.col("text")
-    labels = F.create_map(*[F.lit(x) for label, phrase in PHRASES for x in (phrase.split()[0], label)])
 
-    def place(s: Column) -> Column:
-        before = F.substring(text, F.lit(1), s["start"])
-        first = F.regexp_extract(F.translate(s["value"], UPPER, LOWER), "^[a-z]+", 0)
-        return F.struct(F.size(words(before)).cast("long").alias("word"), F.element_at(labels, first).alias("label"))
+    def places(found: Column) -> Column:
+        """Where phrases begin among the words, in one pass over them."""
+        next_is = lambda i, words: functools.reduce(Column.__and__, [F.get(found, i + k) == w for k, w in enumerate(words)])
+        begun = F.transform(found, lambda _, i: F.coalesce(*[F.when(next_is(i, p.split()), F.struct(i.cast("long").alias("word"), F.lit(label).alias("label"))) for label, p in PHRASES]))
+        return F.filter(begun, lambda p: p.isNotNull())
 
+    none = F.expr("cast(array() as array<struct<word:long,label:string>>)")
     base = documents.select(
         "doc_id",
         F.xxhash64("text").alias("text_key"),
         F.size(words(text)).cast("long").alias("n_words"),
-        F.transform(match_spans(text, phrase_pattern()), place).alias("places"),
+        F.when(text.rlike(phrase_pattern()), once(words(text), places)).otherwise(none).alias("places"),
     )
     found = match_templates(documents.select("doc_id", "text"), templates, threshold)
     both = base.alias("b").join(found.alias("f"), F.col("b.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("b.text_key") == F.col("f.text_key")), "left")

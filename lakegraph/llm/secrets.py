@@ -3,9 +3,9 @@
 Strings outside the known formats are judged by a battery of randomness tests
 for the encoding that their characters suggest: evenness over the alphabet,
 runs above and below its middle, and correlation of neighbours. A string that
-fails is structured text. Failures are decided by the Benjamini-Hochberg rule
-within each length class, since longer strings give the tests more power; what
-doesn't fail is reported. All work is SQL expressions over whole texts.
+fails is structured text. How much may fail is decided by the share of structured
+strings among those reported, within each length class, since longer strings give
+the tests more power. All work is SQL expressions over whole texts.
 """
 
 from __future__ import annotations
@@ -22,18 +22,22 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_STRING = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
-# Strings that an encoder may have written: long runs with letters and digits.
-ENCODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+# Strings that an encoder may have written: long runs with letters and digits, not beside a known secret.
+HIDDEN = "\x01"
+ENCODED = rf"(?<![A-Za-z0-9+/_{HIDDEN}-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{{20,}}+(?!{HIDDEN})"
 
-# Alphabets by encoding, narrowest first.
+COMMON, RARE, DIGITS = "etaoinshrdlu", "bcfgjkmpqvwxyz", "0123456789"  # letters of ordinary words, and the others
+
+# Alphabets by encoding, narrowest first, and the parts whose shares tell words from random draws.
 ALPHABETS = (
-    ("0123456789abcdef", r"^[0-9a-f]+$"),
-    ("0123456789ABCDEF", r"^[0-9A-F]+$"),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^[A-Z2-7]+$"),
-    ("0123456789abcdefghijklmnopqrstuvwxyz", r"^[0-9a-z]+$"),
-    ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"^[0-9A-Z]+$"),
+    ("0123456789abcdef", r"^[0-9a-f]+$", ("0123", "4567", "89ab", "cdef")),
+    ("0123456789ABCDEF", r"^[0-9A-F]+$", ("0123", "4567", "89AB", "CDEF")),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^[A-Z2-7]+$", (COMMON.upper(), RARE.upper(), "234567")),
+    ("0123456789abcdefghijklmnopqrstuvwxyz", r"^[0-9a-z]+$", (COMMON, RARE, DIGITS)),
+    ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"^[0-9A-Z]+$", (COMMON.upper(), RARE.upper(), DIGITS)),
 )
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+BASE64_PARTS = (COMMON, RARE, (COMMON + RARE).upper(), DIGITS + "+/")
 
 LEVELS = 64  # p-values are compared in steps of a quarter power of two
 
@@ -44,19 +48,26 @@ def two_sided(z: Column) -> Column:
     return 2 / (1 + F.exp(1.5976 * a + 0.070565992 * a * a * a))
 
 
+def evenness(value: Column, parts: tuple[str, ...], size: int) -> Column:
+    """Chi-squared test of how a string divides over parts of its alphabet, as a normal value."""
+    n, squares, free = F.char_length(value), F.lit(0.0), len(parts) - 1
+    for part in parts:
+        expected = n * len(part) / size
+        found = n - F.char_length(F.translate(value, part, ""))
+        squares = squares + (found - expected) * (found - expected) / expected
+    return (F.cbrt(squares / free) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5
+
+
 def randomness(value: Column) -> Column:
     """p-value of a string as uniform draws from its alphabet: three tests, Bonferroni-combined."""
-    alphabet = F.lit(BASE64)
-    for letters, pattern in reversed(ALPHABETS):
+    alphabet, even = F.lit(BASE64), evenness(F.translate(value, "-_", "+/"), BASE64_PARTS, len(BASE64))
+    for letters, pattern, parts in reversed(ALPHABETS):
         alphabet = F.when(value.rlike(pattern), F.lit(letters)).otherwise(alphabet)
+        even = F.when(value.rlike(pattern), evenness(value, parts, len(letters))).otherwise(even)
 
     def battery(x: Column) -> Column:
         """x: ranks in the alphabet, scaled to the middles of equal steps between 0 and 1."""
         n = F.size(x).cast("double")
-        within = lambda q: F.size(F.filter(x, lambda v: F.floor(v * 4) == q))
-        quarters = [within(q) for q in range(4)]
-        squares = sum(((c - n / 4) * (c - n / 4) for c in quarters), F.lit(0.0)) / (n / 4)
-        even = (F.cbrt(squares / 3) - (1 - 2 / 27)) / (2 / 27) ** 0.5  # chi-squared of 3 degrees as a normal value
         pairs = F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         high = F.size(F.filter(x, lambda v: v >= 0.5)).cast("double")
         mean = 2 * high * (n - high) / n
@@ -85,27 +96,41 @@ def level(p: Column) -> Column:
 
 
 def structure_limits(documents: DataFrame, rate: float) -> dict[int, int]:
-    """For each length class, the level of p from which a string counts as structured.
-
-    The Benjamini-Hochberg rule on counts: the largest p whose expected number of
-    random strings below it is at most ``rate`` of all strings below it. Only
-    counts by class and level reach the driver, at most a few thousand.
+    """For each length class, the level of p up to which strings are reported as random.
+
+    Random strings spread evenly over all p-values, structured ones gather at small
+    values. The strings with large p-values therefore tell how many random ones there
+    are, and those beyond that number are structured. The limit is the smallest p
+    from which at most ``rate`` of the strings are structured; long strings, for which
+    the tests have more power, get a lower one. Only counts by class and level reach
+    the driver, at most a few thousand.
     """
-    found = documents.select(F.explode(match_spans(F.col("text"), ENCODED)).alias("s")).select(F.col("s.value").alias("value"))
+    known = with_known_hidden(F.col("text"))
+    found = documents.select(F.explode(match_spans(known, ENCODED)).alias("s")).select(F.col("s.value").alias("value"))
     counts = found.groupBy(length_class(F.col("value")).alias("size"), level(randomness(F.col("value"))).alias("level")).count()
     by_class: dict[int, dict[int, int]] = {}
     for r in counts.toLocalIterator():
         by_class.setdefault(r["size"], {})[r["level"]] = r["count"]
     limits = {}
     for size, levels in by_class.items():
-        total, below, limits[size] = sum(levels.values()), 0, LEVELS
-        for step in range(LEVELS - 1, -1, -1):
-            below += levels.get(step, 0)
-            if below and 2 ** (-step / 4) * total <= rate * below:
-                limits[size] = step
+        above = [sum(n for step, n in levels.items() if step < limit) for limit in range(LEVELS + 1)]
+        random = max(above[limit] / (1 - 2 ** (-limit / 4)) for limit in (4, 8))
+        fits = lambda limit: above[limit] - random * (1 - 2 ** (-limit / 4)) <= rate * above[limit]
+        limits[size] = max((limit for limit in range(4, LEVELS + 1) if above[limit] and fits(limit)), default=0)
     return limits
 
 
+def with_known_hidden(text: Column) -> Column:
+    """The text with a mark in place of each character of the known formats, so that no other string is found there."""
+    for pattern in (ASSIGNMENT, ACCESS_KEY, HEX_STRING):
+        found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+        counts = (lambda v: F.char_length(F.regexp_extract(v, ASSIGNMENT, 2)) >= 6) if pattern == ASSIGNMENT else (lambda v: F.lit(True))
+        hidden = F.transform(found, lambda v: F.when(counts(v), F.repeat(F.lit(HIDDEN), F.char_length(v))).otherwise(v))
+        pieces = F.zip_with(gaps, hidden, lambda gap, mark: F.concat(gap, F.coalesce(mark, F.lit(""))))
+        text = F.when(text.rlike(pattern), F.array_join(pieces, "")).otherwise(text)
+    return text
+
+
 def find_secrets(documents: DataFrame, rate: float = 0.05) -> DataFrame:
     """Add ``secrets``: array of (start, end, value, kind) by start, then kind, to every document.
 
@@ -127,11 +152,8 @@ def find_secrets(documents: DataFrame, rate: float = 0.05) -> DataFrame:
     table = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in limits.items())) if limits else F.expr("map(0, 0)")
     random = lambda s: level(randomness(s["value"])) < F.coalesce(F.element_at(table, length_class(s["value"])), F.lit(LEVELS))
 
-    def with_random(known: Column) -> Column:
-        apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return F.concat(known, of_kind(F.filter(F.filter(match_spans(text, ENCODED), apart), random), "random"))
-
-    return documents.withColumn("secrets", F.array_sort(once(base, with_random)))
+    others = F.filter(match_spans(with_known_hidden(text), ENCODED), random)
+    return documents.withColumn("secrets", F.array_sort(F.concat(base, of_kind(others, "random"))))
 
 
 def joined_spans(spans: Column) -> Column:
@@ -153,8 +175,12 @@ def redact(documents: DataFrame, rate: float = 0.05, mark: str = "[SECRET]") ->
         rest = lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text")))
         return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, rest)
 
-    found = find_secrets(documents, rate)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, cut(F.col("secrets"))).otherwise(F.col("text"))).drop("secrets")
+    columns = documents.columns
+    own = documents.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])  # a column may be named secrets
+    text = columns.index("text")
+    found = find_secrets(own.withColumnRenamed(f"c{text}", "text"), rate)
+    clean = F.when(F.size("secrets") > 0, cut(F.col("secrets"))).otherwise(F.col("text"))
+    return found.select(*[(clean if i == text else F.col(f"c{i}")).alias(c) for i, c in enumerate(columns)])
 
 
 def secret_digest(documents: DataFrame) -> DataFrame:
