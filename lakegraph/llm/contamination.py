@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Lower-cases A-Z and blanks every other ASCII character that isn't a letter or digit.
 # Bytes from 0x80 up belong to non-ASCII characters, which are all parts of words.
@@ -125,7 +126,7 @@ def find_contamination(
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(size // block_chars) + 1
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.col("text")).filter("text is not null")
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    given = T.StructType([T.StructField("doc_id", documents.schema["doc_id"].dataType)])  # may hold names that DDL can't
     found = documents.select(
         "doc_id", "text", F.expr("cast(array() as array<string>) as items"), F.expr("cast(array() as array<struct<first:long,last:long,start:long,end:long>>) as hits")
     )
@@ -133,7 +134,7 @@ def find_contamination(
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         held = documents.sparkSession.sparkContext.broadcast([tuple(r) for r in part.toLocalIterator()])
         more = block < blocks - 1
-        found = found.mapInArrow(_scan(held, window, more), f"doc_id {kind}, {HITS}" + ", text string" * more)
+        found = found.mapInArrow(_scan(held, window, more), T.StructType(given.fields + T.StructType.fromDDL(HITS + ", text string" * more).fields))
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["last"] - h["first"] + 1)
     return found.withColumn("n_hit", n_hit).select(
         "doc_id",

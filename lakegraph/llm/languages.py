@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from lakegraph.llm.text import byte_slices
 
+SLICE_BYTES = 1 << 20  # of text that a task reads at once
+
 WINDOW = 64
 PAD = 256
 LANES = 1024  # windows read side by side
@@ -245,7 +247,7 @@ def predict_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
             best, chance = np.zeros(len(known), dtype=int), np.zeros(len(known))
             names = network.value.languages if network.value else []
             if names:
-                parts = [network.value.pooled(*s) for s in byte_slices(batch.column("text"))]
+                parts = [network.value.pooled(*s) for s in byte_slices(batch.column("text"), SLICE_BYTES)]
                 pooled = np.concatenate(parts) if parts else np.zeros((0, len(names)))
                 best, chance = pooled.argmax(axis=1), np.where(known, pooled.max(axis=1), 0.0)
             found = [names[k] if ok and names else "und" for k, ok in zip(best, known)]

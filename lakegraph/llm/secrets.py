@@ -10,12 +10,13 @@ the tests more power. All work is SQL expressions over whole texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegraph.llm.matches import match_spans, once
+from lakegraph.llm.matches import SPANS, match_spans, once
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -105,8 +106,8 @@ def structure_limits(documents: DataFrame, rate: float) -> dict[int, int]:
     the tests have more power, get a lower one. Only counts by class and level reach
     the driver, at most a few thousand.
     """
-    known = with_known_hidden(F.col("text"))
-    found = documents.select(F.explode(match_spans(known, ENCODED)).alias("s")).select(F.col("s.value").alias("value"))
+    texts = documents.select("text").filter(F.col("text").rlike(ENCODED))
+    found = texts.select(F.explode(encoded_strings(F.col("text"))).alias("s")).select(F.col("s.value").alias("value"))
     counts = found.groupBy(length_class(F.col("value")).alias("size"), level(randomness(F.col("value"))).alias("level")).count()
     by_class: dict[int, dict[int, int]] = {}
     for r in counts.toLocalIterator():
@@ -122,13 +123,24 @@ def structure_limits(documents: DataFrame, rate: float) -> dict[int, int]:
 
 def with_known_hidden(text: Column) -> Column:
     """The text with a mark in place of each character of the known formats, so that no other string is found there."""
-    for pattern in (ASSIGNMENT, ACCESS_KEY, HEX_STRING):
-        found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-        counts = (lambda v: F.char_length(F.regexp_extract(v, ASSIGNMENT, 2)) >= 6) if pattern == ASSIGNMENT else (lambda v: F.lit(True))
-        hidden = F.transform(found, lambda v: F.when(counts(v), F.repeat(F.lit(HIDDEN), F.char_length(v))).otherwise(v))
-        pieces = F.zip_with(gaps, hidden, lambda gap, mark: F.concat(gap, F.coalesce(mark, F.lit(""))))
-        text = F.when(text.rlike(pattern), F.array_join(pieces, "")).otherwise(text)
-    return text
+
+    def hide(text: Column, pattern: str, counts: Callable[[Column], Column]) -> Column:
+        mark = lambda v: F.when(counts(v), F.repeat(F.lit(HIDDEN), F.char_length(v))).otherwise(v)
+        hidden = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), mark)
+        pieces = F.zip_with(F.split(text, pattern, -1), hidden, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
+        return F.when(text.rlike(pattern), F.array_join(pieces, "")).otherwise(text)
+
+    long_value = lambda v: F.char_length(F.regexp_extract(v, ASSIGNMENT, 2)) >= 6
+    every = lambda v: F.lit(True)
+    text = once(hide(text, ASSIGNMENT, long_value), lambda t: hide(t, ACCESS_KEY, every))
+    return once(text, lambda t: hide(t, HEX_STRING, every))
+
+
+def encoded_strings(text: Column) -> Column:
+    """Spans of strings outside the known formats that an encoder may have written."""
+    # Hiding only takes strings away, so most texts need no more than one look.
+    found = once(with_known_hidden(text), lambda t: match_spans(t, ENCODED))
+    return F.when(text.rlike(ENCODED), found).otherwise(F.expr(f"cast(array() as {SPANS})"))
 
 
 def find_secrets(documents: DataFrame, rate: float = 0.05) -> DataFrame:
@@ -152,7 +164,7 @@ def find_secrets(documents: DataFrame, rate: float = 0.05) -> DataFrame:
     table = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in limits.items())) if limits else F.expr("map(0, 0)")
     random = lambda s: level(randomness(s["value"])) < F.coalesce(F.element_at(table, length_class(s["value"])), F.lit(LEVELS))
 
-    others = F.filter(match_spans(with_known_hidden(text), ENCODED), random)
+    others = F.filter(encoded_strings(text), random)
     return documents.withColumn("secrets", F.array_sort(F.concat(base, of_kind(others, "random"))))
 
 

@@ -90,3 +90,17 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, data_dir):
 
 def test_pipeline_takes_odd_rows(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/odd").count() > 0
+
+
+def test_all_stages_take_columns_of_any_name(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = [(1, "a plain text about nothing much at all", "en", "own", 1, 2, 3), (2, None, "en", None, 1, 2, 3), (3, "", None, "own", 1, 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, secrets int, `count` int, `my col` int")
+    docs = docs.withColumn("n_chars", F.char_length("text").cast("long"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, root)
+        assert kept.columns == docs.columns
+        assert (1, 2, 3) in {(r["secrets"], r["count"], r["my col"]) for r in kept.collect()}
+        assert stage(spark, docs.limit(0), root).collect() == []
+        docs = kept
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, root).count() > 0
