@@ -25,30 +25,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     Any text with letters stays, whatever language is found for it. Without any
     labelled document no language can be told either, and all are dropped.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    found = languages.predict_languages(rows, docs.select("text", "lang"))
-    return found.filter("lang_pred != 'und'").select("document.*")
+    # Other columns go by number meanwhile, as they may have any name.
+    names = {c: c if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)}
+    found = languages.predict_languages(docs.withColumnsRenamed(names), docs.select("text", "lang"))
+    return found.filter("lang_pred != 'und'").select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates. Texts without words, null ones included, all stay."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that repeat passages of the benchmark."""
+    """Drop documents that repeat passages of the benchmark. Null and empty texts repeat none and stay."""
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
     found = contamination.find_contamination(rows, table(spark, root, "benchmark"))
     return found.filter("not contaminated").select("doc_id.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Blank out credentials; the documents stay, with their new lengths."""
+    """Blank out credentials; the documents stay, with their new lengths. Null and empty texts stay as they are."""
     return secrets.redact(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Blocks of words from all sources in the shares that their weights ask for."""
+    """Blocks of words from all sources in the shares that their weights ask for. Null and empty texts give none."""
     return mixture.mix(docs)
 
 
