@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegraph.functions.terms import DEFAULT_NS
+from lakegraph.operators import paths
 from lakegraph.plans import activity_reports as ar
 from lakegraph.plans import catalog_reports as cr
 from lakegraph.plans import graph as graph_plan
@@ -156,6 +157,14 @@ def multi_writer_tables(spark: SparkSession, root: str) -> DataFrame:
     return gr.multi_writer_tables(_graph(spark, root), NS)
 
 
+def match_path(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the catalogs whose data may be in the tables of their queries, directly or through pipelines."""
+    p = lambda name: paths.link(NS + name)
+    fed_by = ~p("pipelineWriteTable") / p("pipelineReadTable")
+    used = ~p("executedBy") / (p("queryReadTable") | p("queryWriteTable"))
+    return paths.match_path(_graph(spark, root), used / fed_by.any() / p("tableInSchema") / p("inCatalog"))
+
+
 def query_runs(spark: SparkSession, root: str) -> DataFrame:
     """Which user ran each query, and on which compute where that is known."""
     return gr.query_runs(_graph(spark, root), NS)
