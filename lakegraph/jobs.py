@@ -170,9 +170,9 @@ def query_runs(spark: SparkSession, root: str) -> DataFrame:
     return gr.query_runs(_graph(spark, root), NS)
 
 
-def tables_outside_catalogs(spark: SparkSession, root: str) -> DataFrame:
-    """Tables whose schema the graph puts in no catalog."""
-    return gr.tables_outside_catalogs(_graph(spark, root), NS)
+def idle_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users of the directory who never ran a query."""
+    return gr.idle_users(_graph(spark, root), NS)
 
 
 def unread_tables(spark: SparkSession, root: str) -> DataFrame:

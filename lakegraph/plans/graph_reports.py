@@ -137,9 +137,9 @@ def query_runs(g: Graph, ns: str) -> DataFrame:
     return optional(query_users(g, ns), g, ("?q", ns + "queryCompute", "?c"))
 
 
-def tables_outside_catalogs(g: Graph, ns: str) -> DataFrame:
-    """Tables whose schema the graph puts in no catalog, so that catalog reports miss them: (t, s)."""
-    return absent(match(g, ("?t", ns + "tableInSchema", "?s")), g, ("?s", ns + "inCatalog", "?c")).select("t", "s")
+def idle_users(g: Graph, ns: str) -> DataFrame:
+    """Users of the directory who never ran a query: (u)."""
+    return absent(match(g, ("?u", RDF_TYPE, ns + "User")), g, ("?q", ns + "executedBy", "?u")).select("u")
 
 
 def table_owner_users(g: Graph, ns: str) -> DataFrame:

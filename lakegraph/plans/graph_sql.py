@@ -207,9 +207,9 @@ SELECT DISTINCT qu.s AS q, qu.o AS u, qc.o AS c
 FROM g qu LEFT JOIN g qc ON qc.s = qu.s AND qc.p = '{NS}queryCompute'
 WHERE qu.p = '{NS}executedBy'""")
 
-TABLES_OUTSIDE_CATALOGS_SQL = over_graph(f"""
-SELECT DISTINCT s AS t, o AS s FROM g
-WHERE p = '{NS}tableInSchema' AND o NOT IN (SELECT s FROM g WHERE p = '{NS}inCatalog')""")
+IDLE_USERS_SQL = over_graph(f"""
+SELECT DISTINCT s AS u FROM g
+WHERE p = '{RDF_TYPE}' AND o = '{NS}User' AND s NOT IN (SELECT o FROM g WHERE p = '{NS}executedBy')""")
 
 USER_TABLE_READS_SQL = over_graph(f"""
 SELECT qu.o AS user_iri, count(DISTINCT qt.o) AS tables, count(DISTINCT qt.s) AS queries

@@ -47,7 +47,7 @@ CASES = {
     "lineage_edges": G.LINEAGE_EDGES_SQL,
     "match_graph": G.QUERY_TABLE_CONTAINERS_SQL,
     "query_runs": G.QUERY_RUNS_SQL,
-    "tables_outside_catalogs": G.TABLES_OUTSIDE_CATALOGS_SQL,
+    "idle_users": G.IDLE_USERS_SQL,
     "mapping_views": G.MAPPING_VIEWS_SQL,
     "graph_triples": G.GRAPH_SQL,
     "users_ingest": R.USERS_INGEST_SQL,
