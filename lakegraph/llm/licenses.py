@@ -113,9 +113,17 @@ def match_templates(documents: DataFrame, templates: DataFrame, threshold: float
     blocks = lines.select("doc_id", "text_key", F.array_distinct(words(F.col("line"))).alias("block"))
     keyed = blocks.withColumn("token", F.explode(F.array_intersect("block", F.array(*map(F.lit, rare)))))
     keyed = keyed.join(F.broadcast(index), "token")
-    # The words around a rare token, as many on each side as the template has.
-    wrapped = texts.filter(F.col("text").rlike("[\r\n]")).select("doc_id", "text_key", words(F.col("text")).alias("words"))
-    wrapped = wrapped.select("*", F.posexplode("words").alias("at", "token")).join(F.broadcast(index), "token")
+    # The words around a rare token, as many on each side as the template has. Only these
+    # leave a text, which may be long and hold many such tokens.
+    most = known.agg(F.max("length")).first()[0] or 0
+
+    def around_rare(found: Column) -> Column:
+        window = lambda i: F.slice(found, F.greatest(i - most, F.lit(0)) + 1, F.lit(2 * most + 1))
+        spot = lambda t, i: F.when(t.isin(rare), F.struct(F.least(i, F.lit(most)).alias("at"), t.alias("token"), window(i).alias("words")))
+        return F.filter(F.transform(found, spot), lambda s: s.isNotNull())
+
+    wrapped = texts.filter(F.col("text").rlike("[\r\n]")).select("doc_id", "text_key", F.explode(once(words(F.col("text")), around_rare)).alias("spot"))
+    wrapped = wrapped.select("doc_id", "text_key", "spot.*").join(F.broadcast(index), "token")
     first = F.greatest(F.lit(1), F.col("at") + 1 - F.col("length"))
     around = F.array_distinct(F.slice("words", first, F.col("at") + 2 + F.col("length") - first))
     keyed = keyed.unionByName(wrapped.withColumn("block", around).drop("words", "at"))
