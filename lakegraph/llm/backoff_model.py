@@ -30,8 +30,10 @@ from lakegraph.session import checkpoint_dir
 CONTEXTS = 1024
 SMALL = 5  # counts up to this are discounted by Good-Turing
 KEPT = 0.05  # what larger counts give up, so that no context is left without weight
-PART_WORDS = 6_000_000
+PART_WORDS = 3_000_000
 SLICE = 1 << 20
+BLOCK_BYTES = 4 << 20  # text whose sums are put together at once; a longer text stands alone
+LOGARITHMS = (0, 2)  # columns of text_sums that aren't counts
 END = np.uint64(0x5851F42D4C957F2D)
 FREQUENT = 2000  # words above this share of a sample (1 / FREQUENT) are counted apart
 
@@ -83,6 +85,30 @@ def text_sums(texts: int, owner: np.ndarray, single: np.ndarray, pair: np.ndarra
     return out
 
 
+def pack_sums(sums: np.ndarray) -> bytes:
+    """:func:`text_sums` column by column, the counts as small integers, compressed."""
+    logs = np.isin(np.arange(sums.shape[1]), LOGARITHMS)
+    return pa.compress(sums[:, logs].T.tobytes() + sums[:, ~logs].T.astype(np.uint32).tobytes(), codec="lz4", asbytes=True)
+
+
+def unpack_sums(packed: bytes, texts: int) -> np.ndarray:
+    out = np.zeros((texts, 5 + 2 * SMALL))
+    logs = np.isin(np.arange(out.shape[1]), LOGARITHMS)
+    split = 8 * texts * len(LOGARITHMS)
+    data = pa.decompress(packed, split + 4 * texts * (out.shape[1] - len(LOGARITHMS)), codec="lz4", asbytes=True)
+    out[:, logs] = np.frombuffer(data[:split]).reshape(len(LOGARITHMS), texts).T
+    out[:, ~logs] = np.frombuffer(data[split:], np.uint32).reshape(out.shape[1] - len(LOGARITHMS), texts).T
+    return out
+
+
+def block_sums(owner: np.ndarray, context: np.ndarray, single: np.ndarray, pair: np.ndarray, contexts: np.ndarray) -> dict[str, bytes]:
+    """Sums of those texts of a block that have any of the words, and the contexts of new pairs."""
+    texts, place = np.unique(owner, return_inverse=True)
+    sums = text_sums(len(texts), place, single, pair, contexts[context])
+    missed = np.stack([owner[pair == 0], context[pair == 0]])
+    return {"texts": texts.astype(np.uint32).tobytes(), "sums": pack_sums(sums), "missed": missed.astype(np.uint32).tobytes()}
+
+
 def type_sums(single: np.ndarray, pair_context: np.ndarray, pair: np.ndarray, pair_single: np.ndarray) -> np.ndarray:
     """Counts of counts over distinct words (row CONTEXTS) and over the pairs of every context.
 
@@ -185,60 +211,52 @@ def score_documents(documents: DataFrame) -> DataFrame:
         names, pairs, contexts = shared.value
         single, number = pairs.sum(axis=0), 0
         for batch in batches:
-            train, done = batch.column("train").to_numpy(zero_copy_only=False), 0
-            texts, sums, dealt, missed = len(batch), [], [], []
-            for data, offsets in byte_slices(batch.column("text"), SLICE):
+            ids, train, done = batch.column("doc_id").to_pylist(), batch.column("train").to_numpy(zero_copy_only=False), 0
+            for data, offsets in byte_slices(batch.column("text"), BLOCK_BYTES):
                 keys, context, owner = read_words(data, offsets)
-                place = find(names, keys)
-                own = place >= 0
+                texts = slice(done, done + len(offsets) - 1)
+                place, done = find(names, keys), texts.stop
+                own, rare = place >= 0, place < 0
                 pair = pairs[context[own], place[own]]
-                sums.append(text_sums(len(offsets) - 1, owner[own], single[place[own]], pair, contexts[context[own]]))
-                new = pair == 0
-                missed.append(np.stack([done + owner[own][new], context[own][new]]).astype(np.uint32))
-                dealt.append((keys[~own], context[~own], (done + owner[~own]).astype(np.uint32)))
-                done += len(offsets) - 1
-            keys, context, owner = (np.concatenate(x) for x in zip(*dealt))
-            part = (keys >> np.uint64(20)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            block, number = (TaskContext.get().partitionId() << 24) + number, number + 1
-            for p in range(parts):
-                of = order[cuts[p] : cuts[p + 1]]
-                first = p == 0
-                values = [p, block, batch.column("doc_id").to_pylist() if first else None, train.tobytes(), keys[of].tobytes(), context[of].tobytes(), owner[of].tobytes()]
-                values += [np.concatenate(sums).tobytes() if first else None, np.concatenate(missed, axis=1).tobytes() if first else None]
-                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, layout)], schema=layout)
-
-    binary = ("train", "keys", "context", "owner", "sums", "missed")
+                sums = block_sums(owner[own], context[own], single[place[own]], pair, contexts)
+                keys, context, mark = keys[rare], context[rare], (2 * owner + train[texts][owner])[rare].astype(np.uint32)
+                part = (keys >> np.uint64(20)) % np.uint64(parts)
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                block, number = (TaskContext.get().partitionId() << 24) + number, number + 1
+                home, rows = block % parts, []  # the part that also hands on what is known already
+                for p in np.union1d(np.flatnonzero(np.diff(cuts)), [home]).astype(int).tolist():
+                    of = order[cuts[p] : cuts[p + 1]]
+                    row = {"part": p, "block": block, "keys": keys[of].tobytes(), "context": context[of].tobytes(), "mark": mark[of].tobytes()}
+                    rows.append(row | ({"ids": ids[texts], **sums} if p == home else {}))
+                yield pa.RecordBatch.from_pylist(rows, schema=layout)
+
+    binary = ("keys", "context", "mark", "texts", "sums", "missed")
     layout = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("ids", pa.list_(pa.int64())), *((n, pa.binary()) for n in binary)])
 
     def count(f: pd.DataFrame) -> pd.DataFrame:
         contexts = shared.value[2]
         sizes = [len(k) // 8 for k in f["keys"]]
         join = lambda column, kind: np.frombuffer(b"".join(f[column]), dtype=kind)
-        keys, context, owner = join("keys", np.uint64), join("context", np.uint16).astype(np.int64), join("owner", np.uint32)
-        train = np.concatenate([np.frombuffer(t, bool)[np.frombuffer(o, np.uint32)] for t, o in zip(f["train"], f["owner"])])
+        keys, context, mark = join("keys", np.uint64), join("context", np.uint16), join("mark", np.uint32)
+        train = mark % 2 == 1
         names, word = np.unique(keys, return_inverse=True)
         single = np.bincount(word[train], minlength=len(names))
         kinds, pair_of = np.unique(word * CONTEXTS + context, return_inverse=True)
         pair = np.bincount(pair_of[train], minlength=len(kinds))
         met = pair > 0
         types = type_sums(single[single > 0], kinds[met] % CONTEXTS, pair[met], single[kinds[met] // CONTEXTS])
-        out, at = [{"block": None, "ids": None, "sums": types.tobytes(), "missed": None}], 0
+        out, at = [{"block": None, "ids": None, "texts": None, "sums": types.tobytes(), "missed": None}], 0
         for row, n in zip(f.itertuples(), sizes):
             s = slice(at, at + n)
-            sums = text_sums(len(row.train), owner[s], single[word[s]], pair[pair_of[s]], contexts[context[s]])
-            new = pair[pair_of[s]] == 0
-            missed = np.stack([owner[s][new], context[s][new]]).astype(np.uint32)
-            if row.sums is not None:
-                sums = sums + np.frombuffer(row.sums).reshape(sums.shape)
-                missed = np.concatenate([missed, np.frombuffer(row.missed, np.uint32).reshape(2, -1)], axis=1)
-            out.append({"block": row.block, "ids": row.ids, "sums": sums.astype(np.float64).tobytes(), "missed": missed.tobytes()})
+            out.append({"block": row.block, "ids": None} | block_sums(mark[s] // 2, context[s], single[word[s]], pair[pair_of[s]], contexts))
+            if row.ids is not None:
+                out.append({"block": row.block, "ids": row.ids, "texts": row.texts, "sums": row.sums, "missed": row.missed})
             at += n
         return pd.DataFrame(out)
 
     counted = rows.select("doc_id", "text", "train").mapInArrow(deal, "part long, block long, ids array<long>, " + ", ".join(f"{n} binary" for n in binary))
-    counted = counted.groupBy("part").applyInPandas(count, "block long, ids array<long>, sums binary, missed binary").checkpoint()
+    counted = counted.groupBy("part").applyInPandas(count, "block long, ids array<long>, texts binary, sums binary, missed binary").checkpoint()
     own = pairs.sum(axis=0)
     kinds, place = np.nonzero(pairs)
     sums = type_sums(own[own > 0], kinds, pairs[kinds, place], own[place])
@@ -250,7 +268,10 @@ def score_documents(documents: DataFrame) -> DataFrame:
     def finish(f: pd.DataFrame) -> pd.DataFrame:
         w = learned.value
         ids = next(i for i in f["ids"] if i is not None)
-        total = np.sum([np.frombuffer(s).reshape(len(ids), -1) for s in f["sums"]], axis=0)
+        total = np.zeros((len(ids), 5 + 2 * SMALL))
+        for texts, sums in zip(f["texts"], f["sums"]):
+            texts = np.frombuffer(texts, np.uint32)
+            total[texts] += unpack_sums(sums, len(texts))
         missed = np.concatenate([np.frombuffer(m, np.uint32).reshape(2, -1) for m in f["missed"]], axis=1)
         score = w.score(total) + np.bincount(missed[0], np.log10(w.back_off[missed[1]]), len(ids))
         tokens = (total[:, 1] + total[:, 3 + 2 * SMALL]).round().astype(np.int64)

@@ -4,6 +4,8 @@ import itertools
 import math
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -136,3 +138,16 @@ def test_back_off_weights_normalise_every_context():
         rest[word[own]] = False
         total = (cut(pair[own], w.pair) / np.sum(contexts == c)).sum() + w.back_off[c] * (alone[rest].sum() + w.unknown)
         assert total == pytest.approx(1)
+
+
+def test_stored_sums_grow_with_the_words_not_with_the_partitions(spark, monkeypatch):
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("w"), "id", F.col("id") * 7).alias("text"), (F.col("id") % 10 == 0).alias("held_out"))
+    stored = lambda: sum(p.stat().st_size for p in Path(urlparse(spark.sparkContext.getCheckpointDir()).path).rglob("part-*"))
+    scores, sizes = [], []
+    for words in (backoff_model.PART_WORDS, 20):
+        monkeypatch.setattr(backoff_model, "PART_WORDS", words)
+        before = stored()
+        scores.append([r.score for r in backoff_model.score_documents(rows).orderBy("doc_id").collect()])
+        sizes.append(stored() - before)
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+    assert sizes[1] < 300_000  # sums for every text in each of the 201 partitions take more
