@@ -5,6 +5,7 @@ import random
 import pytest
 
 from lakegraph import jobs
+from lakegraph.operators import paths
 from lakegraph.operators.paths import link, match_path
 from lakegraph.operators.patterns import FrameGraph
 from lakegraph.plans.graph import source_graph
@@ -59,3 +60,14 @@ def test_catalogs_behind_what_users_queried(spark, data_dir):
     fed = repeated(then(back(links["pipelineWriteTable"]), links["pipelineReadTable"]))
     want = then(then(used | then(used, fed), links["tableInSchema"]), links["inCatalog"])
     assert {tuple(r) for r in jobs.match_path(spark, root).collect()} == want
+
+
+def test_repeats_are_followed_from_the_end_with_fewer_nodes(spark, monkeypatch):
+    users = [(f"u{i}", "used", "t0") for i in range(100)]
+    tables = [(f"t{i}", "in", "c") for i in range(1, 21)] + [("t0", "feeds", f"t{i}") for i in range(1, 21)]
+    g = FrameGraph(spark.createDataFrame(users + tables, "s string, p string, o string"))
+    stored, cut = [], paths._cut
+    monkeypatch.setattr(paths, "_cut", lambda df: stored.append(cut(df)) or stored[-1])
+    found = match_path(g, link("used") / link("feeds").any() / link("in"))
+    assert {tuple(r) for r in found.collect()} == {(u, "c") for u, _, _ in users}
+    assert sum(df.count() for df in stored) < 100 * 20  # never each user with each table
