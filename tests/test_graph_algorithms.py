@@ -117,3 +117,18 @@ def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     got = ga.star_components(chain).collect()
     assert len(got) == 1001 and {r.component for r in got} == {0}
     assert len(rounds) <= 2 + 2 * 10
+
+
+def test_a_small_frontier_goes_to_the_edges(spark, monkeypatch):
+    plans, cut = [], ga._cut
+    e = cut(edges_df(spark, [("a", "b"), ("b", "c"), ("x", "a")]))
+    monkeypatch.setattr(ga, "_cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    assert {r.node: r.hops for r in ga.reach(e, ga.seed_frame(spark, ["a"])).collect()} == {"a": 0, "b": 1, "c": 2}
+    assert all("BroadcastHashJoin" in plan for plan in plans[1:])
+
+
+def test_reach_along_a_chain_of_many_rounds(spark):
+    e = ga._cut(edges_df(spark, [(f"n{i}", f"n{i + 1}") for i in range(13)] + [("n13", "n0")]))
+    seeds = ga.seed_frame(spark, ["n0"])
+    assert {r.node: r.hops for r in ga.reach(e, seeds).collect()} == {f"n{i}": i for i in range(14)}
+    assert ga.reach(e, seeds, max_hops=11).count() == 12
