@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakegraph.operators import graph_algorithms as ga
+from lakegraph.plans import lineage
 
 
 def edges_df(spark, edges):
@@ -132,3 +133,9 @@ def test_reach_along_a_chain_of_many_rounds(spark):
     seeds = ga.seed_frame(spark, ["n0"])
     assert {r.node: r.hops for r in ga.reach(e, seeds).collect()} == {f"n{i}": i for i in range(14)}
     assert ga.reach(e, seeds, max_hops=11).count() == 12
+
+
+def test_sources_of_a_target_are_counted_in_one_shuffle(spark):
+    found = lineage.most_written_table(edges_df(spark, [("a", "c"), ("b", "c"), ("a", "b"), ("c", "b")]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [r.node for r in found.collect()] == ["b"]
