@@ -139,3 +139,11 @@ def test_sources_of_a_target_are_counted_in_one_shuffle(spark):
     found = lineage.most_written_table(edges_df(spark, [("a", "c"), ("b", "c"), ("a", "b"), ("c", "b")]))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [r.node for r in found.collect()] == ["b"]
+
+
+def test_depths_are_found_without_moving_the_edges(spark, monkeypatch):
+    plans, cut = [], ga._cut
+    e = cut(edges_df(spark, [("a", "b"), ("b", "c"), ("a", "a"), ("x", "y"), ("y", "x")]))
+    monkeypatch.setattr(ga, "_cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    assert {r.table_iri: r.depth for r in lineage.layers(e).collect()} == {"a": 0, "b": 1, "c": 2, "x": None, "y": None}
+    assert all("BroadcastHashJoin" in plan for plan in plans[1:])
