@@ -11,10 +11,12 @@ Samples tell little about short texts: one word more or less changes most of the
 Short texts are candidates when they share one of their rarest shingles instead, so
 many of them that no similar pair is missed.
 
-Equal texts are grouped first and take part once. Two passes find the links. The
-first takes from the texts of a shared sketch only the likeliest pairs that would
+Equal texts are grouped first and take part once. Three passes find the links. The
+first takes from the texts of some shared sketches only the likeliest pairs that would
 tie them together, so a group of copies costs little more than its size. The second
-takes every likely pair whose texts are still in different classes, so the classes
+does the same for the classes that still meet on any sketch. The last compares each
+text that still has a likely partner in another class with all texts of that class, in
+the task that holds them, so no pair that is not a link is ever stored and the classes
 are those of all candidate pairs.
 """
 
@@ -40,6 +42,7 @@ SLICE = 1 << 20
 BINS = 512
 TILE = 1024  # texts of one side of a comparison
 BLOCK = 1 << 20  # shingles that a task aligns at a time, on average
+FIRST = 10  # one in so many groups is tied together before the others
 BROADCAST_IDS = 4_000_000  # document ids sent to every task: 32 MB at most, else a shuffled join
 
 # A-Z in lower case, other ASCII characters that aren't letters or digits as blanks.
@@ -229,7 +232,7 @@ def likely_pairs(rows: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarr
 
 
 def spanning(i: np.ndarray, j: np.ndarray, estimate: np.ndarray) -> np.ndarray:
-    """Positions of the likeliest pairs that tie together all that the pairs tie together."""
+    """Positions of the likeliest pairs of classes that tie together all that the pairs tie together."""
     root: dict[int, int] = {}
 
     def find(x: int) -> int:
@@ -247,39 +250,70 @@ def spanning(i: np.ndarray, j: np.ndarray, estimate: np.ndarray) -> np.ndarray:
     return np.array(kept, dtype=np.int64)
 
 
-def compare_tiles(tiles: DataFrame, least: float, all_pairs: bool) -> DataFrame:
-    """Candidates (doc, leader, size, tile) among the rows (tile, side, doc, component, size, signature).
+def whole_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by tile, in frames that cut no tile."""
+    held = None
+    for f in frames:
+        f = f if held is None else pd.concat([held, f], ignore_index=True)
+        start = int(np.searchsorted(f["tile"], f["tile"].iloc[-1])) if len(f) else 0
+        held = f.iloc[start:]
+        yield f.iloc[:start]
+    if held is not None:
+        yield held
+
+
+def by_tile(tiles: DataFrame) -> DataFrame:
+    return tiles.select("tile", "side", "doc", "component", "size", "signature").repartition("tile").sortWithinPartitions("tile")
 
-    All likely pairs of different classes, or only those that tie each tile together.
-    """
 
-    def whole_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for f in frames:
-            f = f if held is None else pd.concat([held, f], ignore_index=True)
-            start = int(np.searchsorted(f["tile"], f["tile"].iloc[-1])) if len(f) else 0
-            held = f.iloc[start:]
-            yield f.iloc[:start]
-        if held is not None:
-            yield held
+def tying_pairs(tiles: DataFrame, least: float) -> DataFrame:
+    """Candidates (doc, leader, size, tile) among the rows (tile, side, doc, component, size, signature): those that tie the classes of each tile together."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in whole_tiles(frames):
             if len(f) > 1:
                 i, j, estimate = likely_pairs(f, least)
-                if not all_pairs:
-                    kept = spanning(i, j, estimate)
-                    i, j = i[kept], j[kept]
-                doc, size = f["doc"].to_numpy(), f["size"].to_numpy()
+                doc, size, component = (f[c].to_numpy() for c in ("doc", "size", "component"))
+                kept = spanning(component[i], component[j], estimate)
+                i, j = i[kept], j[kept]
                 ends = {"doc": np.maximum(doc[i], doc[j]), "leader": np.minimum(doc[i], doc[j])}
                 yield pd.DataFrame(ends | {"size": np.maximum(size[i], size[j]), "tile": f["tile"].to_numpy()[i]})
 
-    rows = tiles.select("tile", "side", "doc", "component", "size", "signature").repartition("tile").sortWithinPartitions("tile")
-    pairs = rows.mapInPandas(compare, "doc long, leader long, size long, tile long")
+    pairs = by_tile(tiles).mapInPandas(compare, "doc long, leader long, size long, tile long")
     # A pair met in several tiles stays in one of them, any, so that no tile gets them all.
     return pairs.groupBy("doc", "leader").agg(F.max("size").alias("size"), F.min_by("tile", F.xxhash64("doc", "leader", "tile")).alias("tile"))
 
 
+def open_questions(tiles: DataFrame, least: float) -> DataFrame:
+    """Distinct (doc, component): texts with a likely partner in another class. Of two classes, the one with fewer texts asks."""
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in whole_tiles(frames):
+            if len(f) > 1:
+                i, j, _ = likely_pairs(f, least)
+                component = f["component"].to_numpy()
+                _, place, count = np.unique(component, return_inverse=True, return_counts=True)
+                more = count[place[i]] - count[place[j]]
+                asks = (more < 0) | ((more == 0) & (component[i] > component[j]))
+                rows = {"doc": f["doc"].to_numpy()[np.where(asks, i, j)], "component": component[np.where(asks, j, i)]}
+                yield pd.DataFrame(rows).drop_duplicates()
+
+    return by_tile(tiles).mapInPandas(compare, "doc long, component long").distinct()
+
+
+def shingle_runs(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, runs): the shingles of the texts with the given ids."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [r.tobytes() for part in byte_slices(batch.column("text"), SLICE) for r in shingles(*part)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(runs, pa.binary())], names=["id", "runs"])
+
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    rows = rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+    return rows.mapInArrow(read, "id long, runs binary").groupBy("id").agg(F.min("runs").alias("runs"))  # one text for a repeated id
+
+
 def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """The pairs (doc, leader) of the candidates whose texts are similar.
 
@@ -291,17 +325,7 @@ def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     members = pairs.select("tile", "size", F.explode(F.array("doc", "leader")).alias("id")).groupBy("tile", "id").agg(F.max("size").alias("size")).checkpoint()
     blocks = (members.agg(F.sum("size")).first()[0] or 0) // BLOCK + pairs.count() // 2000 + 1
     block = F.pmod("tile", F.lit(blocks)).alias("block")
-    ids = members.select("id").distinct()
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = [r.tobytes() for part in byte_slices(batch.column("text"), SLICE) for r in shingles(*part)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(runs, pa.binary())], names=["id", "runs"])
-
-    rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    rows = rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
-    texts = rows.mapInArrow(read, "id long, runs binary").groupBy("id").agg(F.min("runs").alias("runs"))  # one text for a repeated id
-    texts = members.select("id", block).distinct().join(texts, "id")
+    texts = members.select("id", block).distinct().join(shingle_runs(documents, members.select("id").distinct()), "id")
 
     def check(f: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         runs = {i: np.frombuffer(r, np.uint64) for i, r in zip(t["id"], t["runs"])}
@@ -311,14 +335,56 @@ def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     return pairs.select("doc", "leader", block).groupBy("block").cogroup(texts.groupBy("block")).applyInPandas(check, "doc long, leader long")
 
 
+def first_similar(runs: np.ndarray, own: np.ndarray, others: list[np.ndarray], signatures: np.ndarray, least: float) -> int | None:
+    """Place of a text that is similar to the given one, the likeliest tried first."""
+    sizes = np.array([len(r) for r in others])
+    estimate = estimated_similarity(signatures, own[None])
+    can = estimate >= lowest_estimate(sizes + len(runs), least)
+    can |= (np.minimum(sizes, len(runs)) <= SHORT) & (most_shared(signatures, own[None], sizes + len(runs)) >= least * (sizes + len(runs)) / (1 + least) - 1e-9)
+    tried = np.flatnonzero(can)
+    return next((k for k in tried[np.argsort(-estimate[tried], kind="stable")].tolist() if similar(runs, others[k], least)), None)
+
+
+def answered(questions: DataFrame, texts: DataFrame, documents: DataFrame, least: float) -> DataFrame:
+    """Links (doc, leader) from each asking text to a similar one of the class (doc, component) it asks, where there is any.
+
+    ``texts`` has (doc, size, component). A large class is cut into parts, and each of
+    them answers.
+    """
+    questions = questions.checkpoint()
+    hosts = texts.join(questions.select("component").distinct(), "component").checkpoint()
+    parts = hosts.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).alias("parts"))
+    held = hosts.join(parts, "component").select("doc", "component", F.pmod(F.xxhash64("doc"), "parts").alias("part"), F.lit(False).alias("asks"))
+    asked = questions.join(parts, "component").select("doc", "component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("asks"))
+    blocks = (hosts.agg(F.sum("size")).first()[0] or 0) // BLOCK + questions.count() // 200 + 1
+    rows, block = held.unionByName(asked).checkpoint(), F.pmod(F.xxhash64("component", "part"), F.lit(blocks)).alias("block")
+    runs = rows.select(block, F.col("doc").alias("id")).distinct().join(shingle_runs(documents, rows.select(F.col("doc").alias("id")).distinct()), "id")
+
+    def answer(f: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        runs = {i: np.frombuffer(r, np.uint64) for i, r in zip(t["id"], t["runs"])}
+        signatures, links = {i: signature(r) for i, r in runs.items()}, []
+        for _, own in f.groupby(["component", "part"]):
+            others = own.loc[~own["asks"], "doc"].tolist()
+            if others:
+                known = np.stack([signatures[i] for i in others])
+                for doc in own.loc[own["asks"], "doc"].tolist():
+                    k = first_similar(runs[doc], signatures[doc], [runs[i] for i in others], known, least)
+                    if k is not None:
+                        links.append((doc, others[k]))
+        return pd.DataFrame(links, columns=["doc", "leader"], dtype="int64")
+
+    return rows.select("*", block).groupBy("block").cogroup(runs.groupBy("block")).applyInPandas(answer, "doc long, leader long")
+
+
 def tie_tiles(groups: DataFrame) -> DataFrame:
-    """Tiles of the first pass: each group (place, value) cut into parts at random, anew for each place."""
+    """Tiles of the first pass: some groups (place, value), each cut into parts at random, anew for each place."""
     part = F.pmod(F.xxhash64("doc", "place"), F.ceil(F.col("count") / TILE))
-    return groups.select("doc", "size", "signature", F.col("doc").alias("component"), F.xxhash64("place", "value", part).alias("tile"), F.lit(0).alias("side"))
+    some = groups.filter(F.pmod(F.xxhash64("value", "place"), F.lit(FIRST)) == 0)
+    return some.select("doc", "size", F.col("doc").alias("component"), F.xxhash64("place", "value", part).alias("tile"), F.lit(0).alias("side"))
 
 
 def mixed_tiles(groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """Tiles of the second pass: in them all texts of a group meet those of other classes.
+    """Tiles of the later passes: in them all texts of a group meet those of other classes.
 
     The parts of a group's largest class, numbered last, meet only the other parts.
     """
@@ -335,7 +401,7 @@ def mixed_tiles(groups: DataFrame, classes: DataFrame) -> DataFrame:
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     low, high = F.least("part", "other"), F.greatest("part", "other")
     side = F.when(low == high, 0).when(F.col("part") == low, 1).otherwise(2)
-    return rows.select("doc", "size", "signature", "component", F.xxhash64("place", "value", low, high).alias("tile"), side.alias("side"))
+    return rows.select("doc", "size", "component", F.xxhash64("place", "value", low, high).alias("tile"), side.alias("side"))
 
 
 def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
@@ -349,18 +415,23 @@ def find_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """
     checkpoint_dir(documents.sparkSession)
     read = sketch_documents(documents, least).checkpoint()
-    texts = read.groupBy("content").agg(F.min(F.struct("doc_id", "size", "sketches", "signature", "shingles")).alias("t")).select("content", F.col("t.doc_id").alias("doc"), "t.*")
+    texts = read.groupBy("content").agg(F.min(F.struct("doc_id", "size", "sketches", "signature", "shingles")).alias("t")).select("content", F.col("t.doc_id").alias("doc"), "t.*").drop("doc_id").checkpoint()
     copies = read.join(texts.select("content", "doc"), "content").select(F.col("doc_id").alias("src"), F.col("doc").alias("dst"))
     groups = texts.select("doc", F.posexplode("sketches").alias("place", "value")).unionByName(rarest_shingles(texts, least))
     shared = groups.groupBy("place", "value").count().filter("count > 1")
-    groups = groups.join(shared, ["place", "value"]).join(texts.select("doc", "size", "signature"), "doc").checkpoint()
+    groups = groups.join(shared, ["place", "value"]).join(texts.select("doc", "size"), "doc").checkpoint()
+    signed = lambda tiles: tiles.join(texts.select("doc", "signature"), "doc")
     # Rows that repeat a doc_id with other texts tie those texts together.
     several = copies.groupBy("src").agg(F.min("dst").alias("leader"), F.max("dst").alias("last")).filter("leader < last")
     links = copies.join(several, "src").select(F.col("dst").alias("src"), F.col("leader").alias("dst")).distinct()
-    tied = verified(compare_tiles(tie_tiles(groups), least, all_pairs=False), documents, least)
-    links = links.unionByName(tied.toDF("src", "dst")).checkpoint()
-    classes = star_components(links).checkpoint()
-    rest = verified(compare_tiles(mixed_tiles(groups, classes), least, all_pairs=True), documents, least)
+    tiles = tie_tiles(groups)
+    for _ in range(2):
+        tied = verified(tying_pairs(signed(tiles), least), documents, least)
+        links = links.unionByName(tied.toDF("src", "dst")).checkpoint()
+        classes = star_components(links).checkpoint()
+        tiles = mixed_tiles(groups, classes)
+    members = texts.select("doc", "size").join(classes.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    rest = answered(open_questions(signed(tiles), least), members, documents, least)
     classes = star_components(links.unionByName(rest.toDF("src", "dst")).checkpoint()).checkpoint()
     # The text of a row names its class; what a doc_id repeats lies in one class.
     own = copies.join(classes.withColumnRenamed("node", "dst"), "dst", "left").select(F.col("src").alias("node"), F.coalesce("component", "dst").alias("component"))

@@ -110,6 +110,18 @@ def test_short_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found} == want
 
 
+def test_pairs_of_a_large_group_stay_in_their_tasks(spark, monkeypatch):
+    """A text just too different from many near copies asks their class once, not each of them."""
+    rng = np.random.default_rng(5)
+    words = [f"w{k}" for k in rng.integers(0, 3000, 200)]
+    rows = list(enumerate([edited(rng, words, 1) for _ in range(60)] + [edited(rng, words, 7) for _ in range(4)]))
+    asked, real = [], near_duplicates.open_questions
+    monkeypatch.setattr(near_duplicates, "open_questions", lambda *a: asked.append(real(*a).checkpoint()) or asked[-1])
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == similar_classes(rows)
+    assert len(asked) == 1 and asked[0].count() <= 16
+
+
 def test_one_document_of_each_class_stays(spark, copies):
     rows = spark.createDataFrame([*copies, copies[0], (None, "no id"), (None, "no id")], "doc_id long, text string").withColumn("size", F.lit(1))
     kept = near_duplicates.drop_near_duplicates(rows)
