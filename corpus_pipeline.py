@@ -38,9 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark. Null and empty texts repeat none and stay."""
-    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    found = contamination.find_contamination(rows, table(spark, root, "benchmark"))
-    return found.filter("not contaminated").select("doc_id.*")
+    # The text travels beside the other columns, not a second time among them.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc_id"), "text")
+    found = contamination.find_contamination(rows, table(spark, root, "benchmark"), keep_text=True)
+    return found.filter("not contaminated").select("doc_id.*", "text").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

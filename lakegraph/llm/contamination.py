@@ -107,7 +107,7 @@ def _scan(items: Broadcast, window: int, keep_text: bool) -> Callable[[Iterator[
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 13, one_word_in: int = 20, block_chars: int = 20_000_000
+    documents: DataFrame, benchmark: DataFrame, window: int = 13, one_word_in: int = 20, block_chars: int = 20_000_000, keep_text: bool = False
 ) -> DataFrame:
     """Benchmark passages in every document's whole text.
 
@@ -119,7 +119,8 @@ def find_contamination(
     id goes by the empty string. ``hits`` are the passages found, by words and by
     characters of the original text.
 
-    ``doc_id`` may be of any type and is handed through. A task holds one automaton of
+    ``doc_id`` may be of any type and is handed through; with ``keep_text`` the texts
+    are as well, as a last column. A task holds one automaton of
     at most about ``block_chars`` of benchmark text; a larger benchmark is dealt to
     several, which read each document in turn.
     """
@@ -133,7 +134,7 @@ def find_contamination(
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         held = documents.sparkSession.sparkContext.broadcast([tuple(r) for r in part.toLocalIterator()])
-        more = block < blocks - 1
+        more = keep_text or block < blocks - 1
         found = found.mapInArrow(_scan(held, window, more), T.StructType(given.fields + T.StructType.fromDDL(HITS + ", text string" * more).fields))
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["last"] - h["first"] + 1)
     return found.withColumn("n_hit", n_hit).select(
@@ -144,4 +145,5 @@ def find_contamination(
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (F.col("n_hit") * one_word_in >= F.col("n_words"))).alias("contaminated"),
         "hits",
+        *["text"] * keep_text,
     )

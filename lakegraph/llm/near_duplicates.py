@@ -38,7 +38,7 @@ SHINGLE = 5
 SKETCHES = 40
 SAMPLED = 8
 SHORT = 50  # shingles of texts that meet on their rarest ones
-SLICE = 1 << 20
+SLICE = 1 << 18
 BINS = 512
 TILE = 1024  # texts of one side of a comparison
 BLOCK = 1 << 20  # shingles that a task aligns at a time, on average

@@ -88,6 +88,15 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, data_dir):
     assert corpus_pipeline.STAGES[-1][1](spark, before, root).count() > 0
 
 
+def test_decontamination_sends_each_text_once(spark, data_dir, monkeypatch):
+    seen, real = [], corpus_pipeline.contamination.find_contamination
+    monkeypatch.setattr(corpus_pipeline.contamination, "find_contamination", lambda rows, *a, **k: seen.append(rows.schema) or real(rows, *a, **k))
+    docs = spark.createDataFrame([("a b", 1, "x"), (None, 2, None)], "text string, doc_id long, source string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, f"{data_dir}/sf0.001")
+    assert kept.columns == docs.columns and sorted(kept.collect(), key=lambda r: r.doc_id) == docs.collect()
+    assert seen[0]["doc_id"].dataType.names == ["doc_id", "source"]
+
+
 def test_pipeline_takes_odd_rows(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/odd").count() > 0
 
