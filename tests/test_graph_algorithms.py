@@ -5,8 +5,10 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakegraph.functions.terms import DEFAULT_NS
 from lakegraph.operators import graph_algorithms as ga
 from lakegraph.plans import lineage
+from lakegraph.plans.graph import source_graph
 
 
 def edges_df(spark, edges):
@@ -147,3 +149,10 @@ def test_depths_are_found_without_moving_the_edges(spark, monkeypatch):
     monkeypatch.setattr(ga, "_cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
     assert {r.table_iri: r.depth for r in lineage.layers(e).collect()} == {"a": 0, "b": 1, "c": 2, "x": None, "y": None}
     assert all("BroadcastHashJoin" in plan for plan in plans[1:])
+
+
+def test_lineage_edges_are_made_of_numbers(spark, data_dir):
+    g, seen = source_graph(spark, f"{data_dir}/sf0.001"), []
+    found = lineage.with_numbers(g, DEFAULT_NS, lambda e: seen.append(e) or lineage.layers(e), "table_iri")
+    assert [kind for _, kind in seen[0].dtypes] == ["bigint", "bigint"]
+    assert set(found.collect()) == set(lineage.layers(lineage.edges(g, DEFAULT_NS)).collect()) != set()
