@@ -16,8 +16,8 @@ first takes from the texts of some shared sketches only the likeliest pairs that
 tie them together, so a group of copies costs little more than its size. The second
 does the same for the classes that still meet on any sketch. The last compares each
 text that still has a likely partner in another class with all texts of that class, in
-the task that holds them, so no pair that is not a link is ever stored and the classes
-are those of all candidate pairs.
+the task that holds them, so of these pairs only links are stored, and the classes are
+those of all candidate pairs.
 """
 
 from __future__ import annotations
