@@ -126,9 +126,9 @@ def test_back_off_weights_normalise_every_context():
     rng = np.random.default_rng(3)
     words, contexts = rng.zipf(1.4, 40_000) % 900, rng.integers(0, 6, 40_000)
     single = np.bincount(words, minlength=900)
-    kinds, pair = np.unique(words * backoff_model.CONTEXTS + contexts, return_counts=True)
-    word, context = kinds // backoff_model.CONTEXTS, kinds % backoff_model.CONTEXTS
-    w = backoff_model.Weights(backoff_model.type_sums(single[single > 0], context, pair, single[word]), np.bincount(contexts, minlength=backoff_model.CONTEXTS))
+    kinds, pair = np.unique(words * 6 + contexts, return_counts=True)
+    word, context = kinds // 6, kinds % 6
+    w = backoff_model.Weights(backoff_model.type_sums(6, single[single > 0], context, pair, single[word]), np.bincount(contexts, minlength=6))
     cut = lambda n, d: np.where(n <= backoff_model.SMALL, n * np.append(0, d)[np.minimum(n, backoff_model.SMALL)], n - backoff_model.KEPT)
     alone = np.where(single > 0, cut(single, w.single), 0) / w.total
     assert alone.sum() + w.unknown == pytest.approx(1)
@@ -140,6 +140,35 @@ def test_back_off_weights_normalise_every_context():
         assert total == pytest.approx(1)
 
 
+def plain_katz(texts):
+    """log10 probability of each text, every word after the very word before it."""
+    before = lambda words: zip([None, *words], words)
+    single = Counter(t for held, words in texts.values() if not held for t in words)
+    pairs = Counter(p for held, words in texts.values() if not held for p in before(words))
+    after = {}
+    for (a, b), n in pairs.items():
+        after.setdefault(a, {})[b] = n
+    small, total = backoff_model.SMALL, sum(single.values())
+    of = lambda counts: np.array([sum(n == r for n in counts.values()) for r in range(1, small + 1)] + [sum(n > small for n in counts.values())])
+    cut = lambda n, d: n * d[n - 1] if n <= small else n - backoff_model.KEPT
+    one, two = backoff_model.discounts(of(single)), backoff_model.discounts(of(pairs))
+    alone = {t: cut(n, one) / total for t, n in single.items()}
+    unknown = 1 - sum(alone.values())
+    share = lambda a: (1 - sum(cut(n, two) for n in after[a].values()) / single[a]) / (1 - sum(alone[b] for b in after[a]))
+    weight = {a: share(a) for a in after}
+    chance = lambda a, b: cut(pairs[a, b], two) / single[a] if (a, b) in pairs else weight.get(a, 1) * alone.get(b, unknown)
+    return {i: sum(math.log10(chance(a, b)) for a, b in before(words)) for i, (_, words) in texts.items()}
+
+
+@pytest.mark.parametrize("part_words", [backoff_model.PART_WORDS, 9000])
+def test_scores_equal_a_plain_model_of_word_pairs(spark, data_dir, monkeypatch, part_words):
+    monkeypatch.setattr(backoff_model, "PART_WORDS", part_words)
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", (F.col("doc_id") % 10 == 0).alias("held_out"))
+    want = plain_katz({r.doc_id: (r.held_out, tokens(r.text)) for r in rows.collect()})
+    found = {r.doc_id: r.score for r in backoff_model.score_documents(rows).collect()}
+    assert found == pytest.approx(want, rel=1e-9)
+
+
 def test_stored_sums_grow_with_the_words_not_with_the_partitions(spark, monkeypatch):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("w"), "id", F.col("id") * 7).alias("text"), (F.col("id") % 10 == 0).alias("held_out"))
     stored = lambda: sum(p.stat().st_size for p in Path(urlparse(spark.sparkContext.getCheckpointDir()).path).rglob("part-*"))
