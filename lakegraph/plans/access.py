@@ -4,7 +4,8 @@ A grant on a catalog or schema covers all its tables. Such grants are never
 expanded to a row per user and table: tables are numbered in the order of their
 names, and sets of them are bitmaps of 32,768 numbers each. The bitmap of a
 schema or catalog is made once and handed to everyone who holds a grant on it.
-Users with the same granted principals share one set.
+Users with the same granted principals share one set. What users have read stays a
+row each: they read few of all tables, and bitmaps of these would be all but empty.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from lakegraph.sources.tables import Tables
 
 TABLE = ("table_catalog", "table_schema", "table_name")
 READ_LABELS = ("SELECT", "ALL PRIVILEGES")
+BITMAP_BITS = 32_768
+TASK_BITMAPS = 20_000  # bitmaps of 4 KB that one task puts together, about
 
 
 def address_key(address: str | Column) -> Column:
@@ -60,6 +63,12 @@ def bitmaps(numbered: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
 
 
+def has_bit() -> Column:
+    """1 if the bitmap ``bits`` has the bit at position ``bit``, else 0."""
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return F.getbit(byte, F.col("bit") % 8).cast("long")
+
+
 def granted_bitmaps(t: Tables, numbers: DataFrame) -> DataFrame:
     """(principal, bucket, bits): tables each principal may select from, at any level."""
     catalog, schema = TABLE[0], TABLE[1]
@@ -87,7 +96,10 @@ def access_sets(t: Tables, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
     own = own.agg(F.array_sort(F.collect_list("address")).alias("principals"))
     own = own.withColumn("held", F.sha2(F.to_json("principals"), 256))
     sets = own.groupBy("held").agg(F.first("principals").alias("principals"))
-    sets = sets.select("held", F.explode("principals").alias("principal")).join(granted, "principal")
+    sets = sets.select("held", F.explode("principals").alias("principal")).checkpoint()
+    # Bitmaps shrink a lot on their way, so tasks sized by what is sent would hold far too many.
+    tasks = sets.count() * (numbers.count() // BITMAP_BITS + 1) // TASK_BITMAPS + 1
+    sets = sets.join(granted, "principal").repartition(tasks, "held", "bucket")
     return own.select("user_id", "held"), sets.groupBy("held", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
 
 
@@ -102,15 +114,13 @@ def unused_access(t: Tables) -> DataFrame:
     own, sets = access_sets(t, numbers)
     names = [F.col(f"source_{c}").alias(c) for c in TABLE]
     reads = t("table_lineage").select(address_key("created_by").alias("address"), *names).distinct().join(numbers, list(TABLE))
-    read = bitmaps(reads.join(user_addresses(t("user_directory")), "address"), "user_id")
-    # Only the parts of a set in which its user has read anything are compared with what was read.
-    both = read.join(own, "user_id").join(sets.withColumnRenamed("bits", "granted"), ["held", "bucket"])
-    both = both.select("user_id", "bucket", F.explode(F.array("bits", "granted")).alias("bits")).groupBy("user_id", "bucket")
-    both = both.agg((F.sum(F.bitmap_count("bits")) - F.bitmap_count(F.bitmap_or_agg("bits"))).alias("used"))
+    read = reads.join(user_addresses(t("user_directory")), "address").select("user_id", "idx").distinct()
+    spots = read.select("user_id", F.bitmap_bucket_number("idx").alias("bucket"), F.bitmap_bit_position("idx").cast("int").alias("bit"))
+    both = spots.join(own, "user_id").join(sets, ["held", "bucket"]).select("user_id", has_bit().alias("used"))
     users = t("user_directory").select(F.col("id").alias("user_id")).distinct()
     counts = [
         own.join(sets.groupBy("held").agg(F.sum(F.bitmap_count("bits")).alias("granted")), "held").drop("held"),
-        read.groupBy("user_id").agg(F.sum(F.bitmap_count("bits")).alias("read")),
+        read.groupBy("user_id").agg(F.count("*").alias("read")),
         both.groupBy("user_id").agg(F.sum("used").alias("used")),
     ]
     for found in counts:

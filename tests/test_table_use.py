@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -103,6 +104,12 @@ def test_shared_grants_are_not_expanded_per_user(spark, data_dir):
     assert "bitmap_or_agg" in plan and "Cartesian" not in plan
 
 
+def test_reads_are_not_kept_as_bitmaps_per_user(spark, data_dir):
+    found = access.unused_access(Tables(spark, f"{data_dir}/sf0.001"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[user_id#\d+, bucket", plan)
+
+
 # Made-up names and statements.
 NAMES = [
     ("core", "ref", "days"),
